@@ -1,0 +1,178 @@
+"""Structured Streaming versions of the revenue and traffic jobs.
+
+Raw tables arrive as files; each pipeline keeps its progress and state in a
+checkpoint folder, so a stopped query resumes where it left off.
+
+Distinct counts are not available as streaming aggregates, so the stateful
+step aggregates per fine key (month x order x user, or day x session), which
+spreads state over the cluster by key. Each micro-batch's updated keys are
+written to their own folder named by batch id; a batch replayed after a
+restart overwrites exactly that folder, so nothing is lost or counted twice.
+Published totals are then recomputed only for the months or days the batch
+touched, from the latest value of each key, and swapped in with a dynamic
+partition overwrite.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoplens.functions.columns import utc_date
+from shoplens.operators import model
+from shoplens.sources.schemas import RAW_SCHEMAS
+from shoplens.sources.tables import table_path
+
+# How late an event may arrive and still be de-duplicated against its copies; the
+# default spans the whole history, so late rows are always counted.
+DEFAULT_LATENESS = "36500 days"
+
+
+def stream_table(
+    spark: SparkSession, base: str, name: str, fmt: str = "parquet", files_per_batch: int = 1
+) -> DataFrame:
+    """Read raw table `name` under `base` as a stream of files, oldest first.
+
+    A table stored as a folder is streamed as it is; a table stored as a single
+    file is streamed from its parent folder with a file-name filter.
+    """
+    location = table_path(base, name, fmt)
+    listed = spark.read.format(fmt).load(location).inputFiles()
+    reader = spark.readStream.schema(RAW_SCHEMAS[name]).format(fmt).option(
+        "maxFilesPerTrigger", files_per_batch
+    )
+    single_file = len(listed) == 1 and listed[0].rstrip("/").endswith(location.rstrip("/").split("/")[-1])
+    if single_file:
+        return reader.option("pathGlobFilter", location.rstrip("/").split("/")[-1]).load(base)
+    return reader.load(location)
+
+
+def latest_per_key(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """The value each key had in the newest batch that updated it."""
+    latest = F.max_by(F.struct(*values), F.col("batch_id"))
+    return updates.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def keyed_update_sink(
+    out_dir: str,
+    keys: list[str],
+    values: list[str],
+    period: str,
+    summarize: Callable[[DataFrame], DataFrame],
+) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function: log the batch's updated keys, then republish the
+    summary rows of every `period` value the batch touched."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.select(*keys, *values).write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
+        touched = batch.select(period).distinct()
+        updates = spark.read.parquet(f"{out_dir}/updates")
+        # `touched` has one row per period value in this batch: a bounded broadcast side.
+        current = latest_per_key(updates.join(F.broadcast(touched), period, "left_semi"), keys, values)
+        (
+            summarize(current).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(period)
+            .parquet(f"{out_dir}/published")
+        )
+
+    return write
+
+
+def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
+               output_mode: str = "update") -> None:
+    """Process everything available now, in as many micro-batches as the source yields."""
+    query = (
+        stream.writeStream.outputMode(output_mode).foreachBatch(sink)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+
+
+def monthly_revenue_stream(
+    items: DataFrame, orders: DataFrame, products: DataFrame, users: DataFrame, centers: DataFrame
+) -> DataFrame:
+    """Streaming revenue per (order month, order, user) from a stream of order items."""
+    sales = model.clean_sales(model.sales_wide(items, orders, products, users, centers))
+    return (
+        sales.where(F.col("order_month").isNotNull())
+        .groupBy("order_month", "order_id", "user_id")
+        .agg(F.sum("revenue").alias("revenue"))
+    )
+
+
+def summarize_months(current: DataFrame) -> DataFrame:
+    return current.groupBy("order_month").agg(
+        F.sum("revenue").cast("double").alias("revenue"),
+        F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("user_id").alias("users"),
+    )
+
+
+def run_streaming_revenue(spark: SparkSession, path: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Keep monthly revenue, orders and buyers current while order items stream in.
+
+    Returns the published monthly totals.
+    """
+    static = {n: spark.read.schema(RAW_SCHEMAS[n]).parquet(table_path(path, n))
+              for n in ["shop_orders", "products", "shop_users", "distribution_centers"]}
+    items = stream_table(spark, path, "order_items", files_per_batch=files_per_batch)
+    stream = monthly_revenue_stream(
+        items, static["shop_orders"], static["products"], static["shop_users"], static["distribution_centers"]
+    )
+    sink = keyed_update_sink(out_dir, ["order_month", "order_id", "user_id"], ["revenue"], "order_month",
+                             summarize_months)
+    run_to_end(stream, sink, f"{out_dir}/checkpoint")
+    return spark.read.parquet(f"{out_dir}/published").select("order_month", "revenue", "orders", "users")
+
+
+def daily_session_stream(events: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Streaming distinct events and anonymous events per (UTC day, session), each id once."""
+    unique = events.withWatermark("created_at", lateness).dropDuplicates(["id", "created_at"])
+    return unique.groupBy(utc_date(F.col("created_at")).alias("event_date"), "session_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("user_id").isNull()).alias("anonymous_events"),
+    )
+
+
+def summarize_days(current: DataFrame) -> DataFrame:
+    return current.groupBy("event_date").agg(
+        F.sum("events").alias("events"),
+        F.sum("anonymous_events").alias("anonymous_events"),
+        F.count(F.lit(1)).alias("sessions"),
+    )
+
+
+def run_events_per_day(spark: SparkSession, path: str, out_dir: str, lateness: str = DEFAULT_LATENESS,
+                       files_per_batch: int = 1) -> DataFrame:
+    """Keep daily event, anonymous-event and session counts current while events stream in."""
+    stream = daily_session_stream(stream_table(spark, path, "web_events", files_per_batch=files_per_batch),
+                                  lateness)
+    sink = keyed_update_sink(out_dir, ["event_date", "session_id"], ["events", "anonymous_events"],
+                             "event_date", summarize_days)
+    run_to_end(stream, sink, f"{out_dir}/checkpoint")
+    return spark.read.parquet(f"{out_dir}/published").select(
+        "event_date", F.col("events").cast("long"), F.col("anonymous_events").cast("long"),
+        F.col("sessions").cast("long"),
+    )
+
+
+def run_event_classification(spark: SparkSession, path: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Append classified web events to a Parquet table as they stream in.
+
+    The file sink commits each batch once in its metadata log, so a restarted
+    query never writes an event twice or skips one.
+    """
+    users = spark.read.schema(RAW_SCHEMAS["shop_users"]).parquet(table_path(path, "shop_users"))
+    events = stream_table(spark, path, "web_events", files_per_batch=files_per_batch)
+    classified = model.classify_events(events, users)
+    query = (
+        classified.writeStream.format("parquet").outputMode("append")
+        .option("checkpointLocation", f"{out_dir}/checkpoint")
+        .trigger(availableNow=True).start(f"{out_dir}/events")
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{out_dir}/events")
