@@ -173,7 +173,7 @@ def rows_of_top_brands(sales: DataFrame, k: int = 10) -> DataFrame:
     """All sales rows whose brand is among the k highest-volume brands."""
     top = top_brands_by_volume(sales, k).select("product_brand")
     # `top` has at most k rows by construction.
-    return sales.join(F.broadcast(top), "product_brand", "left_semi")
+    return sales.join(F.broadcast(top), "product_brand", "left_semi").select(*sales.columns)
 
 
 def unsold_stock_by_center(inventory: DataFrame, products: DataFrame) -> DataFrame:

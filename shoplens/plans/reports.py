@@ -12,18 +12,22 @@ from shoplens.plans import common
 from shoplens.session import run_dir
 from shoplens.sources import files
 
-# Row order each report file is written in.
+# Row order each report file is written in: (column, descending).
 REPORT_ORDER = {
-    "revenue_by_month": [F.asc("order_month")],
-    "mom_revenue_growth": [F.asc("order_month")],
-    "return_rate_by_month": [F.asc("order_month")],
-    "return_rate_by_category": [F.desc("return_rate"), F.asc("product_category")],
-    "return_rate_by_brand": [F.desc("return_rate"), F.asc("product_brand")],
-    "customer_segment_summary": [F.desc_nulls_last("total_revenue"), F.asc("segment")],
-    "rfm_summary": [F.desc_nulls_last("total_revenue"), F.asc("rfm_code")],
+    "revenue_by_month": [("order_month", False)],
+    "mom_revenue_growth": [("order_month", False)],
+    "return_rate_by_month": [("order_month", False)],
+    "return_rate_by_category": [("return_rate", True), ("product_category", False)],
+    "return_rate_by_brand": [("return_rate", True), ("product_brand", False)],
+    "customer_segment_summary": [("total_revenue", True), ("segment", False)],
+    "rfm_summary": [("total_revenue", True), ("rfm_code", False)],
 }
 
 
+def _ordering(name: str) -> list:
+    return [F.desc_nulls_last(c) if desc else F.asc_nulls_last(c) for c, desc in REPORT_ORDER[name]]
+
+
 def build_reports(sales: DataFrame) -> dict[str, DataFrame]:
     """The seven reports, unrounded, from one analysis table."""
     monthly = revenue.revenue_by_month(sales)
@@ -45,7 +49,7 @@ def export_reports(spark: SparkSession, sales: DataFrame, out_dir: str) -> DataF
     counts = []
     for name, df in build_reports(sales).items():
         target = f"{out_dir}/{name}"
-        files.write_report(df, target, files.REPORT_COLUMNS[name], REPORT_ORDER[name])
+        files.write_report(df, target, files.REPORT_COLUMNS[name], _ordering(name))
         counts.append(
             files.read_report(spark, target).agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(name).alias("report"), "rows")
