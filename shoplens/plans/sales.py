@@ -123,3 +123,10 @@ def return_rate_by_brand(spark: SparkSession, path: str) -> DataFrame:
 def return_rate_by_department(spark: SparkSession, path: str) -> DataFrame:
     """Return rate per department."""
     return returns.return_rate_by_department(common.analysis(spark, path))
+
+
+def return_prediction(spark: SparkSession, path: str) -> DataFrame:
+    """Return probability of delivered items ordered from mid-2024 on, learned from earlier ones."""
+    from shoplens.operators.prediction import predict_returns
+
+    return predict_returns(common.analysis(spark, path))
