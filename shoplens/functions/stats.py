@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Coefficients of Wichura's algorithm AS 241 (PPND16), Applied Statistics 37(3), 1988,
@@ -49,14 +49,27 @@ def _horner(coefficients: list[float], x: Column) -> Column:
     return acc
 
 
-def normal_quantile(p: Column) -> Column:
-    """Standard normal quantile (inverse CDF) of probabilities in (0, 1), as a Column."""
-    q = p - F.lit(0.5)
-    r_central = F.lit(0.180625) - q * q
-    central = q * _horner(_CENTRAL_NUM, r_central) / _horner(_CENTRAL_DEN, r_central)
-    r_tail = F.sqrt(-F.log(F.least(p, F.lit(1.0) - p)))
-    near = _horner(_NEAR_NUM, r_tail - F.lit(1.6)) / _horner(_NEAR_DEN, r_tail - F.lit(1.6))
-    far = _horner(_FAR_NUM, r_tail - F.lit(5.0)) / _horner(_FAR_DEN, r_tail - F.lit(5.0))
-    tail = F.when(r_tail <= F.lit(5.0), near).otherwise(far)
-    signed_tail = F.when(q < F.lit(0.0), -tail).otherwise(tail)
-    return F.when(F.abs(q) <= F.lit(0.425), central).otherwise(signed_tail)
+def with_normal_quantile(df: DataFrame, p: Column, out: str) -> DataFrame:
+    """Add `out`: the standard normal quantile (inverse CDF) of probabilities p in (0, 1).
+
+    Intermediate terms are separate projections, each referenced several times,
+    so the optimizer keeps them as shared columns instead of inlining one very
+    large expression (which would defeat code generation).
+    """
+    t = {name: f"_nq_{name}" for name in ["p", "q", "rc", "rt", "central", "tail"]}
+    q, rc, rt = F.col(t["q"]), F.col(t["rc"]), F.col(t["rt"])
+    near = _horner(_NEAR_NUM, rt - F.lit(1.6)) / _horner(_NEAR_DEN, rt - F.lit(1.6))
+    far = _horner(_FAR_NUM, rt - F.lit(5.0)) / _horner(_FAR_DEN, rt - F.lit(5.0))
+    staged = (
+        df.withColumn(t["p"], p)
+        .withColumn(t["q"], F.col(t["p"]) - F.lit(0.5))
+        .withColumn(t["rt"], F.sqrt(-F.log(F.least(F.col(t["p"]), F.lit(1.0) - F.col(t["p"])))))
+        .withColumn(t["rc"], F.lit(0.180625) - q * q)
+        .withColumn(t["central"], q * _horner(_CENTRAL_NUM, rc) / _horner(_CENTRAL_DEN, rc))
+        .withColumn(t["tail"], F.when(rt <= F.lit(5.0), near).otherwise(far))
+    )
+    tail = F.col(t["tail"])
+    value = F.when(F.abs(q) <= F.lit(0.425), F.col(t["central"])).otherwise(
+        F.when(q < F.lit(0.0), -tail).otherwise(tail)
+    )
+    return staged.withColumn(out, value).drop(*t.values())

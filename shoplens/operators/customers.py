@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import MICROS_PER_DAY, month_diff, ratio
 from shoplens.operators.dashboard import repair_percent
 from shoplens.operators.ranking import exact_quantiles, unique_rank
+from shoplens.session import work_dir
 
 # Segment thresholds on the summed R + F + M score.
 HIGH_VALUE_MIN = 10
@@ -64,7 +65,14 @@ def quartile_score_by_rank(rank: F.Column, n: F.Column) -> F.Column:
 
 
 def rfm_scores(rfm: DataFrame) -> DataFrame:
-    """RFM measures plus R, F, M (1-4), their sum and the value segment."""
+    """RFM measures plus R, F, M (1-4), their sum and the value segment.
+
+    The per-user table feeds two ranks, the recency quartiles and the final
+    join, so it is checkpointed once rather than recomputed from the sales
+    rows for each branch.
+    """
+    work_dir(rfm.sparkSession)
+    rfm = rfm.checkpoint(eager=True)
     ranks = value_ranks(rfm).select("user_id", "frequency_rank", "monetary_rank")
     edges = exact_quantiles(
         rfm.select(F.lit("recency").alias("_c"), F.col("recency").cast("double").alias("_v")),

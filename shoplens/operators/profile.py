@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.stats import normal_quantile
+from shoplens.functions.stats import with_normal_quantile
 from shoplens.operators.ranking import cumulative_weights, exact_quantiles
 
 QUANTILE_PROBS = [0.0, 0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99, 1.0]
@@ -310,7 +310,7 @@ def normal_qq(df: DataFrame, cols: Sequence[str], chunk: int = 100_000) -> DataF
         .when(F.col("i") == 1, F.lit(1.0) - last)
         .otherwise((F.col("i") - 0.3175) / (F.col("n") + 0.365))
     )
-    points = with_n.withColumn("theoretical", normal_quantile(m))
+    points = with_normal_quantile(with_n, m, "theoretical")
     fit = points.groupBy("column_name").agg(
         F.regr_slope("ordered_value", "theoretical").alias("slope"),
         F.regr_intercept("ordered_value", "theoretical").alias("intercept"),

@@ -540,7 +540,7 @@ SESSION_FUNNEL_SQL = """
 SELECT traffic_source, count(*) AS sessions, count(*) FILTER (WHERE p) AS product_sessions,
        count(*) FILTER (WHERE c) AS cart_sessions, count(*) FILTER (WHERE b) AS purchase_sessions
 FROM (
-  SELECT session_id, arg_min(traffic_source, sequence_number * 1e12 + id) AS traffic_source,
+  SELECT session_id, arg_min_null(traffic_source, struct_pack(s := sequence_number, i := id)) AS traffic_source,
          coalesce(bool_or(event_type = 'product'), false) AS p, coalesce(bool_or(event_type = 'cart'), false) AS c,
          coalesce(bool_or(event_type = 'purchase'), false) AS b
   FROM (SELECT DISTINCT * FROM web_events) GROUP BY session_id)

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import utc_date
@@ -59,23 +59,23 @@ def keyed_update_sink(
     out_dir: str,
     keys: list[str],
     values: list[str],
-    period: str,
+    partition_of: Callable[[], Column],
     summarize: Callable[[DataFrame], DataFrame],
 ) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function: log the batch's updated keys, then republish the
-    summary rows of every `period` value the batch touched."""
+    """foreachBatch function: log the batch's updated keys, then republish the summary
+    rows of every output partition (a month) that the batch touched."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.select(*keys, *values).write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
-        touched = batch.select(period).distinct()
-        updates = spark.read.parquet(f"{out_dir}/updates")
-        # `touched` has one row per period value in this batch: a bounded broadcast side.
-        current = latest_per_key(updates.join(F.broadcast(touched), period, "left_semi"), keys, values)
+        touched = batch.select(partition_of().alias("_part")).distinct()
+        updates = spark.read.parquet(f"{out_dir}/updates").withColumn("_part", partition_of())
+        # `touched` has one row per month in this batch: a bounded broadcast side.
+        current = latest_per_key(updates.join(F.broadcast(touched), "_part", "left_semi"), keys, values)
         (
-            summarize(current).write.mode("overwrite")
+            summarize(current).withColumn("_part", partition_of()).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(period)
+            .partitionBy("_part")
             .parquet(f"{out_dir}/published")
         )
 
@@ -123,8 +123,8 @@ def run_streaming_revenue(spark: SparkSession, path: str, out_dir: str, files_pe
     stream = monthly_revenue_stream(
         items, static["shop_orders"], static["products"], static["shop_users"], static["distribution_centers"]
     )
-    sink = keyed_update_sink(out_dir, ["order_month", "order_id", "user_id"], ["revenue"], "order_month",
-                             summarize_months)
+    sink = keyed_update_sink(out_dir, ["order_month", "order_id", "user_id"], ["revenue"],
+                             lambda: F.col("order_month"), summarize_months)
     run_to_end(stream, sink, f"{out_dir}/checkpoint")
     return spark.read.parquet(f"{out_dir}/published").select("order_month", "revenue", "orders", "users")
 
@@ -152,7 +152,7 @@ def run_events_per_day(spark: SparkSession, path: str, out_dir: str, lateness: s
     stream = daily_session_stream(stream_table(spark, path, "web_events", files_per_batch=files_per_batch),
                                   lateness)
     sink = keyed_update_sink(out_dir, ["event_date", "session_id"], ["events", "anonymous_events"],
-                             "event_date", summarize_days)
+                             lambda: F.trunc("event_date", "month"), summarize_days)
     run_to_end(stream, sink, f"{out_dir}/checkpoint")
     return spark.read.parquet(f"{out_dir}/published").select(
         "event_date", F.col("events").cast("long"), F.col("anonymous_events").cast("long"),
