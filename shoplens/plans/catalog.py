@@ -57,6 +57,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "return_rate_by_brand": sales.return_rate_by_brand,
     "return_rate_by_department": sales.return_rate_by_department,
     "return_prediction": sales.return_prediction,
+    "fulfillment_lead_times": sales.fulfillment_lead_times,
     "customer_rfm_measures": customer_value.customer_rfm_measures,
     "customer_value_rank": customer_value.customer_value_rank,
     "customer_rfm_scores": customer_value.customer_rfm_scores,

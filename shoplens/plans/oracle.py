@@ -581,7 +581,19 @@ SELECT CAST(coalesce(sum(revenue), 0) AS DOUBLE) AS total_revenue, avg(revenue)
        (SELECT avg({_repair('return_rate_pct', 'rates')}) FROM rates) AS avg_return_rate_pct
 FROM report""", _RETURNS_MONTHLY)
 
+LEAD_TIMES_SQL = _over_sales("""
+SELECT order_month, count(*) AS items, sum(is_shipped) AS shipped_items, sum(is_delivered) AS delivered_items,
+       quantile_cont(h_ship, 0.5) AS median_hours_to_ship, quantile_cont(h_ship, 0.9) AS p90_hours_to_ship,
+       quantile_cont(h_deliver, 0.5) AS median_hours_to_deliver,
+       quantile_cont(h_deliver, 0.9) AS p90_hours_to_deliver,
+       count(*) FILTER (WHERE h_ship < 0 OR h_deliver < 0) AS backward_items
+FROM (SELECT *, (epoch_us(item_shipped_at) - epoch_us(order_created_at)) / 3600000000.0 AS h_ship,
+             (epoch_us(item_delivered_at) - epoch_us(item_shipped_at)) / 3600000000.0 AS h_deliver
+      FROM sales WHERE order_month IS NOT NULL)
+GROUP BY order_month ORDER BY order_month""")
+
 REFERENCE_SQL: dict[str, str] = {
+    "fulfillment_lead_times": LEAD_TIMES_SQL,
     "dim_users": DIM_USERS_SQL,
     "gender_normalization": GENDER_MAPPING_SQL,
     "dim_products": DIM_PRODUCTS_SQL,

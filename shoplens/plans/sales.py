@@ -130,3 +130,10 @@ def return_prediction(spark: SparkSession, path: str) -> DataFrame:
     from shoplens.operators.prediction import predict_returns
 
     return predict_returns(common.analysis(spark, path))
+
+
+def fulfillment_lead_times(spark: SparkSession, path: str) -> DataFrame:
+    """Order-to-shipment and shipment-to-delivery hours per order month."""
+    from shoplens.operators.fulfillment import fulfillment_lead_times as lead_times
+
+    return lead_times(common.analysis(spark, path))
