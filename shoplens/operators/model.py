@@ -167,30 +167,32 @@ def return_flag_comparison(fact: DataFrame) -> DataFrame:
     )
 
 
+# Number of distinct join keys anonymous events are spread over.
+ANONYMOUS_SPREAD = 1024
+
+
 def classify_events(events: DataFrame, users: DataFrame) -> DataFrame:
     """Every event with `user_type`: 'registered' when a user row has its user_id, else 'anonymous'.
 
-    Events without a user_id skip the join entirely, so the NULL key never
-    lands in a single shuffle partition; a hot account is split by adaptive
-    skew-join handling. Repeated user rows repeat the event, as a join does.
+    One scan and one left join on (is_anonymous, key). Events without a user_id
+    carry the flag and a key spread over ANONYMOUS_SPREAD values, so they never
+    match a user and never pile into one shuffle partition; a hot account is
+    split by adaptive skew-join handling. Repeated user rows repeat the event.
     """
     event_cols = events.columns
-    anonymous = events.where(F.col("user_id").isNull()).withColumn(
-        "user_type", F.lit("anonymous")
+    anonymous = F.col("user_id").isNull()
+    keyed = events.withColumns({
+        "_anon": anonymous,
+        "_key": F.when(anonymous, F.pmod(F.xxhash64(*event_cols), F.lit(ANONYMOUS_SPREAD)))
+        .otherwise(F.col("user_id")),
+    })
+    user_keys = users.select(
+        F.lit(False).alias("_anon"), F.col("id").alias("_key"), F.lit(True).alias("_matched")
     )
-    user_keys = users.select(F.col("id").alias("_known_user"))
-    keyed = (
-        events.where(F.col("user_id").isNotNull())
-        .join(user_keys, F.col("user_id") == F.col("_known_user"), "left")
-        .withColumn(
-            "user_type",
-            F.when(F.col("_known_user").isNull(), F.lit("anonymous")).otherwise(
-                F.lit("registered")
-            ),
-        )
-        .select(*event_cols, "user_type")
+    return keyed.join(user_keys, ["_anon", "_key"], "left").select(
+        *event_cols,
+        F.when(F.col("_matched"), F.lit("registered")).otherwise(F.lit("anonymous")).alias("user_type"),
     )
-    return keyed.unionByName(anonymous)
 
 
 def register_views(tables: dict[str, DataFrame]) -> None:
