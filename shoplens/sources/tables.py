@@ -33,22 +33,29 @@ def check_schema(actual: T.StructType, declared: T.StructType, name: str) -> Non
         raise SchemaMismatchError(f"{name}: " + "; ".join(problems))
 
 
+# Paths whose stored schema was already checked, per Spark application.
+_CHECKED: set[tuple[str, str, str]] = set()
+
+
 def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read raw table `name`, checked against and projected to its declared schema.
 
-    Self-describing formats (Parquet, ORC) are checked against the file's own
-    schema before any data is read; text formats are parsed with the declared
-    schema directly.
+    Self-describing formats (Parquet, ORC) are checked against the files' own
+    schema once per path and application; the table is then read with the
+    declared schema, so later reads skip schema inference. Text formats are
+    parsed with the declared schema directly.
     """
     declared = RAW_SCHEMAS[name]
     path = table_path(base, name, fmt)
     if fmt in ("csv", "json"):
         reader = spark.read.schema(declared)
         df = reader.option("header", True).csv(path) if fmt == "csv" else reader.json(path)
-    else:
-        df = spark.read.format(fmt).load(path)
-        check_schema(df.schema, declared, name)
-    return df.select(*[f.name for f in declared.fields])
+        return df.select(*[f.name for f in declared.fields])
+    key = (spark.sparkContext.applicationId, path, name)
+    if key not in _CHECKED:
+        check_schema(spark.read.format(fmt).load(path).schema, declared, name)
+        _CHECKED.add(key)
+    return spark.read.schema(declared).format(fmt).load(path)
 
 
 def read_tables(
