@@ -64,6 +64,14 @@ def quartile_score_by_rank(rank: F.Column, n: F.Column) -> F.Column:
     return F.coalesce(F.when(n > 1, score), F.lit(1)).cast("int")
 
 
+def quartile_score_by_value(value: F.Column, edges: F.Column) -> F.Column:
+    """4 - [v > q1] - [v > q2] - [v > q3] for an array of three cut points: low values
+    score 4, equal values share a score, NULL scores 1."""
+    v = value.cast("double")
+    score = F.lit(4) - (v > edges[0]).cast("int") - (v > edges[1]).cast("int") - (v > edges[2]).cast("int")
+    return F.coalesce(score, F.lit(1)).cast("int")
+
+
 def rfm_scores(rfm: DataFrame) -> DataFrame:
     """RFM measures plus R, F, M (1-4), their sum and the value segment.
 
@@ -81,11 +89,7 @@ def rfm_scores(rfm: DataFrame) -> DataFrame:
     q = edges.select(F.array("q1", "q2", "q3")).scalar()
     n_freq = ranks.agg(F.count("frequency_rank")).scalar()
     n_money = ranks.agg(F.count("monetary_rank")).scalar()
-    rec = F.col("recency").cast("double")
-    r_score = F.coalesce(
-        F.lit(4) - (rec > q[0]).cast("int") - (rec > q[1]).cast("int") - (rec > q[2]).cast("int"),
-        F.lit(1),
-    )
+    r_score = quartile_score_by_value(F.col("recency"), q)
     scored = rfm.join(ranks, "user_id", "inner").select(
         *rfm.columns,
         r_score.cast("int").alias("R"),

@@ -60,6 +60,52 @@ def gender_mapping(users: DataFrame) -> DataFrame:
     )
 
 
+def resolve_status(df: DataFrame, item_col: str = "item_status", order_col: str = "order_status") -> DataFrame:
+    """Lower-case both statuses (no trimming); `status` is the item's, or the order's when NULL."""
+    return df.withColumns({
+        item_col: F.lower(item_col), order_col: F.lower(order_col),
+    }).withColumn("status", F.coalesce(F.col(item_col), F.col(order_col)))
+
+
+def fulfillment_flags(df: DataFrame) -> DataFrame:
+    """is_shipped, is_delivered, is_returned: 1 when the item's timestamp is present."""
+    return df.withColumns({
+        "is_shipped": present_flag(F.col("item_shipped_at")),
+        "is_delivered": present_flag(F.col("item_delivered_at")),
+        "is_returned": present_flag(F.col("item_returned_at")),
+    })
+
+
+def item_measures(df: DataFrame, price: str = "retail_price", cost: str = "cost") -> DataFrame:
+    """quantity 1; unit_price = revenue = list price; unit_cost = cogs = cost; margin = price - cost."""
+    return df.withColumns({
+        "quantity": F.lit(1).cast("int"),
+        "unit_price": F.col(price).cast(MONEY),
+        "unit_cost": F.col(cost).cast(MONEY),
+        "revenue": F.col(price).cast(MONEY),
+        "cogs": F.col(cost).cast(MONEY),
+        "gross_margin": (F.col(price) - F.col(cost)).cast(MONEY),
+    })
+
+
+def fill_missing_labels(df: DataFrame, defaults: dict[str, str] | None = None) -> DataFrame:
+    """Replace NULL labels: city 'Unknown', brand 'Unbranded', product name 'unidentified'."""
+    return df.fillna(defaults or LABEL_DEFAULTS)
+
+
+def with_order_month(df: DataFrame, ts: str = "order_created_at") -> DataFrame:
+    """Add `order_month`: the first day of the UTC month of the order's time."""
+    return df.withColumn("order_month", utc_month(F.col(ts)))
+
+
+def return_flag_from_status(df: DataFrame) -> DataFrame:
+    """Add `is_returned` from the status text when the column is absent: 1 for 'returned'
+    in any case, else 0 (also for NULL); a frame that has the flag is returned unchanged."""
+    if "is_returned" in df.columns or "status" not in df.columns:
+        return df
+    return df.withColumn("is_returned", F.coalesce((F.lower("status") == "returned").cast("int"), F.lit(0)))
+
+
 def _items_with_orders(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     """Items inner-joined to their order; `user_id` is the order's, statuses lower-cased."""
     items = order_items.select(
@@ -68,30 +114,19 @@ def _items_with_orders(order_items: DataFrame, orders: DataFrame) -> DataFrame:
         F.col("shipped_at").alias("item_shipped_at"),
         F.col("delivered_at").alias("item_delivered_at"),
         F.col("returned_at").alias("item_returned_at"),
-        F.lower("status").alias("item_status"),
+        F.col("status").alias("item_status"),
     )
     heads = orders.select(
         "order_id", "user_id", F.col("created_at").alias("order_created_at"),
-        F.lower("status").alias("order_status"),
-    )
-    return items.join(heads, "order_id", "inner").withColumn(
-        "status", F.coalesce(F.col("item_status"), F.col("order_status"))
+        F.col("status").alias("order_status"),
     )
+    return resolve_status(items.join(heads, "order_id", "inner"))
 
 
-def _measures(price: str = "retail_price", cost: str = "cost") -> list:
-    """Item measures from the product's list price and cost, plus fulfilment flags."""
-    return [
-        F.lit(1).cast("int").alias("quantity"),
-        F.col(price).cast(MONEY).alias("unit_price"),
-        F.col(cost).cast(MONEY).alias("unit_cost"),
-        F.col(price).cast(MONEY).alias("revenue"),
-        F.col(cost).cast(MONEY).alias("cogs"),
-        (F.col(price) - F.col(cost)).cast(MONEY).alias("gross_margin"),
-        present_flag(F.col("item_shipped_at")).alias("is_shipped"),
-        present_flag(F.col("item_delivered_at")).alias("is_delivered"),
-        present_flag(F.col("item_returned_at")).alias("is_returned"),
-    ]
+MEASURE_COLUMNS = [
+    "quantity", "unit_price", "unit_cost", "revenue", "cogs", "gross_margin",
+    "is_shipped", "is_delivered", "is_returned",
+]
 
 
 FACT_COLUMNS = [
@@ -109,9 +144,7 @@ def order_item_fact(order_items: DataFrame, orders: DataFrame, products: DataFra
     """
     prices = products.select(F.col("id").alias("product_id"), "retail_price", "cost")
     joined = _items_with_orders(order_items, orders).join(prices, "product_id", "inner")
-    return joined.select(
-        *[c for c in FACT_COLUMNS[:13]], *_measures()
-    )
+    return fulfillment_flags(item_measures(joined)).select(*FACT_COLUMNS)
 
 
 def sales_wide(
@@ -142,18 +175,12 @@ def sales_wide(
         .join(products_d, "product_id", "inner")
         .join(dim_distribution_centers(centers), "distribution_center_id", "left")
     )
-    measures = _measures()
-    measure_names = {"quantity", "unit_price", "unit_cost", "revenue", "cogs", "gross_margin",
-                     "is_shipped", "is_delivered", "is_returned"}
-    by_name = dict(zip([c for c in SALES_COLUMNS if c in measure_names], measures))
-    return joined.select(*[by_name.get(c, F.col(c)) for c in SALES_COLUMNS])
+    return fulfillment_flags(item_measures(joined)).select(*SALES_COLUMNS)
 
 
 def clean_sales(wide: DataFrame) -> DataFrame:
     """The analysis table: missing labels filled and the order's UTC month added."""
-    return wide.fillna(LABEL_DEFAULTS).withColumn(
-        "order_month", utc_month(F.col("order_created_at"))
-    ).select(*CLEAN_SALES_COLUMNS)
+    return with_order_month(fill_missing_labels(wide)).select(*CLEAN_SALES_COLUMNS)
 
 
 def return_flag_comparison(fact: DataFrame) -> DataFrame:

@@ -194,6 +194,11 @@ def column_overview(df: DataFrame) -> DataFrame:
     )
 
 
+def preview(df: DataFrame, order_by: str, n: int = 5) -> DataFrame:
+    """The first n rows by `order_by` (NULLs last)."""
+    return df.orderBy(F.asc_nulls_last(order_by)).limit(n)
+
+
 def flag_rates(df: DataFrame, flags=("is_shipped", "is_delivered", "is_returned")) -> DataFrame:
     """Row count and the mean of each fulfilment flag."""
     names = {"is_shipped": "shipped_rate", "is_delivered": "delivered_rate", "is_returned": "returned_rate"}

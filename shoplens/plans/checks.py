@@ -78,4 +78,4 @@ def flag_combinations(spark: SparkSession, path: str) -> DataFrame:
 
 def table_preview(spark: SparkSession, path: str, n: int = 5) -> DataFrame:
     """The first n analysis rows by order item id."""
-    return common.analysis(spark, path).orderBy(F.asc_nulls_last("order_item_id")).limit(n)
+    return quality.preview(common.analysis(spark, path), "order_item_id", n)

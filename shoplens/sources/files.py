@@ -83,6 +83,25 @@ def read_typed_csv(
     return raw.select(*cols)
 
 
+def read_sales_csv(spark: SparkSession, path: str, null_tokens: tuple[str, ...] = ("",)) -> DataFrame:
+    """Read an exported wide sales table (header CSV) back with its 38 declared types."""
+    from shoplens.sources.schemas import SALES
+
+    return read_typed_csv(spark, path, SALES, null_tokens)
+
+
+def coerce_timestamps(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Parse text columns to timestamps per value (NULL on failure); absent columns are skipped."""
+    present = [c for c in cols if c in df.columns]
+    return df.withColumns({c: parse_column(F.col(c).cast("string"), T.TimestampType()) for c in present})
+
+
+def coerce_numerics(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Parse columns to double per value (NULL on failure, NaN to NULL); absent columns skipped."""
+    present = [c for c in cols if c in df.columns]
+    return df.withColumns({c: parse_column(F.col(c).cast("string"), T.DoubleType()) for c in present})
+
+
 # Report columns and their decimals when written: money, percent and frequency
 # to 2 places, rates to 4, recency to 1; counts and months as they are.
 REPORT_COLUMNS: dict[str, dict[str, int | None]] = {
