@@ -103,6 +103,23 @@ def dashboard_kpis(monthly_report: DataFrame, monthly_returns: DataFrame, start=
     ).withColumn("avg_return_rate_pct", avg_return)
 
 
+def series_summary(monthly_report: DataFrame, monthly_returns: DataFrame, start=None, end=None) -> DataFrame:
+    """The dashboard's quick check: count, mean, std, min, quartiles and max of the repaired
+    monthly return percentage and of the repaired month-over-month growth, over the
+    chosen month range (repair runs over all months first)."""
+    from shoplens.operators.profile import describe_numeric
+
+    returns = filter_date_range(
+        repair_percent(monthly_returns, "return_rate_pct"), "order_month", start, end
+    )
+    growth = filter_date_range(
+        repair_percent(monthly_report, "mom_growth_pct"), "order_month", start, end
+    )
+    return describe_numeric(returns, ["return_rate_pct"]).unionByName(
+        describe_numeric(growth, ["mom_growth_pct"])
+    )
+
+
 def chart_series(monthly_report: DataFrame, repaired: DataFrame, segments: DataFrame) -> DataFrame:
     """The dashboard's chart points as (series, x, y), ordered by series then x."""
     month_x = F.date_format("order_month", "yyyy-MM-dd")

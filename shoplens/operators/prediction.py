@@ -63,11 +63,16 @@ def return_model(reg_param: float = 0.1, elastic_net: float = 0.0) -> Pipeline:
     return Pipeline(stages=stages)
 
 
+def _cutoff_instant(cutoff: dt.date) -> F.Column:
+    """Midnight UTC at the start of `cutoff`, whatever the session time zone."""
+    return F.lit(dt.datetime.combine(cutoff, dt.time(), tzinfo=dt.timezone.utc)).cast("timestamp")
+
+
 def predict_returns(sales: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
     """Return probability for each delivered item ordered on or after `cutoff`,
     from a model trained on delivered items ordered before it."""
     features = return_features(sales)
-    boundary = F.lit(dt.datetime.combine(cutoff, dt.time())).cast("timestamp")
+    boundary = _cutoff_instant(cutoff)
     train = features.where(F.col("order_created_at") < boundary)
     held_out = features.where(F.col("order_created_at") >= boundary)
     fitted = return_model().fit(train)
@@ -80,7 +85,7 @@ def predict_returns(sales: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataF
 def held_out_auc(sales: DataFrame, predictions: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> float:
     """Area under the ROC curve of the predictions against the held-out labels."""
     labels = return_features(sales).where(
-        F.col("order_created_at") >= F.lit(dt.datetime.combine(cutoff, dt.time())).cast("timestamp")
+        F.col("order_created_at") >= _cutoff_instant(cutoff)
     ).groupBy("order_item_id").agg(F.max("label").alias("label"))
     joined = predictions.join(labels, "order_item_id", "inner")
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="return_probability", labelCol="label")

@@ -92,6 +92,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "report_date_bounds": reports.report_date_bounds,
     "dashboard_kpis": reports.dashboard_kpis,
     "dashboard_chart_series": reports.dashboard_chart_series,
+    "dashboard_series_summary": reports.dashboard_series_summary,
     "top_return_rate_groups": reports.top_return_rate_groups,
     "events_per_day_stream": streams.events_per_day_stream,
     "streaming_revenue_by_month": streams.streaming_revenue_by_month,

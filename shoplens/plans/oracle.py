@@ -592,7 +592,21 @@ FROM (SELECT *, (epoch_us(item_shipped_at) - epoch_us(order_created_at)) / 36000
       FROM sales WHERE order_month IS NOT NULL)
 GROUP BY order_month ORDER BY order_month""")
 
+def _describe_sql(col: str, label: str, table: str) -> str:
+    return (f"SELECT '{label}' AS column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, "
+            f"min(v) AS min, quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, "
+            f"quantile_cont(v, 0.75) AS p75, max(v) AS max "
+            f"FROM (SELECT {_repair(col, table)} AS v FROM {table})")
+
+
+SERIES_SUMMARY_SQL = _over_monthly(
+    _describe_sql("return_rate_pct", "return_rate_pct", "rates") + "\nUNION ALL\n"
+    + _describe_sql("mom_growth_pct", "mom_growth_pct", "report"),
+    _RETURNS_MONTHLY,
+)
+
 REFERENCE_SQL: dict[str, str] = {
+    "dashboard_series_summary": SERIES_SUMMARY_SQL,
     "fulfillment_lead_times": LEAD_TIMES_SQL,
     "dim_users": DIM_USERS_SQL,
     "gender_normalization": GENDER_MAPPING_SQL,

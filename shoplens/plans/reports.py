@@ -31,7 +31,8 @@ def _ordering(name: str) -> list:
 def build_reports(sales: DataFrame) -> dict[str, DataFrame]:
     """The seven reports, unrounded, from one analysis table."""
     monthly = revenue.revenue_by_month(sales)
-    scored = customers.rfm_scores(customers.rfm_measures(sales))
+    # Scored customers feed two reports: materialise them once.
+    scored = customers.rfm_scores(customers.rfm_measures(sales)).checkpoint(eager=True)
     return {
         "revenue_by_month": monthly,
         "mom_revenue_growth": monthly,
@@ -122,6 +123,12 @@ def dashboard_kpis(spark: SparkSession, path: str, start=None, end=None) -> Data
     return dashboard.dashboard_kpis(monthly, rates, start, end)
 
 
+def dashboard_series_summary(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
+    """Summary statistics of the repaired monthly return percentage and growth series."""
+    monthly, rates = _monthly(spark, path)
+    return dashboard.series_summary(monthly, rates, start, end)
+
+
 def dashboard_chart_series(spark: SparkSession, path: str) -> DataFrame:
     """The dashboard's chart data as (series, x, y) points."""
     sales = common.analysis(spark, path)
