@@ -12,8 +12,17 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import ratio, utc_date, utc_month
 
-# Error bound handed to the HyperLogLog++ distinct-count sketches.
-APPROX_RELATIVE_ERROR = 0.01
+# Size of the HLL distinct-count sketches (DataSketches, log2 of the register count): 14 gives
+# a relative standard error of about 0.8% once a group is large, so 5% is six standard
+# errors away. Small groups stay in the sketch's exact coupon-list mode, which is why
+# this sketch is used rather than approx_count_distinct, whose dense registers collide
+# at small counts (two values in one register already miss 1 of 5).
+SKETCH_LG_K = 14
+
+
+def approx_distinct(col: str, lg_k: int = SKETCH_LG_K) -> F.Column:
+    """Estimated number of distinct non-NULL values of `col` in a group, as double."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
 
 
 def event_type_counts(classified: DataFrame) -> DataFrame:
@@ -87,12 +96,12 @@ def top_event_users(events: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def approx_visitors_by_day(events: DataFrame, rsd: float = APPROX_RELATIVE_ERROR) -> DataFrame:
+def approx_visitors_by_day(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Per UTC day: sketch estimates of distinct sessions, addresses and users."""
     return events.groupBy(utc_date(F.col("created_at")).alias("event_date")).agg(
-        F.approx_count_distinct("session_id", rsd).cast("double").alias("sessions_estimate"),
-        F.approx_count_distinct("ip_address", rsd).cast("double").alias("ips_estimate"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate"),
+        approx_distinct("session_id", lg_k).alias("sessions_estimate"),
+        approx_distinct("ip_address", lg_k).alias("ips_estimate"),
+        approx_distinct("user_id", lg_k).alias("users_estimate"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import returns, revenue
-from shoplens.operators.events import APPROX_RELATIVE_ERROR
+from shoplens.operators.events import approx_distinct
 from shoplens.plans import common
 
 
@@ -95,8 +95,8 @@ def approx_distinct_users_by_month(spark: SparkSession, path: str) -> DataFrame:
     """Sketch estimates of distinct buyers and orders per month."""
     sales = common.analysis(spark, path)
     return sales.groupBy("order_month").agg(
-        F.approx_count_distinct("user_id", APPROX_RELATIVE_ERROR).cast("double").alias("users_estimate"),
-        F.approx_count_distinct("order_id", APPROX_RELATIVE_ERROR).cast("double").alias("orders_estimate"),
+        approx_distinct("user_id").alias("users_estimate"),
+        approx_distinct("order_id").alias("orders_estimate"),
     )
 
 

@@ -137,3 +137,23 @@ def test_categorical_summary_counts_and_ties(spark):
     df = spark.createDataFrame([("b",), ("a",), ("b",), ("a",), (None,), ("c",)], "s string")
     row = profile.describe_categorical(df, ["s"]).first()
     assert (row["count"], row["unique"], row["top"], row["freq"]) == (5, 3, "a", 2)
+
+
+def test_sketch_estimates_within_five_percent(spark, sf001):
+    from shoplens.functions.columns import utc_date
+    from shoplens.plans import common, sales, traffic
+    from shoplens.sources.tables import read_table
+
+    events = read_table(spark, sf001, "web_events")
+    exact = events.groupBy(utc_date(F.col("created_at")).alias("event_date")).agg(
+        F.count_distinct("session_id").alias("s"), F.count_distinct("ip_address").alias("i"),
+        F.count_distinct("user_id").alias("u"))
+    joined = traffic.approx_event_visitors_by_day(spark, sf001).join(exact, "event_date", "full")
+    assert joined.count() == exact.count()
+    for est, ex in [("sessions_estimate", "s"), ("ips_estimate", "i"), ("users_estimate", "u")]:
+        assert joined.where(F.abs(F.col(est) - F.col(ex)) > 0.05 * F.col(ex)).count() == 0
+    monthly = common.analysis(spark, sf001).groupBy("order_month").agg(
+        F.count_distinct("user_id").alias("u"), F.count_distinct("order_id").alias("o"))
+    joined = sales.approx_distinct_users_by_month(spark, sf001).join(monthly, "order_month", "full")
+    assert joined.where((F.abs(F.col("users_estimate") - F.col("u")) > 0.05 * F.col("u"))
+                        | (F.abs(F.col("orders_estimate") - F.col("o")) > 0.05 * F.col("o"))).count() == 0
