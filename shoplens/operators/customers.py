@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import MICROS_PER_DAY, month_diff, ratio
 from shoplens.operators.dashboard import repair_percent
-from shoplens.operators.ranking import exact_quantiles, unique_rank
+from shoplens.operators.ranking import cumulative_weights
 from shoplens.session import work_dir
 
 # Segment thresholds on the summed R + F + M score.
@@ -45,11 +45,27 @@ def rfm_measures(sales: DataFrame) -> DataFrame:
 
 
 def value_ranks(rfm: DataFrame) -> DataFrame:
-    """Unique ascending ranks by frequency and by exact monetary value, ties by user_id."""
+    """Unique ascending ranks by frequency and by exact monetary value, ties by user_id.
+
+    Both measures are stacked into one (measure, value, user) table and ranked in
+    one distributed pass; values compare exactly as decimals. Users with a NULL
+    value get a NULL rank.
+    """
     base = rfm.select("user_id", "frequency", "monetary")
-    by_freq = unique_rank(base.select("user_id", "frequency"), "frequency", "user_id", "frequency_rank")
-    by_money = unique_rank(base.select("user_id", "monetary"), "monetary", "user_id", "monetary_rank")
-    return by_freq.join(by_money, "user_id", "inner").select(
+    exact = "decimal(38,6)"
+    stacked = base.select(
+        "user_id",
+        F.inline(F.array(
+            F.struct(F.lit("frequency").alias("_measure"), F.col("frequency").cast(exact).alias("_v")),
+            F.struct(F.lit("monetary").alias("_measure"), F.col("monetary").cast(exact).alias("_v")),
+        )),
+    ).where(F.col("_v").isNotNull())
+    ranked = cumulative_weights(stacked, ["_measure"], [F.col("_v").asc(), F.col("user_id").asc()])
+    ranks = ranked.groupBy("user_id").agg(
+        F.max(F.when(F.col("_measure") == "frequency", F.col("_cum_end"))).alias("frequency_rank"),
+        F.max(F.when(F.col("_measure") == "monetary", F.col("_cum_end"))).alias("monetary_rank"),
+    )
+    return base.join(ranks, "user_id", "left").select(
         "user_id", "frequency", "frequency_rank", "monetary", "monetary_rank"
     )
 
@@ -82,11 +98,9 @@ def rfm_scores(rfm: DataFrame) -> DataFrame:
     work_dir(rfm.sparkSession)
     rfm = rfm.checkpoint(eager=True)
     ranks = value_ranks(rfm).select("user_id", "frequency_rank", "monetary_rank")
-    edges = exact_quantiles(
-        rfm.select(F.lit("recency").alias("_c"), F.col("recency").cast("double").alias("_v")),
-        "_c", "_v", [0.25, 0.5, 0.75], ["q1", "q2", "q3"],
-    )
-    q = edges.select(F.array("q1", "q2", "q3")).scalar()
+    # Recency is a whole number of days inside the data's time span, so the exact
+    # percentile's map of distinct values is bounded by the calendar, not by the data.
+    q = rfm.agg(F.percentile(F.col("recency").cast("double"), [0.25, 0.5, 0.75])).scalar()
     n_freq = ranks.agg(F.count("frequency_rank")).scalar()
     n_money = ranks.agg(F.count("monetary_rank")).scalar()
     r_score = quartile_score_by_value(F.col("recency"), q)

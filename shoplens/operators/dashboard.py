@@ -115,8 +115,9 @@ def series_summary(monthly_report: DataFrame, monthly_returns: DataFrame, start=
     growth = filter_date_range(
         repair_percent(monthly_report, "mom_growth_pct"), "order_month", start, end
     )
-    return describe_numeric(returns, ["return_rate_pct"]).unionByName(
-        describe_numeric(growth, ["mom_growth_pct"])
+    # Both series have one row per month.
+    return describe_numeric(returns, ["return_rate_pct"], few_values=True).unionByName(
+        describe_numeric(growth, ["mom_growth_pct"], few_values=True)
     )
 
 

@@ -44,15 +44,26 @@ def _per_column(df: DataFrame, cols: Sequence[str], result: DataFrame) -> DataFr
     return column_names(df, cols).join(result, "column_name", "left").orderBy("_order").drop("_order")
 
 
-def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """count, mean, sample std, min, p25, p50, p75, max per numeric column (NULLs ignored)."""
+def describe_numeric(df: DataFrame, cols: Sequence[str], few_values: bool = False) -> DataFrame:
+    """count, mean, sample std, min, p25, p50, p75, max per numeric column (NULLs ignored).
+
+    With `few_values` (a table of bounded size, such as one row per month) the
+    quartiles come from Spark's exact `percentile` in the same aggregation;
+    otherwise from the distributed order statistics.
+    """
     long = to_long(df, cols)
-    moments = long.groupBy("column_name").agg(
+    moments = [
         F.count("value").alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"),
-    )
-    quartiles = exact_quantiles(long, "column_name", "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
-    joined = moments.join(quartiles, "column_name", "left")
+    ]
+    if few_values:
+        q = F.percentile("value", [0.25, 0.5, 0.75])
+        joined = long.groupBy("column_name").agg(*moments, q.alias("_q")).select(
+            "*", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75"])]
+        )
+    else:
+        quartiles = exact_quantiles(long, "column_name", "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
+        joined = long.groupBy("column_name").agg(*moments).join(quartiles, "column_name", "left")
     out = _per_column(df, cols, joined)
     return out.select(
         "column_name", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),

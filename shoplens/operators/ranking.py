@@ -47,12 +47,13 @@ def cumulative_weights(
     work_dir(df.sparkSession)
     group_cols = list(group_cols)
     weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
-    keyed = (
-        df.withColumn("_w", weight)
-        .repartitionByRange(_partitions(df, partitions), *group_cols, *order_cols)
-        .withColumn("_range", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    sort_key = [*group_cols, *order_cols]
+    weighted = df.withColumn("_w", weight)
+    # Without an explicit count, adaptive execution may merge adjacent small ranges;
+    # merged partitions stay contiguous and in order, so partition ids still follow the key.
+    ranged = (weighted.repartitionByRange(partitions, *sort_key) if partitions
+              else weighted.repartitionByRange(*sort_key))
+    keyed = ranged.withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
     within = (
         Window.partitionBy("_range", *group_cols)
         .orderBy(*order_cols)
