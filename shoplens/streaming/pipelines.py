@@ -8,9 +8,10 @@ step aggregates per fine key (month x order x user, or day x session), which
 spreads state over the cluster by key. Each micro-batch's updated keys are
 written to their own folder named by batch id; a batch replayed after a
 restart overwrites exactly that folder, so nothing is lost or counted twice.
-Published totals are then recomputed only for the months or days the batch
-touched, from the latest value of each key, and swapped in with a dynamic
-partition overwrite.
+The update log is partitioned by month, and published totals are recomputed
+only for the months the batch touched (reading only those months' folders),
+from the latest value of each key, and swapped in with a dynamic partition
+overwrite.
 """
 
 from __future__ import annotations
@@ -67,11 +68,18 @@ def keyed_update_sink(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.select(*keys, *values).write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
-        touched = batch.select(partition_of().alias("_part")).distinct()
-        updates = spark.read.parquet(f"{out_dir}/updates").withColumn("_part", partition_of())
-        # `touched` has one row per month in this batch: a bounded broadcast side.
-        current = latest_per_key(updates.join(F.broadcast(touched), "_part", "left_semi"), keys, values)
+        (
+            batch.select(*keys, *values, partition_of().alias("_part"))
+            .write.mode("overwrite").partitionBy("_part")
+            .parquet(f"{out_dir}/updates/batch_id={batch_id}")
+        )
+        # The months one batch touches are bounded by the calendar, so the list is small;
+        # it prunes the update log to those months' folders at the scan.
+        touched = [r[0] for r in batch.select(partition_of()).distinct().collect()]
+        if not touched:
+            return
+        updates = spark.read.parquet(f"{out_dir}/updates").where(F.col("_part").isin(touched))
+        current = latest_per_key(updates, keys, values)
         (
             summarize(current).withColumn("_part", partition_of()).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
