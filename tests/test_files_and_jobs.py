@@ -86,6 +86,7 @@ def test_raw_load_rejects_wrong_types_and_missing_columns(spark, scratch_dir, sf
 
 
 def test_quarantine_reasons(spark):
+    # Order items made up for the test: copies, and rows missing each kind of parent.
     base = dict(user_id=1, product_id=10, inventory_item_id=100, status="Complete",
                 created_at=dt.datetime(2021, 1, 1, tzinfo=UTC), shipped_at=None, delivered_at=None,
                 returned_at=None, sale_price=Decimal("5"))

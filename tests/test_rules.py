@@ -29,7 +29,8 @@ def test_gender_spellings(spark):
 
 def _shop(spark):
     """Two orders with items; item 13 lacks its order, item 14 its product, item 15 its user
-    (through its order), and product 3 has an unknown centre."""
+    (through its order), and product 3 has an unknown centre. All rows are made up for
+    the test."""
     users = spark.createDataFrame(
         [Row(id=1, first_name="a", last_name="b", email=None, age=30, gender="F", city=None,
              state="s", country="c", postal_code=None, latitude=0.0, longitude=0.0,
