@@ -159,6 +159,37 @@ def top_rfm_codes(code_summary: DataFrame, k: int = 15) -> DataFrame:
     )
 
 
+def repeat_purchase_rate(sales: DataFrame, windows: tuple[int, ...] = (30, 60, 90)) -> DataFrame:
+    """Per first-order month: buyers, and buyers whose second order came within 30, 60 and
+    90 days (elapsed 24-hour periods) of their first; plus the 90-day share.
+
+    Orders collapse to one row each; the first order per user is a plain
+    aggregation, and the second is the earliest order after it, found with a
+    join on the user and a second aggregation, so no per-user list is built.
+    """
+    orders = sales.groupBy("user_id", "order_id").agg(F.min("order_created_at").alias("_t"))
+    key = F.struct(F.unix_micros("_t").alias("t"), F.col("order_id").alias("o"))
+    firsts = orders.groupBy("user_id").agg(F.min(key).alias("_first"))
+    seconds = (
+        orders.join(firsts, "user_id", "inner").where(key > F.col("_first"))
+        .groupBy("user_id").agg(F.min(F.unix_micros("_t")).alias("_second"))
+    )
+    users = firsts.join(seconds, "user_id", "left").select(
+        F.trunc(F.date_from_unix_date(F.floor(F.col("_first.t") / F.lit(MICROS_PER_DAY)).cast("int")),
+                "month").alias("cohort_month"),
+        (F.col("_second") - F.col("_first.t")).alias("_gap"),
+    )
+    counts = [
+        F.count_if(F.col("_gap") <= F.lit(days * MICROS_PER_DAY)).alias(f"repeat_{days}d") for days in windows
+    ]
+    last = f"repeat_{windows[-1]}d"
+    return (
+        users.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("buyers"), *counts)
+        .withColumn(f"repeat_rate_{windows[-1]}d", ratio(F.col(last), F.col("buyers")))
+        .orderBy("cohort_month")
+    )
+
+
 def cohort_retention(sales: DataFrame) -> DataFrame:
     """Share of each first-order-month cohort active n calendar months later.
 

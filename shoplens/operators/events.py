@@ -81,6 +81,18 @@ def session_funnel(events: DataFrame) -> DataFrame:
     )
 
 
+def session_conversion_by_day(events: DataFrame) -> DataFrame:
+    """Per UTC day of a session's first event: sessions, sessions with a purchase, and the
+    conversion share."""
+    sessions = session_summary(events)
+    return (
+        sessions.groupBy(utc_date(F.col("first_at")).alias("session_date"))
+        .agg(F.count(F.lit(1)).alias("sessions"), F.count_if("has_purchase").alias("purchase_sessions"))
+        .withColumn("conversion_rate", ratio(F.col("purchase_sessions"), F.col("sessions")))
+        .orderBy("session_date")
+    )
+
+
 def top_event_users(events: DataFrame, k: int = 20) -> DataFrame:
     """The k accounts with most distinct events (ties by user id), with sessions,
     addresses and their share of all distinct event ids."""

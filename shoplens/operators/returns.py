@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.operators.ranking import exact_quantiles
 from shoplens.operators.revenue import top_brands_by_volume
 
 
@@ -66,6 +67,34 @@ def return_rate_by_brand(sales: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def return_rate_by_price_band(sales: DataFrame) -> DataFrame:
+    """Per category and list-price quarter of that category (1 cheapest .. 4 dearest, cut at
+    the category's interpolated price quartiles): price range, items, returns and rate.
+
+    Quartile edges are exact distributed quantiles, one row per category, so the
+    edge table joined back is bounded by the number of categories.
+    """
+    priced = sales.where(F.col("unit_price").isNotNull() & F.col("product_category").isNotNull())
+    edges = exact_quantiles(
+        priced.select("product_category", F.col("unit_price").cast("double").alias("_p")),
+        "product_category", "_p", [0.25, 0.5, 0.75], ["_q1", "_q2", "_q3"],
+    )
+    price = F.col("unit_price").cast("double")
+    band = (F.lit(1) + (price > F.col("_q1")).cast("int") + (price > F.col("_q2")).cast("int")
+            + (price > F.col("_q3")).cast("int"))
+    return (
+        priced.join(F.broadcast(edges), "product_category", "inner")
+        .withColumn("price_band", band.cast("int"))
+        .groupBy("product_category", "price_band").agg(
+            F.min(price).alias("min_price"), F.max(price).alias("max_price"),
+            F.count(F.lit(1)).alias("total_items"),
+            F.sum("is_returned").cast("long").alias("returned_items"),
+            F.avg(F.col("is_returned").cast("double")).alias("return_rate"),
+        )
+        .orderBy("product_category", "price_band")
+    )
+
+
 def return_rate_by_department(sales: DataFrame) -> DataFrame:
     """Per department (NULL a group): items, returned items, rate and percent."""
     return sales.groupBy("product_department").agg(*_rate_measures()).select(

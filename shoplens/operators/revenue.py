@@ -176,6 +176,37 @@ def rows_of_top_brands(sales: DataFrame, k: int = 10) -> DataFrame:
     return sales.join(F.broadcast(top), "product_brand", "left_semi").select(*sales.columns)
 
 
+# Age buckets of unsold stock, in whole days since stocking: (label, lowest day, highest day).
+STOCK_AGE_BUCKETS = [("0-30", 0, 30), ("31-90", 31, 90), ("91-180", 91, 180), ("181-365", 181, 365),
+                     ("366+", 366, None)]
+
+
+def inventory_age_by_center(inventory: DataFrame, products: DataFrame) -> DataFrame:
+    """Unsold units and their cost per product distribution centre and age bucket.
+
+    Age is whole days from stocking to the latest stocking or sale time in the
+    table (the snapshot, a scalar subquery).
+    """
+    day = 86_400_000_000
+    snapshot = inventory.agg(
+        F.greatest(F.max(F.unix_micros("created_at")), F.max(F.unix_micros("sold_at")))
+    ).scalar()
+    unsold = inventory.where(F.col("sold_at").isNull()).select(
+        "product_id", "cost",
+        F.floor((snapshot - F.unix_micros("created_at")) / F.lit(day)).cast("long").alias("_age"),
+    )
+    bucket = None
+    for label, low, high in STOCK_AGE_BUCKETS:
+        test = F.col("_age") >= low if high is None else F.col("_age").between(low, high)
+        bucket = F.when(test, F.lit(label)) if bucket is None else bucket.when(test, F.lit(label))
+    centres = products.select(F.col("id").alias("product_id"), "distribution_center_id")
+    return (
+        unsold.join(centres, "product_id", "left")
+        .groupBy("distribution_center_id", bucket.otherwise(F.lit("negative")).alias("age_bucket"))
+        .agg(F.count(F.lit(1)).alias("units"), F.sum("cost").alias("stock_cost"))
+    )
+
+
 def unsold_stock_by_center(inventory: DataFrame, products: DataFrame) -> DataFrame:
     """Unsold units and their exact cost per product distribution centre id."""
     unsold = inventory.where(F.col("sold_at").isNull()).select("product_id", "cost")

@@ -58,6 +58,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "return_rate_by_department": sales.return_rate_by_department,
     "return_prediction": sales.return_prediction,
     "fulfillment_lead_times": sales.fulfillment_lead_times,
+    "repeat_purchase_rate": customer_value.repeat_purchase_rate,
+    "return_rate_by_price_band": sales.return_rate_by_price_band,
+    "inventory_age_by_center": sales.inventory_age_by_center,
+    "session_conversion_by_day": traffic.session_conversion_by_day,
     "customer_rfm_measures": customer_value.customer_rfm_measures,
     "customer_value_rank": customer_value.customer_value_rank,
     "customer_rfm_scores": customer_value.customer_rfm_scores,

@@ -38,6 +38,11 @@ def top_rfm_codes(spark: SparkSession, path: str) -> DataFrame:
     return customers.top_rfm_codes(rfm_code_summary(spark, path))
 
 
+def repeat_purchase_rate(spark: SparkSession, path: str) -> DataFrame:
+    """Buyers per first-order month and how many ordered again within 30, 60 and 90 days."""
+    return customers.repeat_purchase_rate(common.analysis(spark, path))
+
+
 def cohort_retention(spark: SparkSession, path: str) -> DataFrame:
     """Monthly retention of buyers by the month of their first order."""
     return customers.cohort_retention(common.analysis(spark, path))

@@ -605,7 +605,56 @@ SERIES_SUMMARY_SQL = _over_monthly(
     _RETURNS_MONTHLY,
 )
 
+REPEAT_PURCHASE_SQL = _over_sales("""
+SELECT * FROM (
+WITH orders AS (SELECT user_id, order_id, min(order_created_at) AS t FROM sales GROUP BY user_id, order_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY epoch_us(t), order_id) AS k FROM orders),
+users AS (
+  SELECT f.user_id, CAST(date_trunc('month', timezone('UTC', f.t)) AS DATE) AS cohort_month,
+         epoch_us(s.t) - epoch_us(f.t) AS gap
+  FROM ranked f LEFT JOIN ranked s ON s.user_id = f.user_id AND s.k = 2 WHERE f.k = 1)
+SELECT cohort_month, count(*) AS buyers,
+       count(*) FILTER (WHERE gap <= 30 * 86400000000) AS repeat_30d,
+       count(*) FILTER (WHERE gap <= 60 * 86400000000) AS repeat_60d,
+       count(*) FILTER (WHERE gap <= 90 * 86400000000) AS repeat_90d,
+       count(*) FILTER (WHERE gap <= 90 * 86400000000) / count(*) AS repeat_rate_90d
+FROM users GROUP BY cohort_month ORDER BY cohort_month)""")
+
+PRICE_BAND_SQL = _over_sales("""
+SELECT * FROM (
+WITH priced AS (SELECT product_category, CAST(unit_price AS DOUBLE) AS p, is_returned FROM sales
+                WHERE unit_price IS NOT NULL AND product_category IS NOT NULL),
+edges AS (SELECT product_category, quantile_cont(p, 0.25) AS q1, quantile_cont(p, 0.5) AS q2,
+                 quantile_cont(p, 0.75) AS q3 FROM priced GROUP BY product_category)
+SELECT product_category,
+       CAST(1 + CAST(p > q1 AS INT) + CAST(p > q2 AS INT) + CAST(p > q3 AS INT) AS INTEGER) AS price_band,
+       min(p) AS min_price, max(p) AS max_price, count(*) AS total_items, sum(is_returned) AS returned_items,
+       avg(is_returned) AS return_rate
+FROM priced JOIN edges USING (product_category) GROUP BY 1, 2 ORDER BY 1, 2)""")
+
+SESSION_CONVERSION_SQL = f"""
+SELECT CAST(timezone('UTC', first_at) AS DATE) AS session_date, count(*) AS sessions,
+       count(*) FILTER (WHERE has_purchase) AS purchase_sessions,
+       count(*) FILTER (WHERE has_purchase) / count(*) AS conversion_rate
+FROM ({SESSION_SUMMARY_SQL}) GROUP BY 1 ORDER BY 1"""
+
+INVENTORY_AGE_SQL = """
+SELECT p.distribution_center_id,
+       CASE WHEN age BETWEEN 0 AND 30 THEN '0-30' WHEN age BETWEEN 31 AND 90 THEN '31-90'
+            WHEN age BETWEEN 91 AND 180 THEN '91-180' WHEN age BETWEEN 181 AND 365 THEN '181-365'
+            WHEN age >= 366 THEN '366+' ELSE 'negative' END AS age_bucket,
+       count(*) AS units, sum(i.cost) AS stock_cost
+FROM (SELECT *, CAST(floor(((SELECT greatest(max(epoch_us(created_at)), max(epoch_us(sold_at))) FROM inventory_items)
+                            - epoch_us(created_at)) / 86400000000) AS BIGINT) AS age
+      FROM inventory_items WHERE sold_at IS NULL) i
+LEFT JOIN products p ON i.product_id = p.id
+GROUP BY 1, 2"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "repeat_purchase_rate": REPEAT_PURCHASE_SQL,
+    "return_rate_by_price_band": PRICE_BAND_SQL,
+    "session_conversion_by_day": SESSION_CONVERSION_SQL,
+    "inventory_age_by_center": INVENTORY_AGE_SQL,
     "dashboard_series_summary": SERIES_SUMMARY_SQL,
     "fulfillment_lead_times": LEAD_TIMES_SQL,
     "dim_users": DIM_USERS_SQL,

@@ -137,3 +137,14 @@ def fulfillment_lead_times(spark: SparkSession, path: str) -> DataFrame:
     from shoplens.operators.fulfillment import fulfillment_lead_times as lead_times
 
     return lead_times(common.analysis(spark, path))
+
+
+def return_rate_by_price_band(spark: SparkSession, path: str) -> DataFrame:
+    """Return rate per category and the category's list-price quarter."""
+    return returns.return_rate_by_price_band(common.analysis(spark, path))
+
+
+def inventory_age_by_center(spark: SparkSession, path: str) -> DataFrame:
+    """Unsold stock per distribution centre and age bucket."""
+    t = common.raw(spark, path, ["inventory_items", "products"])
+    return revenue.inventory_age_by_center(t["inventory_items"], t["products"])

@@ -41,3 +41,8 @@ def approx_event_visitors_by_day(spark: SparkSession, path: str) -> DataFrame:
 def top_event_users(spark: SparkSession, path: str) -> DataFrame:
     """The twenty accounts with most web events."""
     return events.top_event_users(common.table(spark, path, "web_events"))
+
+
+def session_conversion_by_day(spark: SparkSession, path: str) -> DataFrame:
+    """Sessions, purchase sessions and conversion share per day."""
+    return events.session_conversion_by_day(common.table(spark, path, "web_events"))
