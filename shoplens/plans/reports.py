@@ -58,12 +58,20 @@ def export_reports(spark: SparkSession, sales: DataFrame, out_dir: str) -> DataF
     return reduce(DataFrame.unionByName, counts)
 
 
+# Columns of the analysis table that the seven reports read.
+REPORT_INPUT_COLUMNS = [
+    "order_item_id", "order_id", "user_id", "order_created_at", "order_month", "revenue",
+    "is_returned", "product_category", "product_brand",
+]
+
+
 def sales_report_export(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """From the sales table to seven rounded report files; rows written per report.
 
-    The analysis table is materialised once and shared by all seven reports.
+    Only the columns the reports read are materialised, once, and shared by all
+    seven reports instead of rebuilding the joins for each.
     """
-    sales = common.analysis(spark, path).checkpoint(eager=True)
+    sales = common.analysis(spark, path).select(*REPORT_INPUT_COLUMNS).checkpoint(eager=True)
     return export_reports(spark, sales, out_dir or run_dir(spark, "reports"))
 
 
