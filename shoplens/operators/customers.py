@@ -101,8 +101,9 @@ def rfm_scores(rfm: DataFrame) -> DataFrame:
     # Recency is a whole number of days inside the data's time span, so the exact
     # percentile's map of distinct values is bounded by the calendar, not by the data.
     q = rfm.agg(F.percentile(F.col("recency").cast("double"), [0.25, 0.5, 0.75])).scalar()
-    n_freq = ranks.agg(F.count("frequency_rank")).scalar()
-    n_money = ranks.agg(F.count("monetary_rank")).scalar()
+    # Ranked users are those with a value: count them on the materialised table.
+    counts = rfm.agg(F.array(F.count("frequency"), F.count("monetary"))).scalar()
+    n_freq, n_money = counts[0], counts[1]
     r_score = quartile_score_by_value(F.col("recency"), q)
     scored = rfm.join(ranks, "user_id", "inner").select(
         *rfm.columns,
