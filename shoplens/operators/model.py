@@ -1,11 +1,11 @@
 """Star-schema modelling: dimensions, the order-item fact, the wide sales table and
 the analysis table, plus event classification.
 
-Join plan for the wide table: items join their order on `order_id`, then the
-order's user on `user_id`, then the product on `product_id`, then (left) the
-distribution centre. Each big-side shuffle happens once per key; adaptive
-execution turns a join into a broadcast only when the runtime size of a side
-proves small, and splits skewed partitions.
+Join plan for the wide table: orders are joined to their users and products to
+their (left) distribution centres first; the item rows then join the orders on
+`order_id` and the products on `product_id`, so the largest table is shuffled
+twice. Adaptive execution turns a join into a broadcast only when the runtime
+size of a side proves small, and splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -157,8 +157,10 @@ def sales_wide(
     """The 38-column wide sales table: fact rows with user, product and centre details.
 
     Users and products are inner joins (repeated user rows multiply the item),
-    the centre a left join. Product ids are unique, so the one product join
-    supplies both the measures and the product attributes.
+    the centre a left join. The smaller sides are joined first (orders with
+    their users, products with their centres), so the item rows are shuffled
+    only twice, by order and by product. Product ids are unique, so the one
+    product join supplies both the measures and the product attributes.
     """
     users_d = dim_users(users).select(
         "user_id", F.col("gender").alias("user_gender"), F.col("age").alias("user_age"),
@@ -166,15 +168,24 @@ def sales_wide(
         F.col("country").alias("user_country"),
         F.col("traffic_source").alias("user_traffic_source"), "user_created_at",
     )
-    products_d = dim_products(products).withColumns(
-        {"retail_price": F.col("product_retail_price"), "cost": F.col("product_cost")}
-    )
-    joined = (
-        _items_with_orders(order_items, orders)
-        .join(users_d, "user_id", "inner")
-        .join(products_d, "product_id", "inner")
+    heads = orders.select(
+        "order_id", "user_id", F.col("created_at").alias("order_created_at"),
+        F.col("status").alias("order_status"),
+    ).join(users_d, "user_id", "inner")
+    products_d = (
+        dim_products(products)
         .join(dim_distribution_centers(centers), "distribution_center_id", "left")
+        .withColumns({"retail_price": F.col("product_retail_price"), "cost": F.col("product_cost")})
+    )
+    items = order_items.select(
+        F.col("id").alias("order_item_id"), "order_id", "product_id", "inventory_item_id",
+        F.col("created_at").alias("item_created_at"),
+        F.col("shipped_at").alias("item_shipped_at"),
+        F.col("delivered_at").alias("item_delivered_at"),
+        F.col("returned_at").alias("item_returned_at"),
+        F.col("status").alias("item_status"),
     )
+    joined = resolve_status(items.join(heads, "order_id", "inner")).join(products_d, "product_id", "inner")
     return fulfillment_flags(item_measures(joined)).select(*SALES_COLUMNS)
 
 
