@@ -32,6 +32,17 @@ def table_sizes(tables: dict[str, DataFrame]) -> DataFrame:
     ])
 
 
+def key_profile(tables: dict[str, DataFrame], keys: dict[str, str] = PRIMARY_KEYS) -> DataFrame:
+    """(table_name, rows, dup_pk) per table from one aggregation over each table."""
+    return stack([
+        df.agg(
+            F.count(F.lit(1)).alias("rows"),
+            (F.count(F.lit(1)) - F.count_distinct(keys[name])).alias("dup_pk"),
+        ).select(F.lit(name).alias("table_name"), "rows", "dup_pk")
+        for name, df in tables.items()
+    ])
+
+
 def duplicate_key_counts(tables: dict[str, DataFrame], keys: dict[str, str] = PRIMARY_KEYS) -> DataFrame:
     """dup_pk = rows - distinct non-NULL keys: each extra copy and each NULL key adds one."""
     return stack([
@@ -46,17 +57,30 @@ def relation_label(child: str, child_col: str, parent: str, parent_col: str) ->
     return f"{child}.{child_col} -> {parent}.{parent_col}"
 
 
+# Number of join keys child rows with a NULL key are spread over.
+NULL_KEY_SPREAD = 1024
+
+
 def orphan_count(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """One-row count of child rows whose key is NULL or matches no parent key.
 
-    NULL keys are counted without entering the join, so they never pile up in
-    one shuffle partition; the anti join itself only needs the parent's keys.
+    One scan of the child and one left join on (key is NULL, key): NULL keys
+    carry the flag and a key spread over NULL_KEY_SPREAD values, so they never
+    match a parent and never pile into one shuffle partition. Parents are
+    reduced to their distinct keys, so repeated parents change nothing.
     """
-    keyed = child.select(F.col(child_col).alias("_k"))
-    parents = parent.select(F.col(parent_col).alias("_k")).where(F.col("_k").isNotNull())
-    missing = keyed.where(F.col("_k").isNotNull()).join(parents, "_k", "left_anti")
-    null_keys = keyed.where(F.col("_k").isNull()).agg(F.count(F.lit(1)).alias("n")).scalar()
-    return missing.agg((F.count(F.lit(1)) + null_keys).alias("orphans"))
+    key = F.col(child_col)
+    keyed = child.select(
+        key.isNull().alias("_null"),
+        F.when(key.isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in child.columns]), F.lit(NULL_KEY_SPREAD)))
+        .otherwise(key).alias("_k"),
+    )
+    parents = parent.select(
+        F.lit(False).alias("_null"), F.col(parent_col).alias("_k"), F.lit(True).alias("_found")
+    ).where(F.col("_k").isNotNull()).distinct()
+    return keyed.join(parents, ["_null", "_k"], "left").agg(
+        F.count_if(F.col("_found").isNull()).alias("orphans")
+    )
 
 
 def foreign_key_orphans(
@@ -92,14 +116,13 @@ def price_validity(products: DataFrame) -> DataFrame:
 
 def base_quality_checks(tables: dict[str, DataFrame]) -> DataFrame:
     """All database checks stacked as (check, subject, value); a failure stops nothing."""
-    sizes = table_sizes(tables).select(
-        F.lit("row_count").alias("check"), F.col("table_name").alias("subject"),
-        F.col("rows").alias("value"),
-    )
-    dups = duplicate_key_counts(tables).select(
-        F.lit("duplicate_key").alias("check"), F.col("table_name").alias("subject"),
-        F.col("dup_pk").alias("value"),
-    )
+    per_table = key_profile(tables).select(
+        F.col("table_name").alias("subject"),
+        F.explode(F.array(
+            F.struct(F.lit("row_count").alias("check"), F.col("rows").cast("long").alias("value")),
+            F.struct(F.lit("duplicate_key").alias("check"), F.col("dup_pk").cast("long").alias("value")),
+        )).alias("_c"),
+    ).select(F.col("_c.check").alias("check"), "subject", F.col("_c.value").alias("value"))
     orphans = foreign_key_orphans(tables).select(
         F.lit("orphan").alias("check"), F.col("relation").alias("subject"),
         F.col("orphans").alias("value"),
@@ -116,7 +139,7 @@ def base_quality_checks(tables: dict[str, DataFrame]) -> DataFrame:
             for c in ["negative_cost", "negative_retail_price", "zero_retail_price"]
         ])).alias("_c"),
     ).select(F.col("_c.check").alias("check"), "subject", F.col("_c.value").alias("value"))
-    return stack([sizes, dups, orphans, ts, price_rows]).withColumn("value", F.col("value").cast("long"))
+    return stack([per_table, orphans, ts, price_rows]).withColumn("value", F.col("value").cast("long"))
 
 
 def grain_reconciliation(fact: DataFrame, wide: DataFrame) -> DataFrame:
