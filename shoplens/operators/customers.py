@@ -135,6 +135,23 @@ def segment_summary(scored: DataFrame) -> DataFrame:
     )
 
 
+def segment_by_country(scored: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per value segment and customer country: customers, revenue and mean return rate.
+
+    A user's country is taken from their sales rows (copies of a user row carry
+    the same country); NULL country is a group of its own.
+    """
+    countries = sales.groupBy("user_id").agg(F.max("user_country").alias("user_country"))
+    return (
+        scored.join(countries, "user_id", "left")
+        .groupBy("segment", "user_country").agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.sum("monetary").cast("double").alias("total_revenue"),
+            F.avg("return_rate").alias("avg_return_rate"),
+        )
+    )
+
+
 def rfm_code_summary(scored: DataFrame) -> DataFrame:
     """Per three-digit RFM code: customers, revenue, mean return rate, frequency, recency."""
     code = F.concat(F.col("R").cast("string"), F.col("F").cast("string"), F.col("M").cast("string"))

@@ -145,6 +145,29 @@ def top_categories_by_revenue(sales: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def brand_margins(sales: DataFrame) -> DataFrame:
+    """Per brand: items, exact revenue, cost and margin, margin share in percent, and the
+    brand's rank by margin share (highest first, NULL shares last, ties by brand), to spot
+    low-margin brands.
+
+    The brand table grows with the catalogue, so the rank comes from the
+    distributed range numbering rather than a window over all brands.
+    """
+    from shoplens.operators.ranking import cumulative_weights
+
+    sums = sales.groupBy("product_brand").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("revenue").alias("revenue"),
+        F.sum("cogs").alias("cogs"), F.sum("gross_margin").alias("gross_margin"),
+    ).withColumn("margin_pct", F.lit(100.0) * ratio(F.col("gross_margin"), F.col("revenue")))
+    ranked = cumulative_weights(
+        sums, [], [F.col("margin_pct").desc_nulls_last(), F.col("product_brand").asc_nulls_last()]
+    )
+    return ranked.select(
+        "product_brand", "items", "revenue", "cogs", "gross_margin", "margin_pct",
+        F.col("_cum_end").alias("margin_rank"),
+    )
+
+
 ITEM_DETAIL_COLUMNS = [
     "order_item_id", "product_name", "product_category", "product_brand", "unit_price",
     "unit_cost", "gross_margin", "status",

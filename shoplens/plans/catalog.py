@@ -62,6 +62,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "return_rate_by_price_band": sales.return_rate_by_price_band,
     "inventory_age_by_center": sales.inventory_age_by_center,
     "session_conversion_by_day": traffic.session_conversion_by_day,
+    "customer_segment_by_country": customer_value.customer_segment_by_country,
+    "brand_margin_ranking": sales.brand_margin_ranking,
     "customer_rfm_measures": customer_value.customer_rfm_measures,
     "customer_value_rank": customer_value.customer_value_rank,
     "customer_rfm_scores": customer_value.customer_rfm_scores,

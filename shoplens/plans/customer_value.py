@@ -43,6 +43,12 @@ def repeat_purchase_rate(spark: SparkSession, path: str) -> DataFrame:
     return customers.repeat_purchase_rate(common.analysis(spark, path))
 
 
+def customer_segment_by_country(spark: SparkSession, path: str) -> DataFrame:
+    """Customers, revenue and mean return rate per value segment and country."""
+    sales = common.analysis(spark, path)
+    return customers.segment_by_country(customers.rfm_scores(customers.rfm_measures(sales)), sales)
+
+
 def cohort_retention(spark: SparkSession, path: str) -> DataFrame:
     """Monthly retention of buyers by the month of their first order."""
     return customers.cohort_retention(common.analysis(spark, path))

@@ -650,7 +650,23 @@ FROM (SELECT *, CAST(floor(((SELECT greatest(max(epoch_us(created_at)), max(epoc
 LEFT JOIN products p ON i.product_id = p.id
 GROUP BY 1, 2"""
 
+SEGMENT_COUNTRY_SQL = _over_rfm("""
+SELECT f.segment, c.user_country, count(*) AS customers, CAST(sum(f.monetary) AS DOUBLE) AS total_revenue,
+       avg(f.return_rate) AS avg_return_rate
+FROM final f LEFT JOIN (SELECT user_id, max(user_country) AS user_country FROM sales GROUP BY user_id) c
+     USING (user_id)
+GROUP BY 1, 2""")
+
+BRAND_MARGIN_SQL = _over_sales("""
+SELECT *, row_number() OVER (ORDER BY margin_pct DESC NULLS LAST, product_brand NULLS LAST) AS margin_rank
+FROM (SELECT product_brand, count(*) AS items, sum(revenue) AS revenue, sum(cogs) AS cogs,
+             sum(gross_margin) AS gross_margin,
+             100.0 * CAST(sum(gross_margin) AS DOUBLE) / nullif(CAST(sum(revenue) AS DOUBLE), 0) AS margin_pct
+      FROM sales GROUP BY product_brand)""")
+
 REFERENCE_SQL: dict[str, str] = {
+    "customer_segment_by_country": SEGMENT_COUNTRY_SQL,
+    "brand_margin_ranking": BRAND_MARGIN_SQL,
     "repeat_purchase_rate": REPEAT_PURCHASE_SQL,
     "return_rate_by_price_band": PRICE_BAND_SQL,
     "session_conversion_by_day": SESSION_CONVERSION_SQL,

@@ -148,3 +148,8 @@ def inventory_age_by_center(spark: SparkSession, path: str) -> DataFrame:
     """Unsold stock per distribution centre and age bucket."""
     t = common.raw(spark, path, ["inventory_items", "products"])
     return revenue.inventory_age_by_center(t["inventory_items"], t["products"])
+
+
+def brand_margin_ranking(spark: SparkSession, path: str) -> DataFrame:
+    """Revenue, cost, margin and margin share per brand, ranked by margin share."""
+    return revenue.brand_margins(common.analysis(spark, path))
