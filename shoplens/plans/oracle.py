@@ -664,7 +664,32 @@ FROM (SELECT product_brand, count(*) AS items, sum(revenue) AS revenue, sum(cogs
              100.0 * CAST(sum(gross_margin) AS DOUBLE) / nullif(CAST(sum(revenue) AS DOUBLE), 0) AS margin_pct
       FROM sales GROUP BY product_brand)""")
 
+def _top_rates(kind: str, key: str, source: str) -> str:
+    return (f"SELECT * FROM (SELECT '{kind}' AS group_kind, CAST(row_number() OVER "
+            f"(ORDER BY return_rate_pct DESC, {key}) AS INTEGER) AS rank, {key} AS group_value, return_rate_pct "
+            f"FROM ({source}) WHERE return_rate_pct IS NOT NULL) WHERE rank <= 10")
+
+
+TOP_RETURN_GROUPS_SQL = (
+    _top_rates("category", "product_category", RETURNS_BY_CATEGORY_SQL) + "\nUNION ALL\n"
+    + _top_rates("brand", "product_brand", RETURNS_BY_BRAND_SQL)
+)
+
+CHART_SERIES_SQL = f"""
+SELECT 'revenue' AS series, strftime(order_month, '%Y-%m-%d') AS x, revenue AS y FROM ({MONTHLY_REVENUE_SQL})
+UNION ALL
+SELECT 'mom_growth_pct', strftime(order_month, '%Y-%m-%d'), mom_growth_pct FROM ({MONTHLY_REVENUE_SQL})
+UNION ALL
+SELECT 'return_rate_pct', strftime(order_month, '%Y-%m-%d'), return_rate_pct_repaired FROM ({PERCENT_REPAIR_SQL})
+UNION ALL
+SELECT 'segment_revenue', segment, total_revenue FROM ({SEGMENTS_SQL})
+UNION ALL
+SELECT 'segment_return_pct', segment, 100 * avg_return_rate FROM ({SEGMENTS_SQL})
+ORDER BY series, x"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "top_return_rate_groups": TOP_RETURN_GROUPS_SQL,
+    "dashboard_chart_series": CHART_SERIES_SQL,
     "customer_segment_by_country": SEGMENT_COUNTRY_SQL,
     "brand_margin_ranking": BRAND_MARGIN_SQL,
     "repeat_purchase_rate": REPEAT_PURCHASE_SQL,
