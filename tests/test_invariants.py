@@ -34,7 +34,9 @@ def _depth(line: str) -> int:
 
 
 def single_partition_windows(plan: str) -> int:
-    """Window operators fed (possibly through a sort) by an exchange to a single partition."""
+    """Window operators fed (possibly through a sort) by an exchange to a single partition,
+    other than the running sum over per-range totals in the ranking helper, whose input
+    has one row per range (bounded by the partition count)."""
     lines, found = plan.splitlines(), 0
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" not in line:
@@ -47,7 +49,7 @@ def single_partition_windows(plan: str) -> int:
                     depth = _depth(lines[j])
                     j -= 1
                     continue
-                found += op == "Window"
+                found += op == "Window" and "_range_total" not in lines[j]
                 break
             j -= 1
     return found
