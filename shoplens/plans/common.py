@@ -39,3 +39,9 @@ def wide(spark: SparkSession, path: str) -> DataFrame:
 def analysis(spark: SparkSession, path: str) -> DataFrame:
     """The analysis table: the wide table with labels filled and the order month."""
     return model.clean_sales(wide(spark, path))
+
+
+def saved_analysis(spark: SparkSession, model_dir: str) -> DataFrame:
+    """The analysis table from a wide sales table saved by `build_sales_model`, so reports
+    can run on the saved model instead of joining the raw tables again."""
+    return model.clean_sales(spark.read.parquet(f"{model_dir.rstrip('/')}/sales_analytics"))

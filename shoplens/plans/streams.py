@@ -6,19 +6,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.session import run_dir
-from shoplens.streaming import pipelines
+from shoplens.streaming import stream_jobs
 
 
 def events_per_day_stream(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Daily distinct events, anonymous events and sessions, kept current as events stream in."""
-    return pipelines.run_events_per_day(spark, path, out_dir or run_dir(spark, "events_per_day"))
+    return stream_jobs.run_events_per_day(spark, path, out_dir or run_dir(spark, "events_per_day"))
 
 
 def streaming_revenue_by_month(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Monthly revenue, orders and buyers, kept current as order items stream in."""
-    return pipelines.run_streaming_revenue(spark, path, out_dir or run_dir(spark, "streaming_revenue"))
+    return stream_jobs.run_streaming_revenue(spark, path, out_dir or run_dir(spark, "streaming_revenue"))
 
 
 def streaming_event_classification(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Web events classified registered or anonymous, appended as they stream in."""
-    return pipelines.run_event_classification(spark, path, out_dir or run_dir(spark, "streaming_events"))
+    return stream_jobs.run_event_classification(spark, path, out_dir or run_dir(spark, "streaming_events"))

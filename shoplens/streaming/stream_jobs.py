@@ -1,6 +1,6 @@
 """Structured Streaming versions of the revenue and traffic jobs.
 
-Raw tables arrive as files; each pipeline keeps its progress and state in a
+Raw tables arrive as files; each job keeps its progress and state in a
 checkpoint folder, so a stopped query resumes where it left off.
 
 Distinct counts are not available as streaming aggregates, so the stateful

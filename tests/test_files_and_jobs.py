@@ -153,3 +153,18 @@ def test_return_model_beats_chance_on_held_out_items(spark, sf001):
     assert scored.count() == scored.select("order_item_id").distinct().count()
     assert scored.agg(F.stddev("return_probability")).first()[0] > 0
     assert prediction.held_out_auc(sales, scored) >= 0.55
+
+
+def test_saved_model_gives_the_same_analysis_table(spark, sf001, scratch_dir):
+    from compare import assert_same_rows, rows_of_spark
+
+    out = os.path.join(scratch_dir, "model")
+    wide = modelling.build_sales_model(spark, sf001, out)
+    assert wide.columns == list(SALES.fieldNames())
+    counts = modelling.sales_model_row_counts(
+        {name: spark.read.parquet(os.path.join(out, name)) for name in ["fact_order_items", "sales_analytics"]}
+    ).first()
+    assert counts.n_sales_view == wide.count()
+    assert counts.n_fact == spark.read.parquet(os.path.join(out, "fact_order_items")).count()
+    assert spark.sql("SELECT count(*) FROM sales_analytics").first()[0] == wide.count()
+    assert_same_rows(rows_of_spark(common.saved_analysis(spark, out)), rows_of_spark(common.analysis(spark, sf001)))

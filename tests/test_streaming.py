@@ -13,7 +13,7 @@ from shoplens.operators import events as event_ops
 from shoplens.operators import model, revenue
 from shoplens.plans import common
 from shoplens.sources.tables import read_table
-from shoplens.streaming import pipelines
+from shoplens.streaming import stream_jobs
 
 
 def _stage(spark, src: str, dst: str, streamed: str, parts: int, late_first: bool = False):
@@ -51,12 +51,12 @@ def test_streaming_revenue_survives_restart_and_replay(spark, data_root, scratch
     slices = _stage(spark, src, dst, "order_items", 3)
     # Repeat some rows across arrivals: each input row must still count exactly once.
     _arrive(slices[0], dst, "order_items")
-    pipelines.run_streaming_revenue(spark, dst, out)
+    stream_jobs.run_streaming_revenue(spark, dst, out)
     _arrive(slices[1].unionByName(slices[0].limit(3)), dst, "order_items")
-    pipelines.run_streaming_revenue(spark, dst, out)
+    stream_jobs.run_streaming_revenue(spark, dst, out)
     _replay_last_batch(out)
     _arrive(slices[2], dst, "order_items")
-    final = pipelines.run_streaming_revenue(spark, dst, out)
+    final = stream_jobs.run_streaming_revenue(spark, dst, out)
     expected = revenue.monthly_revenue(common.analysis(spark, dst)).select(
         "order_month", "revenue", "orders", "users")
     assert_same_rows(rows_of_spark(final), rows_of_spark(expected))
@@ -67,12 +67,12 @@ def test_events_per_day_counts_late_and_repeated_rows_once(spark, data_root, scr
     dst, out = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "out")
     slices = _stage(spark, src, dst, "web_events", 3, late_first=True)
     _arrive(slices[0], dst, "web_events")
-    pipelines.run_events_per_day(spark, dst, out)
+    stream_jobs.run_events_per_day(spark, dst, out)
     _arrive(slices[1].unionByName(slices[0].limit(5)), dst, "web_events")
-    pipelines.run_events_per_day(spark, dst, out)
+    stream_jobs.run_events_per_day(spark, dst, out)
     _replay_last_batch(out)
     _arrive(slices[2], dst, "web_events")
-    final = pipelines.run_events_per_day(spark, dst, out)
+    final = stream_jobs.run_events_per_day(spark, dst, out)
     expected = event_ops.events_per_day(read_table(spark, dst, "web_events"))
     assert_same_rows(rows_of_spark(final), rows_of_spark(expected))
 
@@ -82,9 +82,9 @@ def test_event_classification_stream_writes_each_event_once(spark, data_root, sc
     dst, out = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "out")
     slices = _stage(spark, src, dst, "web_events", 2)
     _arrive(slices[0], dst, "web_events")
-    pipelines.run_event_classification(spark, dst, out)
+    stream_jobs.run_event_classification(spark, dst, out)
     _replay_last_batch(out)
     _arrive(slices[1], dst, "web_events")
-    final = pipelines.run_event_classification(spark, dst, out)
+    final = stream_jobs.run_event_classification(spark, dst, out)
     expected = model.classify_events(read_table(spark, dst, "web_events"), read_table(spark, dst, "shop_users"))
     assert_same_rows(rows_of_spark(final), rows_of_spark(expected.select(*final.columns)))
