@@ -75,6 +75,9 @@ def predict_returns(sales: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataF
     boundary = _cutoff_instant(cutoff)
     train = features.where(F.col("order_created_at") < boundary)
     held_out = features.where(F.col("order_created_at") >= boundary)
+    if train.isEmpty():
+        # Nothing to learn from: no item can be scored.
+        return sales.sparkSession.createDataFrame([], "order_item_id bigint, return_probability double")
     fitted = return_model().fit(train)
     scored = fitted.transform(held_out).select(
         "order_item_id", vector_to_array("probability")[1].alias("p")

@@ -81,7 +81,9 @@ def keyed_update_sink(
         updates = spark.read.parquet(f"{out_dir}/updates").where(F.col("_part").isin(touched))
         current = latest_per_key(updates, keys, values)
         (
-            summarize(current).withColumn("_part", partition_of()).write.mode("overwrite")
+            # Published rows are few per month (one per month or day): one file per month.
+            summarize(current).withColumn("_part", partition_of()).repartition("_part")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("_part")
             .parquet(f"{out_dir}/published")
@@ -90,6 +92,21 @@ def keyed_update_sink(
     return write
 
 
+MONTHLY_PUBLISHED = "order_month date, revenue double, orders bigint, users bigint, _part date"
+DAILY_PUBLISHED = "event_date date, events bigint, anonymous_events bigint, sessions bigint, _part date"
+
+
+def _prepare_published(spark: SparkSession, out_dir: str, schema: str) -> None:
+    """Create the published table (empty) so it can be read before any batch wrote to it."""
+    spark.createDataFrame([], schema).write.mode("append").partitionBy("_part").parquet(
+        f"{out_dir}/published"
+    )
+
+
+def _read_published(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(f"{out_dir}/published")
+
+
 def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
                output_mode: str = "update") -> None:
     """Process everything available now, in as many micro-batches as the source yields."""
@@ -133,8 +150,9 @@ def run_streaming_revenue(spark: SparkSession, path: str, out_dir: str, files_pe
     )
     sink = keyed_update_sink(out_dir, ["order_month", "order_id", "user_id"], ["revenue"],
                              lambda: F.col("order_month"), summarize_months)
+    _prepare_published(spark, out_dir, MONTHLY_PUBLISHED)
     run_to_end(stream, sink, f"{out_dir}/checkpoint")
-    return spark.read.parquet(f"{out_dir}/published").select("order_month", "revenue", "orders", "users")
+    return _read_published(spark, out_dir, MONTHLY_PUBLISHED).select("order_month", "revenue", "orders", "users")
 
 
 def daily_session_stream(events: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
@@ -161,10 +179,10 @@ def run_events_per_day(spark: SparkSession, path: str, out_dir: str, lateness: s
                                   lateness)
     sink = keyed_update_sink(out_dir, ["event_date", "session_id"], ["events", "anonymous_events"],
                              lambda: F.trunc("event_date", "month"), summarize_days)
+    _prepare_published(spark, out_dir, DAILY_PUBLISHED)
     run_to_end(stream, sink, f"{out_dir}/checkpoint")
-    return spark.read.parquet(f"{out_dir}/published").select(
-        "event_date", F.col("events").cast("long"), F.col("anonymous_events").cast("long"),
-        F.col("sessions").cast("long"),
+    return _read_published(spark, out_dir, DAILY_PUBLISHED).select(
+        "event_date", "events", "anonymous_events", "sessions"
     )
 
 

@@ -102,3 +102,20 @@ def test_results_do_not_depend_on_partition_count(spark, sf001, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert_same_rows(after, before)
+
+
+@pytest.fixture(scope="module")
+def empty_tables(spark, tmp_path_factory):
+    from shoplens.sources.schemas import RAW_SCHEMAS
+
+    folder = str(tmp_path_factory.mktemp("empty"))
+    for table, schema in RAW_SCHEMAS.items():
+        spark.createDataFrame([], schema).coalesce(1).write.parquet(os.path.join(folder, f"{table}.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_runs_on_empty_tables(spark, empty_tables, name):
+    result = JOBS[name](spark, empty_tables)
+    result.collect()
+    assert result.columns
