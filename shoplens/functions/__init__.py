@@ -1 +1 @@
-"""shoplens package."""
+"""Column expressions shared by the operators: dates, rounding, statistics."""

@@ -1 +1,2 @@
-"""shoplens package."""
+"""DataFrame-to-DataFrame operators: modelling, quality, revenue, returns, customers,
+profiles, web traffic, dashboard data, prediction and distributed order statistics."""

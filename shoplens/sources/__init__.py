@@ -1 +1 @@
-"""shoplens package."""
+"""Schemas, validated table reads, and CSV and report files."""

@@ -1 +1 @@
-"""shoplens package."""
+"""Structured Streaming jobs with checkpointed state and idempotent sinks."""

@@ -8,7 +8,6 @@ import math
 import statistics
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
