@@ -20,10 +20,14 @@ DATE_FORMAT = "yyyy-MM-dd"
 # Field texts that the report reader treats as missing, besides the empty field.
 NULL_TOKENS = ("", "NA", "N/A", "None", "null")
 
+# Header CSV with RFC 4180 quoting. Spark's writer trims spaces around values by
+# default; both trims are off so text such as 'shipped ' keeps its spaces.
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,
     "dateFormat": DATE_FORMAT,
 }

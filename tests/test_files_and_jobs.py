@@ -168,3 +168,37 @@ def test_saved_model_gives_the_same_analysis_table(spark, sf001, scratch_dir):
     assert counts.n_fact == spark.read.parquet(os.path.join(out, "fact_order_items")).count()
     assert spark.sql("SELECT count(*) FROM sales_analytics").first()[0] == wide.count()
     assert_same_rows(rows_of_spark(common.saved_analysis(spark, out)), rows_of_spark(common.analysis(spark, sf001)))
+
+
+def test_report_roundtrip_counts_match_the_written_reports(spark, sf001, scratch_dir):
+    from functools import reduce
+
+    got = {r.report: r for r in reports.report_csv_roundtrip(spark, sf001, os.path.join(scratch_dir, "r")).collect()}
+    for name, df in reports.build_reports(common.analysis(spark, sf001)).items():
+        rounded = files.round_report(df, files.REPORT_COLUMNS[name])
+        nulls = reduce(lambda a, b: a + b, [F.count_if(F.col(c).isNull()) for c in rounded.columns])
+        expected = rounded.agg(F.count(F.lit(1)), nulls).first()
+        assert (got[name].rows, got[name].columns, got[name].null_cells) == (
+            expected[0], len(rounded.columns), expected[1])
+
+
+def test_sales_export_round_trip_job_returns_the_wide_rows(spark, sf001, scratch_dir):
+    from compare import assert_same_rows, rows_of_spark
+
+    back = modelling.sales_export_roundtrip(spark, sf001, os.path.join(scratch_dir, "csv"))
+    wide = common.wide(spark, sf001)
+    empty_as_null = wide.select(*[
+        F.when(F.col(f.name) == "", F.lit(None)).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in wide.schema.fields
+    ])
+    assert back.schema == SALES
+    assert_same_rows(rows_of_spark(back), rows_of_spark(empty_as_null))
+
+
+def test_csv_keeps_spaces_around_text(spark, scratch_dir):
+    rows = [_wide_row(1, "  padded name ", " brand"), _wide_row(2, "tab\tinside", "x ")]
+    target = os.path.join(scratch_dir, "spaces")
+    files.export_table(spark.createDataFrame(rows, SALES), target, "csv")
+    got = sorted(files.read_typed_csv(spark, target, SALES).collect(), key=lambda r: r.order_item_id)
+    assert (got[0].product_name, got[0].product_brand) == ("  padded name ", " brand")
+    assert (got[1].product_name, got[1].product_brand) == ("tab\tinside", "x ")
