@@ -69,7 +69,10 @@ def keyed_update_sink(
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         (
+            # One file per month and batch instead of one per task and month. A writer
+            # handles at most one month of one micro-batch, whose size the trigger bounds.
             batch.select(*keys, *values, partition_of().alias("_part"))
+            .repartition("_part")
             .write.mode("overwrite").partitionBy("_part")
             .parquet(f"{out_dir}/updates/batch_id={batch_id}")
         )
