@@ -168,6 +168,17 @@ def brand_margins(sales: DataFrame) -> DataFrame:
     )
 
 
+def order_size_distribution(sales: DataFrame) -> DataFrame:
+    """Per order month and order size (item rows per order): orders, and their exact revenue
+    as double. Orders collapse to one row each before the second aggregation."""
+    orders = sales.where(F.col("order_month").isNotNull()).groupBy("order_month", "order_id").agg(
+        F.count(F.lit(1)).alias("order_items"), F.sum("revenue").alias("_revenue")
+    )
+    return orders.groupBy("order_month", "order_items").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("_revenue").cast("double").alias("revenue")
+    ).orderBy("order_month", "order_items")
+
+
 ITEM_DETAIL_COLUMNS = [
     "order_item_id", "product_name", "product_category", "product_brand", "unit_price",
     "unit_cost", "gross_margin", "status",

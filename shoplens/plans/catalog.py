@@ -64,6 +64,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "session_conversion_by_day": traffic.session_conversion_by_day,
     "customer_segment_by_country": customer_value.customer_segment_by_country,
     "brand_margin_ranking": sales.brand_margin_ranking,
+    "order_size_distribution": sales.order_size_distribution,
     "customer_rfm_measures": customer_value.customer_rfm_measures,
     "customer_value_rank": customer_value.customer_value_rank,
     "customer_rfm_scores": customer_value.customer_rfm_scores,

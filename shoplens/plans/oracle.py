@@ -687,7 +687,14 @@ UNION ALL
 SELECT 'segment_return_pct', segment, 100 * avg_return_rate FROM ({SEGMENTS_SQL})
 ORDER BY series, x"""
 
+ORDER_SIZE_SQL = _over_sales("""
+SELECT order_month, order_items, count(*) AS orders, CAST(sum(r) AS DOUBLE) AS revenue
+FROM (SELECT order_month, order_id, count(*) AS order_items, sum(revenue) AS r FROM sales
+      WHERE order_month IS NOT NULL GROUP BY order_month, order_id)
+GROUP BY order_month, order_items ORDER BY order_month, order_items""")
+
 REFERENCE_SQL: dict[str, str] = {
+    "order_size_distribution": ORDER_SIZE_SQL,
     "top_return_rate_groups": TOP_RETURN_GROUPS_SQL,
     "dashboard_chart_series": CHART_SERIES_SQL,
     "customer_segment_by_country": SEGMENT_COUNTRY_SQL,

@@ -152,3 +152,8 @@ def inventory_age_by_center(spark: SparkSession, path: str) -> DataFrame:
 def brand_margin_ranking(spark: SparkSession, path: str) -> DataFrame:
     """Revenue, cost, margin and margin share per brand, ranked by margin share."""
     return revenue.brand_margins(common.analysis(spark, path))
+
+
+def order_size_distribution(spark: SparkSession, path: str) -> DataFrame:
+    """Orders and revenue per number of items in the order, by month."""
+    return revenue.order_size_distribution(common.analysis(spark, path))
