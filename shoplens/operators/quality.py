@@ -253,7 +253,7 @@ def quarantine_order_items(
     """Every item row with `quarantine_reason`, the first failed rule, or NULL when clean.
 
     Exact copies collapse to one counted row before the lookups; the first copy
-    keeps its lookup verdict and the others become 'repeated_row'. Lookups are
+    keeps its lookup result and the others become 'repeated_row'. Lookups are
     semi joins against the parents' distinct keys, so repeated parents never
     multiply items.
     """
@@ -268,13 +268,13 @@ def quarantine_order_items(
     checked = has_parent(checked, "product_id", products, "id", "_has_product")
     checked = has_parent(checked, "inventory_item_id", inventory, "id", "_has_inventory")
     checked = has_parent(checked, "user_id", users, "id", "_has_user")
-    verdict = (
+    first_failure = (
         F.when(F.col("_has_order").isNull(), F.lit("missing_order"))
         .when(F.col("_has_product").isNull(), F.lit("missing_product"))
         .when(F.col("_has_inventory").isNull(), F.lit("missing_inventory"))
         .when(F.col("_has_user").isNull(), F.lit("missing_user"))
     )
-    first = checked.select(*cols, verdict.alias("quarantine_reason"))
+    first = checked.select(*cols, first_failure.alias("quarantine_reason"))
     repeats = expand_counts(
         checked.select(*cols, (F.col("_copies") - 1).alias("_n")), "_n"
     ).withColumn("quarantine_reason", F.lit("repeated_row"))

@@ -378,7 +378,7 @@ RFM_CODES_SQL = _over_rfm("SELECT * FROM codes ORDER BY total_revenue DESC NULLS
 
 def _repair(col: str, table: str) -> str:
     """Percent repair of `col` over all rows of `table` as a SQL expression; `col` may carry
-    a table alias, the share is judged on the bare column of `table`."""
+    a table alias, the share is computed on the bare column of `table`."""
     bare = col.split(".")[-1]
     share = (f"(SELECT count(*) FILTER (WHERE {bare} BETWEEN 0 AND 1) / nullif(count(*), 0) "
              f"FROM {table})")
