@@ -202,3 +202,17 @@ def test_csv_keeps_spaces_around_text(spark, scratch_dir):
     got = sorted(files.read_typed_csv(spark, target, SALES).collect(), key=lambda r: r.order_item_id)
     assert (got[0].product_name, got[0].product_brand) == ("  padded name ", " brand")
     assert (got[1].product_name, got[1].product_brand) == ("tab\tinside", "x ")
+
+
+def test_coercion_parses_each_value_on_its_own(spark):
+    # Values made up for the test: mixed precision, empty and junk text.
+    df = spark.createDataFrame(
+        [("2021-03-04 05:06:07.123456", "12.5"), ("2021-03-04 05:06:07", "NaN"), ("", "x"), ("junk", None)],
+        "ts string, amount string",
+    )
+    got = files.coerce_numerics(files.coerce_timestamps(df, ["ts", "absent"]), ["amount", "absent"]).collect()
+    stamps = [r.ts for r in got]
+    assert stamps[0].microsecond == 123456 and stamps[1].second == 7
+    assert stamps[2] is None and stamps[3] is None
+    assert [r.amount for r in got] == [12.5, None, None, None]
+    assert "absent" not in files.coerce_timestamps(df, ["absent"]).columns
