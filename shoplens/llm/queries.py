@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm import language, toxicity
 from shoplens.llm.byte_bpe import decode, encode, read_ranks
 from shoplens.llm.context_trees import language_model_scores
 from shoplens.llm.near_duplicates import near_duplicates
+from shoplens.llm.storage import saved
+from shoplens.llm.weighted_sampling import fingerprint, likeness, with_next
 
 
 def _documents(spark: SparkSession, path: str) -> DataFrame:
@@ -40,3 +43,42 @@ def document_probabilities(spark: SparkSession, path: str) -> DataFrame:
     held_out = _held_out(10, 0)
     scores = language_model_scores(_documents(spark, path), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_fingerprints(spark: SparkSession, path: str) -> DataFrame:
+    """Fingerprints of every text and of an edit of it, whose last quarter comes from the next document."""
+    docs = _documents(spark, path).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    pairs = with_next(docs, "doc_id", {"next_text": "text"})
+    moved = F.floor(F.length("text") / 4).cast("int")
+    edited = F.concat(
+        F.substring(F.col("text"), F.lit(1), F.length("text") - moved), F.substring(F.col("next_text"), F.lit(1), moved)
+    )
+    marked = pairs.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(edited.cast("binary"), 256).alias("edited_sha256"),
+        fingerprint(F.col("text")).alias("fingerprint"), fingerprint(edited).alias("edited_fingerprint"),
+    )
+    marked = with_next(saved(marked, "fingerprints"), "doc_id", {"next_fingerprint": "fingerprint"})
+    return marked.select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+    )
+
+
+def document_toxicity(spark: SparkSession, path: str) -> DataFrame:
+    """Toxicity score of every text, learnt from two thirds of the labelled documents."""
+    docs, held_out = _documents(spark, path), _held_out(3, 1)
+    weights = toxicity.train(docs, spark.read.parquet(f"{path.rstrip('/')}/labels.parquet").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(docs, weights).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_languages(spark: SparkSession, path: str) -> DataFrame:
+    """Language of every text, learnt from four fifths of the documents that name one.
+
+    The closest language stands even where the margin is narrow; `accepted` tells which are safe.
+    """
+    docs, held_out = _documents(spark, path), _held_out(5, 0)
+    found = language.classify(docs, language.train(docs.where(~held_out)))
+    scored = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
+    return scored.select("doc_id", "held_out", F.col("found.best").alias("lang_pred"), "found.score", "found.accepted")

@@ -20,6 +20,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Byte maps: every white space character to a space, and for LOWER also A-Z to a-z.
 SAME = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 LOWER = bytes.maketrans(b"\t\n\v\f\rABCDEFGHIJKLMNOPQRSTUVWXYZ", b"     abcdefghijklmnopqrstuvwxyz")
+# As LOWER, and punctuation separates words too.
+LETTERS_AND_DIGITS = bytes(
+    c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in LOWER
+)
 
 # Bytes of text handled at once; a longer text is handled alone, whole.
 CHUNK_BYTES = 1 << 19
@@ -95,9 +99,9 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Words:
-    """Split texts into words with 64-bit hashes; `lower` folds A-Z first."""
-    data = np.frombuffer(data.tobytes().translate(LOWER if lower else SAME), np.uint8)
+def words(data: np.ndarray, offsets: np.ndarray, folding: bytes = LOWER) -> Words:
+    """Split texts at the bytes that `folding` maps to a space; words get 64-bit hashes."""
+    data = np.frombuffer(data.tobytes().translate(folding), np.uint8)
     inside = np.zeros(len(data) + 1, bool)
     np.not_equal(data, 0x20, out=inside[:-1])
     joined = np.zeros(len(data) + 1, bool)  # the byte continues the word before it
