@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 DICTIONARY_BYTES = 100_000
 PIECE_CHARS = 1000
 LEVEL = 5
-# Shorter texts (bytes) are worth the slowest search, as few bytes decide.
-SHORT, SHORT_LEVEL = 400, 19
+# Texts of fewer bytes are compressed with each of the dictionary's slices, and the sizes
+# added up: a single size is too coarse to tell languages apart by a few words.
+SHORT, SLICES = 400, 10
 # Share of the size by which the best language must win to be accepted.
 MARGIN = 0.01
 UNDETERMINED = "und"
@@ -41,30 +42,34 @@ def train(
     pieces = texts.where(F.pmod(order, F.lit(1_000_000)) < 1_000_000 * share[F.col("lang")]).select(
         "lang", order.alias("order"), F.substring(F.col("body"), start, F.lit(PIECE_CHARS)).alias("piece")
     ).distinct()
-    out: dict[str, bytes] = {lang: b"" for lang in sorted(counts)}
+    out: dict[str, bytes] = {lang: b"" for lang in sorted(counts, key=lambda x: (-counts[x], x))}
     for lang, _, piece in sorted(pieces.collect()):
         if len(out[lang]) < size:
             out[lang] += piece.encode() + b" "
-    return {lang: content[:size] for lang, content in out.items()}
+    return {lang: content[:size] for lang, content in out.items() if content}
 
 
 def classify(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text", margin: float = MARGIN) -> Column:
     """Struct of `best` (language of the smallest encoding), `accepted` and `score` (0 to 1).
 
     A text that is null or has no letter is 'und', never accepted, with score 0; so is
-    every text if there is no dictionary. Of equal sizes the first language by name wins.
+    every text if there is no dictionary. Of equal sizes the language with
+    most training rows wins.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dictionaries)
 
     def run(texts: pa.Array) -> pa.Array:
         import zstandard as zstd
 
-        def encoder(content: bytes, level: int):
-            raw = zstd.ZstdCompressionDict(content, dict_type=zstd.DICT_TYPE_RAWCONTENT)
-            raw.precompute_compress(level=level)
-            return zstd.ZstdCompressor(level=level, dict_data=raw, write_content_size=False).compress
+        def encoders(content: bytes, slices: int) -> list:
+            size, out = -(-len(content) // slices), []
+            for at in range(0, len(content), size):
+                raw = zstd.ZstdCompressionDict(content[at : at + size], dict_type=zstd.DICT_TYPE_RAWCONTENT)
+                raw.precompute_compress(level=LEVEL)
+                out.append(zstd.ZstdCompressor(level=LEVEL, dict_data=raw, write_content_size=False).compress)
+            return out
 
-        long, short = ([encoder(c, level) for c in shared.value.values()] for level in (LEVEL, SHORT_LEVEL))
+        long, short = ([encoders(c, n) for c in shared.value.values()] for n in (1, SLICES))
         names = list(shared.value)
         best, accepted, scores = [], [], []
         for value in texts:
@@ -73,7 +78,8 @@ def classify(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text"
                 best.append(UNDETERMINED), accepted.append(False), scores.append(0.0)
                 continue
             data = body.encode()
-            sizes = np.array([len(encode(data)) for encode in (short if len(data) < SHORT else long)])
+            own = short if len(data) < SHORT else long
+            sizes = np.array([sum(len(encode(data)) for encode in encoders) for encoders in own])
             first = int(sizes.argmin())
             rest = np.delete(sizes, first)
             best.append(names[first])

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import language, toxicity
+from shoplens.llm import language, line_quality, toxicity
 from shoplens.llm.byte_bpe import decode, encode, read_ranks
 from shoplens.llm.context_trees import language_model_scores
+from shoplens.llm.host_rules import apply_rules
+from shoplens.llm.mixing import mixing_plan
 from shoplens.llm.near_duplicates import near_duplicates
+from shoplens.llm.secrets import find_secrets, labelled_strings
+from shoplens.llm.secrets import train as train_characters
 from shoplens.llm.storage import saved
 from shoplens.llm.weighted_sampling import fingerprint, likeness, with_next
 
@@ -82,3 +86,37 @@ def document_languages(spark: SparkSession, path: str) -> DataFrame:
     found = language.classify(docs, language.train(docs.where(~held_out)))
     scored = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
     return scored.select("doc_id", "held_out", F.col("found.best").alias("lang_pred"), "found.score", "found.accepted")
+
+
+def document_secrets(spark: SparkSession, path: str) -> DataFrame:
+    """Secrets in every text: counts of the known formats, a digest of their spans, and all spans."""
+    docs = _documents(spark, path)
+    found = find_secrets(docs.select("doc_id", "text"), train_characters(labelled_strings(docs)))
+    count = lambda kind: F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id", *map(count, ("assign", "access", "hex")),
+        F.sha2(written("base_spans").cast("binary"), 256).alias("base_sha256"), written("spans").alias("spans"),
+    )
+
+
+def document_line_quality(spark: SparkSession, path: str) -> DataFrame:
+    """Quality score of every text, learnt from three quarters of the labelled documents."""
+    docs, held_out = _documents(spark, path), _held_out(4, 2)
+    model = line_quality.train(docs, spark.read.parquet(f"{path.rstrip('/')}/labels.parquet").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), line_quality.line_quality(docs, model)["score"].alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_mix(spark: SparkSession, path: str) -> DataFrame:
+    """How many words of every document the training mix takes, and when it first takes them."""
+    plan = mixing_plan(_documents(spark, path))
+    words = F.aggregate("copies", F.lit(0).cast("long"), lambda total, c: total + c["words"])
+    return plan.select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", words.alias("taken"), F.get("copies", F.lit(0))["position"].alias("position"),
+    )
+
+
+def document_host_rules(spark: SparkSession, path: str) -> DataFrame:
+    """Quality rules on every text, with the record of its source as a host."""
+    return apply_rules(_documents(spark, path))

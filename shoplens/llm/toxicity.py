@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm import text as tx
+from shoplens.llm.samples import labelled_sample
 
 HASH_BITS = 20
 # Labelled rows of each class that the model is fitted on, at most about this many.
@@ -61,15 +62,6 @@ def fit(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     return (-np.sign(z) * np.maximum(np.abs(z) - penalty, 0) / ((BETA + np.sqrt(n)) / ALPHA + L2)).astype(np.float32)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, id_col: str, text_col: str, per_class: int) -> DataFrame:
-    """About `per_class` labelled texts of each class (label 0 and 1), chosen by the hash of their id."""
-    known = labels.where(F.col(label).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label).cast("int").alias("label"))
-    share = {r[0]: min(1.0, per_class / r[1]) for r in known.groupBy("label").count().collect()}
-    pick = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 1_000_000 * F.when(F.col("label") == 1, share.get(1, 0.0)).otherwise(share.get(0, 0.0))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("body"))
-    return texts.join(F.broadcast(known.where(pick)), "id")
-
-
 def train(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", id_col: str = "doc_id", text_col: str = "text",
     per_class: int = SAMPLE_PER_CLASS,
