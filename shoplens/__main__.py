@@ -20,7 +20,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("path", help="folder holding one Parquet file or folder per raw table")
     run.add_argument("--out", help="write the result as Parquet here instead of printing it")
-    run.add_argument("--master", default="local[*]")
+    run.add_argument("--master", default=None)
     run.add_argument("--checkpoint-dir", help="used only when the cluster names no spark.checkpoint.dir")
     args = parser.parse_args(argv)
     if args.command == "list":
