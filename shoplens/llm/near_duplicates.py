@@ -3,12 +3,14 @@
 1. Each text becomes the set of its 5-word shingles, and a signature of minimum hashes.
    Texts with the same set form one class, so thousands of copies cost as much as one.
 2. Classes that agree on all rows of a band share a bucket. Within a bucket each class is
-   paired with three pivots, so the number of pairs follows the number of rows.
+   paired with the smallest and the largest id. These are mostly the same in all buckets of a
+   group, so the number of pairs follows the number of rows.
 3. A pair's signatures are compared batch by batch. It is dropped as soon as the posterior
    probability of reaching the threshold falls below `miss`.
 4. Surviving pairs are confirmed on their full shingle sets, and links joined to components.
 5. Members of a larger bucket that are still apart are compared with all others of that
-   bucket, in blocks of bounded size, so the pivots lose no link.
+   bucket, in blocks of bounded size, so the pivots lose no link. Each is confirmed against
+   its likeliest partner first; more partners follow only while it stays apart.
 """
 
 from __future__ import annotations
@@ -27,13 +29,17 @@ from shoplens.llm.storage import saved
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 85
 BANDS, ROWS = 20, 5
-BATCH = 20
-MISS = 1e-6
+# Hash functions in a signature; the first ones make up the bands.
+HASHES = 256
+BATCH = 32
+MISS = 1e-4
 BLOCK = 512
+# Partners of a block that a member still apart may ask for at first.
+WIDTH = 64
 
 _RNG = np.random.default_rng(11)
-_MULTIPLY = _RNG.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * 2 + 1
-_ADD = _RNG.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
+_MULTIPLY = _RNG.integers(0, 1 << 31, HASHES, dtype=np.uint32) * 2 + 1
+_ADD = _RNG.integers(0, 1 << 32, HASHES, dtype=np.uint32)
 
 
 def shingles(texts: pa.Array) -> list[np.ndarray]:
@@ -50,7 +56,7 @@ def shingles(texts: pa.Array) -> list[np.ndarray]:
 def _signature(own: np.ndarray) -> np.ndarray:
     """Minimum of each hash function over a set; long sets are handled piece by piece."""
     low = (own ^ (own >> np.uint64(32))).astype(np.uint32)
-    best = np.full(BANDS * ROWS, 0xFFFFFFFF, np.uint32)
+    best = np.full(HASHES, 0xFFFFFFFF, np.uint32)
     for at in range(0, len(low), 4096):
         h = low[None, at : at + 4096] * _MULTIPLY[:, None]
         h += _ADD[:, None]
@@ -63,10 +69,10 @@ SKETCH = "n_shingles long, set_a long, set_b long, bands array<long>, sketch bin
 
 def _sketch(texts: pa.Array) -> pa.Array:
     sets = shingles(texts)
-    signatures = np.array([_signature(s) for s in sets], np.uint32).reshape(-1, BANDS * ROWS)
+    signatures = np.array([_signature(s) for s in sets], np.uint32).reshape(-1, HASHES)
     keys = np.zeros((len(sets), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
     for k in range(ROWS):
-        keys = tx.mix(keys * np.uint64(31) + signatures[:, k::ROWS][:, :BANDS])
+        keys = tx.mix(keys * np.uint64(31) + signatures[:, k : BANDS * ROWS : ROWS])
     offsets = np.arange(len(sets) + 1, dtype=np.int32) * BANDS
     low = (signatures * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8)
     return pa.StructArray.from_arrays(
@@ -88,7 +94,7 @@ def _shingle_array(texts: pa.Array) -> pa.Array:
 
 
 @lru_cache
-def least_agreement(percent: int, miss: float, size: int = BANDS * ROWS, batch: int = BATCH) -> dict[int, int]:
+def least_agreement(percent: int, miss: float, size: int = HASHES, batch: int = BATCH) -> dict[int, int]:
     """After each batch of compared hashes, the fewest agreeing ones with which a pair goes on.
 
     With a uniform prior the posterior of the similarity after m of n agreements is
@@ -144,11 +150,12 @@ def _labelled(reps: DataFrame, components: DataFrame, column: str, label: str) -
     return reps.join(found, column, "left").withColumn(label, F.coalesce("_found", column)).drop("_found")
 
 
-def _still_apart(members: DataFrame, sketches: DataFrame, percent: int, miss: float) -> DataFrame:
+def _still_apart(members: DataFrame, sketches: DataFrame, percent: int, miss: float, width: int) -> DataFrame:
     """Pairs of a bucket's members in different components whose signatures may reach the threshold.
 
     `members` has (key, rep, component). Members outside the bucket's first component meet
-    all members, both sides in blocks of about BLOCK rows.
+    all members, both sides in blocks of about BLOCK rows. Each asks for its `width` likeliest
+    partners (a, b, asks, agree) of a block; `more` tells whether there were others.
     """
     buckets = members.groupBy("key").agg(
         F.min("component").alias("main"), F.max("component").alias("last"), F.count("*").alias("n")
@@ -171,14 +178,21 @@ def _still_apart(members: DataFrame, sketches: DataFrame, percent: int, miss: fl
         asks = frame[frame.asks]
         rest = frame[~frame.asks]
         table = np.frombuffer(b"".join(rest.sketch), np.uint8).reshape(len(rest), -1)
-        found = []
+        names, groups, found = rest.rep.to_numpy(), rest.component.to_numpy(), []
         for rep, component, sketch in zip(asks.rep, asks.component, asks.sketch):
             one = np.broadcast_to(np.frombuffer(sketch, np.uint8), table.shape)
-            near = rest.rep.to_numpy()[(plausible(table, one, percent, miss) >= 0) & (rest.component != component)]
-            found.append(pd.DataFrame({"a": np.minimum(near, rep), "b": np.maximum(near, rep)}))
-        return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []}).astype("int64")
+            agree = np.where(groups != component, plausible(table, one, percent, miss), -1)
+            best = np.lexsort((names, -agree))[: width + 1]
+            best = best[agree[best] >= 0]
+            near = names[best[:width]]
+            found.append(pd.DataFrame({
+                "a": np.minimum(near, rep), "b": np.maximum(near, rep), "asks": rep, "agree": agree[best[:width]],
+                "more": len(best) > width,
+            }))
+        return pd.concat(found) if found else pd.DataFrame(columns=["a", "b", "asks", "agree", "more"])
 
-    return asking.unionByName(asked).groupBy("key", "i", "j").applyInPandas(compare, "a long, b long").distinct()
+    kinds = "a long, b long, asks long, agree int, more boolean"
+    return asking.unionByName(asked).groupBy("key", "i", "j").applyInPandas(compare, kinds)
 
 
 def near_duplicates(
@@ -201,14 +215,12 @@ def near_duplicates(
         sketches.join(reps, same).where("id = rep").dropDuplicates(["rep"]).select("rep", "bands", "sketch"), "classes"
     )
     bands = classes.select("rep", F.explode("bands").alias("key"))
-    order = F.xxhash64("rep", "key")
     buckets = bands.groupBy("key").agg(
-        F.count("*").alias("n"), F.min("rep").alias("p0"),
-        F.min_by("rep", order).alias("p1"), F.max_by("rep", order).alias("p2"),
+        F.count("*").alias("n"), F.min("rep").alias("least"), F.max("rep").alias("most")
     ).where("n > 1")
     members = saved(bands.join(buckets, "key"), "buckets")
     pairs = (
-        members.select("rep", F.explode(F.array_distinct(F.array("p0", "p1", "p2"))).alias("pivot")).where("rep <> pivot")
+        members.select("rep", F.explode(F.array("least", "most")).alias("pivot")).where("rep <> pivot")
         .select(F.least("rep", "pivot").alias("a"), F.greatest("rep", "pivot").alias("b")).distinct()
     )
     sketch = classes.select("rep", "sketch")
@@ -226,16 +238,27 @@ def near_duplicates(
     links = saved(_confirmed(best, sets, percent), "links")
     components = connected_components(links)
 
-    def apart(found: DataFrame) -> DataFrame:
-        both = _labelled(_labelled(found, components, "a", "ca"), components, "b", "cb")
-        return both.where("ca <> cb").select("a", "b")
-
-    links = saved(links.unionByName(_confirmed(apart(compared.select("a", "b")), sets, percent)), "links")
-    components = connected_components(links)
-    grouped = _labelled(members.where("n > 3").select("key", "rep"), components, "rep", "component")
-    more = saved(_confirmed(_still_apart(grouped, sketch, percent, miss), sets, percent), "links")
-    if not more.isEmpty():
-        components = connected_components(links.unionByName(more))
+    def joined(more: DataFrame) -> None:
+        """Confirm those of the pairs whose ends are still apart, and add the links."""
+        nonlocal links, components
+        both = _labelled(_labelled(more.distinct(), components, "a", "ca"), components, "b", "cb")
+        new = saved(_confirmed(both.where("ca <> cb").select("a", "b"), sets, percent), "links")
+        if not new.isEmpty():
+            links = links.unionByName(new)
+            components = connected_components(links)
+
+    joined(compared.select("a", "b"))
+    width = WIDTH
+    while True:
+        grouped = _labelled(members.where("n > 3").select("key", "rep"), components, "rep", "component")
+        near = saved(_still_apart(grouped, sketch, percent, miss, width), "apart")
+        found, more = near.agg(F.count("*"), F.max("more")).first()
+        if found:
+            joined(near.groupBy("asks").agg(F.max_by(F.struct("a", "b"), F.struct("agree", "a", "b")).alias("p")).select("p.*"))
+            joined(near.select("a", "b"))
+        if not more:
+            break
+        width *= 16
     named = _labelled(reps, components, "rep", "component")
     return sketches.select("id", *same).join(named, same, "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"),
