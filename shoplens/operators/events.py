@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import ratio, utc_date, utc_month
+from shoplens.operators.model import classify_events
 
 # Size of the HLL distinct-count sketches (DataSketches, log2 of the register count): 14 gives
 # a relative standard error of about 0.8% once a group is large, so 5% is six standard
@@ -25,19 +26,25 @@ def approx_distinct(col: str, lg_k: int = SKETCH_LG_K) -> F.Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
 
 
-def event_type_counts(classified: DataFrame) -> DataFrame:
+def _classified_counts(events: DataFrame, users: DataFrame, group: F.Column) -> DataFrame:
+    """Events per (user_type, group). They are counted per user first, so only the needed
+    columns are read and a very active account is a few rows in the join."""
+    counted = events.groupBy("user_id", group.alias("group")).agg(F.count(F.lit(1)).alias("events"))
+    return classify_events(counted, users).groupBy("user_type", "group").agg(F.sum("events").alias("events"))
+
+
+def event_type_counts(events: DataFrame, users: DataFrame) -> DataFrame:
     """Rows per (user_type, event_type), NULL event types a group of their own."""
-    return classified.groupBy("user_type", "event_type").agg(F.count(F.lit(1)).alias("events"))
+    return _classified_counts(events, users, F.col("event_type")).withColumnRenamed("group", "event_type")
 
 
-def anonymous_share_by_month(classified: DataFrame) -> DataFrame:
+def anonymous_share_by_month(events: DataFrame, users: DataFrame) -> DataFrame:
     """Per UTC month of the event: events, anonymous events and their share."""
+    anonymous = F.when(F.col("user_type") == "anonymous", F.col("events")).otherwise(0)
     return (
-        classified.groupBy(utc_month(F.col("created_at")).alias("event_month"))
-        .agg(
-            F.count(F.lit(1)).alias("events"),
-            F.count_if(F.col("user_type") == "anonymous").alias("anonymous_events"),
-        )
+        _classified_counts(events, users, utc_month(F.col("created_at")))
+        .groupBy(F.col("group").alias("event_month"))
+        .agg(F.sum("events").alias("events"), F.sum(anonymous).alias("anonymous_events"))
         .withColumn("anonymous_share", ratio(F.col("anonymous_events"), F.col("events")))
         .orderBy("event_month")
     )

@@ -205,15 +205,11 @@ def return_flag_comparison(fact: DataFrame) -> DataFrame:
     )
 
 
-# Number of distinct join keys anonymous events are spread over.
-ANONYMOUS_SPREAD = 1024
-
-
 def classify_events(events: DataFrame, users: DataFrame) -> DataFrame:
     """Every event with `user_type`: 'registered' when a user row has its user_id, else 'anonymous'.
 
     One scan and one left join on (is_anonymous, key). Events without a user_id
-    carry the flag and a key spread over ANONYMOUS_SPREAD values, so they never
+    carry the flag and the hash of the row as their key, so they never
     match a user and never pile into one shuffle partition; a hot account is
     split by adaptive skew-join handling. Repeated user rows repeat the event.
     """
@@ -221,7 +217,7 @@ def classify_events(events: DataFrame, users: DataFrame) -> DataFrame:
     anonymous = F.col("user_id").isNull()
     keyed = events.withColumns({
         "_anon": anonymous,
-        "_key": F.when(anonymous, F.pmod(F.xxhash64(*event_cols), F.lit(ANONYMOUS_SPREAD)))
+        "_key": F.when(anonymous, F.xxhash64(*event_cols))
         .otherwise(F.col("user_id")),
     })
     user_keys = users.select(

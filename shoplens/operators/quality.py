@@ -57,30 +57,16 @@ def relation_label(child: str, child_col: str, parent: str, parent_col: str) ->
     return f"{child}.{child_col} -> {parent}.{parent_col}"
 
 
-# Number of join keys child rows with a NULL key are spread over.
-NULL_KEY_SPREAD = 1024
-
-
 def orphan_count(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """One-row count of child rows whose key is NULL or matches no parent key.
 
-    One scan of the child and one left join on (key is NULL, key): NULL keys
-    carry the flag and a key spread over NULL_KEY_SPREAD values, so they never
-    match a parent and never pile into one shuffle partition. Parents are
-    reduced to their distinct keys, so repeated parents change nothing.
+    Rows are counted per key before the join, so only the key column is read and a frequent
+    or NULL key is one row. Parents are reduced to their distinct keys, so repeated parents
+    change nothing.
     """
-    key = F.col(child_col)
-    keyed = child.select(
-        key.isNull().alias("_null"),
-        F.when(key.isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in child.columns]), F.lit(NULL_KEY_SPREAD)))
-        .otherwise(key).alias("_k"),
-    )
-    parents = parent.select(
-        F.lit(False).alias("_null"), F.col(parent_col).alias("_k"), F.lit(True).alias("_found")
-    ).where(F.col("_k").isNotNull()).distinct()
-    return keyed.join(parents, ["_null", "_k"], "left").agg(
-        F.count_if(F.col("_found").isNull()).alias("orphans")
-    )
+    keyed = child.groupBy(F.col(child_col).alias("_k")).agg(F.count(F.lit(1)).alias("_rows"))
+    parents = parent.select(F.col(parent_col).alias("_k")).where("_k is not null").distinct()
+    return keyed.join(parents, "_k", "left_anti").agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("orphans"))
 
 
 def foreign_key_orphans(

@@ -83,7 +83,7 @@ def return_rate_by_price_band(sales: DataFrame) -> DataFrame:
     band = (F.lit(1) + (price > F.col("_q1")).cast("int") + (price > F.col("_q2")).cast("int")
             + (price > F.col("_q3")).cast("int"))
     return (
-        priced.join(F.broadcast(edges), "product_category", "inner")
+        priced.join(edges, "product_category", "inner")
         .withColumn("price_band", band.cast("int"))
         .groupBy("product_category", "price_band").agg(
             F.min(price).alias("min_price"), F.max(price).alias("max_price"),

@@ -127,15 +127,30 @@ def distribution_center_revenue(sales: DataFrame) -> DataFrame:
     )
 
 
-def margin_by_category(sales: DataFrame) -> DataFrame:
-    """Per category: exact revenue, cost and margin, and the margin share in percent."""
-    sums = sales.groupBy("product_category").agg(
+def category_margins(sales: DataFrame, *keys: str) -> DataFrame:
+    """Exact revenue, cost and margin, and the margin share in percent, by category and `keys`."""
+    sums = sales.groupBy(*keys, "product_category").agg(
         F.sum("revenue").alias("revenue"), F.sum("cogs").alias("cogs"),
         F.sum("gross_margin").alias("gross_margin"),
     )
     return sums.withColumn("margin_pct", F.lit(100.0) * ratio(F.col("gross_margin"), F.col("revenue")))
 
 
+def signup_to_purchase(users: DataFrame, orders: DataFrame, days: int = 30) -> DataFrame:
+    """Per acquisition source: users, and those whose first order follows within `days` of sign-up.
+
+    Repeated user ids count once. A user whose first order precedes the sign-up is no buyer.
+    """
+    first = orders.groupBy("user_id").agg(F.min("created_at").alias("first_order"))
+    known = users.select("id", "traffic_source", "created_at").dropDuplicates(["id"])
+    waited = F.col("first_order").between(F.col("created_at"), F.col("created_at") + F.make_dt_interval(F.lit(days)))
+    return (
+        known.join(first, F.col("id") == F.col("user_id"), "left").groupBy("traffic_source")
+        .agg(F.count(F.lit(1)).alias("users"), F.count_if(waited).alias("buyers_30d"))
+        .withColumn("share_30d", ratio(F.col("buyers_30d"), F.col("users")))
+    )
+
+
 def top_categories_by_revenue(sales: DataFrame, k: int = 10) -> DataFrame:
     """The k categories with the highest exact revenue; a NULL total sorts first."""
     return (

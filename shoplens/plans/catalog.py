@@ -44,6 +44,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "revenue_by_traffic_source": sales.revenue_by_traffic_source,
     "distribution_center_revenue": sales.distribution_center_revenue,
     "margin_by_category": sales.margin_by_category,
+    "category_margin_trend": sales.category_margin_trend,
+    "signup_to_purchase_by_source": sales.signup_to_purchase_by_source,
     "top_categories_by_revenue": sales.top_categories_by_revenue,
     "top_priced_items": sales.top_priced_items,
     "top_margin_items": sales.top_margin_items,

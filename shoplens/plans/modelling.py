@@ -78,10 +78,11 @@ def save_sales_model(spark: SparkSession, path: str, out_dir: str) -> dict[str,
 def build_sales_model(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Model and save the star schema; returns the saved wide sales table.
 
-    The fact and wide row counts side by side are available from
-    `sales_grain_reconciliation` or from the saved tables.
+    The fact and wide row counts are saved side by side as `row_counts`.
     """
-    saved = save_sales_model(spark, path, out_dir or run_dir(spark, "sales_model"))
+    target = out_dir or run_dir(spark, "sales_model")
+    saved = save_sales_model(spark, path, target)
+    files.export_table(sales_model_row_counts(saved), f"{target}/row_counts", fmt="parquet")
     return saved["sales_analytics"]
 
 

@@ -259,6 +259,19 @@ SELECT product_category, sum(revenue) AS revenue, sum(cogs) AS cogs, sum(gross_m
        100.0 * CAST(sum(gross_margin) AS DOUBLE) / nullif(CAST(sum(revenue) AS DOUBLE), 0) AS margin_pct
 FROM sales GROUP BY product_category""")
 
+CATEGORY_MARGIN_TREND_SQL = _over_sales("""
+SELECT order_month, product_category, sum(revenue) AS revenue, sum(cogs) AS cogs, sum(gross_margin) AS gross_margin,
+       100.0 * CAST(sum(gross_margin) AS DOUBLE) / nullif(CAST(sum(revenue) AS DOUBLE), 0) AS margin_pct
+FROM sales GROUP BY order_month, product_category""")
+
+SIGNUP_TO_PURCHASE_SQL = """
+WITH u AS (SELECT DISTINCT id, traffic_source, created_at FROM shop_users),
+o AS (SELECT user_id, min(created_at) AS first_order FROM shop_orders GROUP BY user_id)
+SELECT traffic_source, count(*) AS users,
+       count(*) FILTER (first_order >= created_at AND first_order <= created_at + INTERVAL 720 HOUR) AS buyers_30d,
+       count(*) FILTER (first_order >= created_at AND first_order <= created_at + INTERVAL 720 HOUR) / count(*) AS share_30d
+FROM u LEFT JOIN o ON u.id = o.user_id GROUP BY traffic_source"""
+
 TOP_CATEGORIES_SQL = _over_wide("""
 SELECT product_category, sum(revenue) AS total_revenue FROM wide GROUP BY product_category
 ORDER BY total_revenue DESC NULLS FIRST, product_category LIMIT 10""")
@@ -737,6 +750,8 @@ REFERENCE_SQL: dict[str, str] = {
     "revenue_by_traffic_source": TRAFFIC_SOURCE_SQL,
     "distribution_center_revenue": CENTER_REVENUE_SQL,
     "margin_by_category": CATEGORY_MARGIN_SQL,
+    "category_margin_trend": CATEGORY_MARGIN_TREND_SQL,
+    "signup_to_purchase_by_source": SIGNUP_TO_PURCHASE_SQL,
     "top_categories_by_revenue": TOP_CATEGORIES_SQL,
     "top_priced_items": TOP_PRICED_SQL,
     "top_margin_items": TOP_MARGIN_SQL,

@@ -56,7 +56,18 @@ def distribution_center_revenue(spark: SparkSession, path: str) -> DataFrame:
 
 def margin_by_category(spark: SparkSession, path: str) -> DataFrame:
     """Revenue, cost, margin and margin share per category."""
-    return revenue.margin_by_category(common.analysis(spark, path))
+    return revenue.category_margins(common.analysis(spark, path))
+
+
+def category_margin_trend(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly revenue, cost and margin share per product category, to see margins erode."""
+    return revenue.category_margins(common.analysis(spark, path), "order_month")
+
+
+def signup_to_purchase_by_source(spark: SparkSession, path: str) -> DataFrame:
+    """Share of users per acquisition source who first order within 30 days of signing up."""
+    t = common.raw(spark, path, ["shop_users", "shop_orders"])
+    return revenue.signup_to_purchase(t["shop_users"], t["shop_orders"])
 
 
 def top_categories_by_revenue(spark: SparkSession, path: str) -> DataFrame:

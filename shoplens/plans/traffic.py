@@ -4,23 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import events, model
+from shoplens.operators import events
 from shoplens.plans import common
 
 
-def _classified(spark: SparkSession, path: str) -> DataFrame:
-    t = common.raw(spark, path, ["web_events", "shop_users"])
-    return model.classify_events(t["web_events"], t["shop_users"])
-
-
 def event_type_counts_by_user_type(spark: SparkSession, path: str) -> DataFrame:
     """Web events per user type and event type."""
-    return events.event_type_counts(_classified(spark, path))
+    t = common.raw(spark, path, ["web_events", "shop_users"])
+    return events.event_type_counts(t["web_events"], t["shop_users"])
 
 
 def anonymous_event_share_by_month(spark: SparkSession, path: str) -> DataFrame:
     """Monthly events split into registered and anonymous traffic."""
-    return events.anonymous_share_by_month(_classified(spark, path))
+    t = common.raw(spark, path, ["web_events", "shop_users"])
+    return events.anonymous_share_by_month(t["web_events"], t["shop_users"])
 
 
 def session_summary(spark: SparkSession, path: str) -> DataFrame:

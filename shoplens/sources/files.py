@@ -165,22 +165,25 @@ def write_report(df: DataFrame, path: str, digits: dict[str, int | None], order:
     Reports have at most one row per month, group or segment, so one writer
     task is enough; NULL is written as an empty field.
     """
-    rounded = round_report(df, digits)
+    # Rows are sorted by their full values: rounding first would tie rows that differ.
+    ordered = df.repartition(1).sortWithinPartitions(*order)
     (
-        rounded.repartition(1).sortWithinPartitions(*order)
+        round_report(ordered, digits)
         .write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
     )
 
 
 def read_report(spark: SparkSession, path: str, null_tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
     """Read a report by column name: months to dates, everything else numeric to double,
-    text kept; missing or unparseable fields become NULL."""
+    text kept as written; missing or unparseable numbers and dates become NULL."""
     raw = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false").csv(path)
     cols = []
     for name in raw.columns:
         text = F.col(f"`{name}`")
         data_type = REPORT_TYPES.get(name, T.DoubleType())
         value = text if isinstance(data_type, T.StringType) else parse_column(F.trim(text), data_type)
-        missing = text.isNull() | F.trim(text).isin(*null_tokens)
+        missing = text.isNull()
+        if not isinstance(data_type, T.StringType):
+            missing |= F.trim(text).isin(*null_tokens)
         cols.append(F.when(missing, F.lit(None).cast(data_type)).otherwise(value).alias(name))
     return raw.select(*cols)

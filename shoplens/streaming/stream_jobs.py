@@ -26,13 +26,12 @@ from shoplens.operators import model
 from shoplens.sources.schemas import RAW_SCHEMAS
 from shoplens.sources.tables import table_path
 
-# How late an event may arrive and still be de-duplicated against its copies; the
-# default spans the whole history, so late rows are always counted.
-DEFAULT_LATENESS = "36500 days"
+# Files that one micro-batch takes at most.
+FILES_PER_BATCH = 1000
 
 
 def stream_table(
-    spark: SparkSession, base: str, name: str, fmt: str = "parquet", files_per_batch: int = 1
+    spark: SparkSession, base: str, name: str, fmt: str = "parquet", files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read raw table `name` under `base` as a stream of files, oldest first.
 
@@ -68,17 +67,17 @@ def keyed_update_sink(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # The update log and the list of months both read the batch: compute it once.
+        batch = batch.persist()
         (
-            # One file per month and batch instead of one per task and month. A writer
-            # handles at most one month of one micro-batch, whose size the trigger bounds.
             batch.select(*keys, *values, partition_of().alias("_part"))
-            .repartition("_part")
             .write.mode("overwrite").partitionBy("_part")
             .parquet(f"{out_dir}/updates/batch_id={batch_id}")
         )
         # The months one batch touches are bounded by the calendar, so the list is small;
         # it prunes the update log to those months' folders at the scan.
         touched = [r[0] for r in batch.select(partition_of()).distinct().collect()]
+        batch.unpersist()
         if not touched:
             return
         updates = spark.read.parquet(f"{out_dir}/updates").where(F.col("_part").isin(touched))
@@ -140,7 +139,7 @@ def summarize_months(current: DataFrame) -> DataFrame:
     )
 
 
-def run_streaming_revenue(spark: SparkSession, path: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+def run_streaming_revenue(spark: SparkSession, path: str, out_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep monthly revenue, orders and buyers current while order items stream in.
 
     Returns the published monthly totals.
@@ -158,9 +157,13 @@ def run_streaming_revenue(spark: SparkSession, path: str, out_dir: str, files_pe
     return _read_published(spark, out_dir, MONTHLY_PUBLISHED).select("order_month", "revenue", "orders", "users")
 
 
-def daily_session_stream(events: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Streaming distinct events and anonymous events per (UTC day, session), each id once."""
-    unique = events.withWatermark("created_at", lateness).dropDuplicates(["id", "created_at"])
+def daily_session_stream(events: DataFrame) -> DataFrame:
+    """Streaming distinct events and anonymous events per (UTC day, session), each id once.
+
+    There is no watermark: one event with a time far in the future would make it drop all
+    later ones.
+    """
+    unique = events.dropDuplicates(["id"])
     return unique.groupBy(utc_date(F.col("created_at")).alias("event_date"), "session_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("user_id").isNull()).alias("anonymous_events"),
@@ -175,11 +178,10 @@ def summarize_days(current: DataFrame) -> DataFrame:
     )
 
 
-def run_events_per_day(spark: SparkSession, path: str, out_dir: str, lateness: str = DEFAULT_LATENESS,
-                       files_per_batch: int = 1) -> DataFrame:
+def run_events_per_day(spark: SparkSession, path: str, out_dir: str,
+                       files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep daily event, anonymous-event and session counts current while events stream in."""
-    stream = daily_session_stream(stream_table(spark, path, "web_events", files_per_batch=files_per_batch),
-                                  lateness)
+    stream = daily_session_stream(stream_table(spark, path, "web_events", files_per_batch=files_per_batch))
     sink = keyed_update_sink(out_dir, ["event_date", "session_id"], ["events", "anonymous_events"],
                              lambda: F.trunc("event_date", "month"), summarize_days)
     _prepare_published(spark, out_dir, DAILY_PUBLISHED)
@@ -189,7 +191,7 @@ def run_events_per_day(spark: SparkSession, path: str, out_dir: str, lateness: s
     )
 
 
-def run_event_classification(spark: SparkSession, path: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+def run_event_classification(spark: SparkSession, path: str, out_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Append classified web events to a Parquet table as they stream in.
 
     The file sink commits each batch once in its metadata log, so a restarted

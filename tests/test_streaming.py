@@ -88,3 +88,12 @@ def test_event_classification_stream_writes_each_event_once(spark, data_root, sc
     final = stream_jobs.run_event_classification(spark, dst, out)
     expected = model.classify_events(read_table(spark, dst, "web_events"), read_table(spark, dst, "shop_users"))
     assert_same_rows(rows_of_spark(final), rows_of_spark(expected.select(*final.columns)))
+
+
+def test_an_event_in_the_far_future_drops_no_later_event(spark, data_root, scratch_dir):
+    """A made-up event of the year 9999 arrives first, ordinary events after it."""
+    events = read_table(spark, os.path.join(data_root, "sf0.001"), "web_events").dropDuplicates(["id"]).limit(200).checkpoint()
+    _arrive(events.limit(1).withColumns({"id": F.lit(-1).cast("long"), "created_at": F.lit("9999-01-01").cast("timestamp")}), scratch_dir, "web_events")
+    _arrive(events, scratch_dir, "web_events")
+    out = stream_jobs.run_events_per_day(spark, scratch_dir, os.path.join(scratch_dir, "out"), files_per_batch=1)
+    assert out.agg(F.sum("events")).first()[0] == events.count() + 1
