@@ -11,7 +11,7 @@ slot stays; where a path leaves the table, its deepest estimate takes the remain
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ DEPTH = 5
 SLOT_BITS = 22
 END = 0xFF  # never occurs in UTF-8: ends a text and fills the context before it
 SCAN_BYTES = 1 << 21
+WALKED = 1 << 14  # contexts looked up together, few enough to stay in the processor's cache
 
 # Words that tasks receive as a table; the others are looked up by a join.
 FREQUENT_WORDS = 1 << 18
@@ -136,8 +137,30 @@ class Trees:
         self.tag[slots] = (hashes >> np.uint64(48)).astype(np.uint16) | np.uint16(1)
         self.one[slots], self.weight[slots] = one, weight
 
+    @cached_property
+    def _known(self) -> tuple[np.ndarray, np.ndarray]:
+        """Codes that this process has scored and their scores; made where it is used, never sent."""
+        return np.full(1 << SLOT_BITS, ~np.uint64(0)), np.zeros(1 << SLOT_BITS)
+
     def log10(self, codes: np.ndarray) -> np.ndarray:
         """log10 probability of each code's last byte after the bytes before it."""
+        known, scores = self._known
+        slot = lambda c: (tx.mix(c) & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)
+        slots = slot(codes)
+        out, new = scores[slots], np.flatnonzero(known[slots] != codes)
+        if len(new):
+            fresh, which = np.unique(codes[new], return_inverse=True)
+            found = np.concatenate([self._walk(fresh[i : i + WALKED]) for i in range(0, len(fresh), WALKED)])
+            out[new] = found[which]
+            # Two codes of one slot: the later one stays, with its own score.
+            slots = slot(fresh)
+            known[slots] = fresh
+            own = known[slots] == fresh
+            scores[slots[own]] = found[own]
+        return out
+
+    def _walk(self, codes: np.ndarray) -> np.ndarray:
+        """The same for codes not scored before: eight decisions, each down its tree."""
         context, byte = codes >> np.uint64(8), codes & np.uint64(255)
         total = np.zeros(len(codes))
         for k in range(8):
@@ -215,8 +238,7 @@ def language_model_scores(
         out = []
         for part in tx.chunks(texts, SCAN_BYTES):
             codes, sizes = contexts(part)
-            seen, which = np.unique(codes, return_inverse=True)
-            scores = np.add.reduceat(trees.log10(seen)[which], np.cumsum(sizes) - sizes)
+            scores = np.add.reduceat(trees.log10(codes), np.cumsum(sizes) - sizes)
             found = tx.words(*tx.utf8(part))
             hashes = np.insert(found.hashes, found.first[1:], np.uint64(END_WORD))
             text_of = np.insert(found.text_of(), found.first[1:], np.arange(len(part)))
