@@ -73,6 +73,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "segment_summary": customer_value.segment_summary,
     "rfm_code_summary": customer_value.rfm_code_summary,
     "top_rfm_codes": customer_value.top_rfm_codes,
+    "customer_churn_risk": customer_value.customer_churn_risk,
     "cohort_retention": customer_value.cohort_retention,
     "numeric_summary": profiling.numeric_summary,
     "timestamp_summary": profiling.timestamp_summary,

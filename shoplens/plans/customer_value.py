@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplens.operators import customers
+from shoplens.functions.columns import MICROS_PER_DAY
+from shoplens.operators import churn, customers
 from shoplens.plans import common
+from shoplens.session import run_dir
+from shoplens.sources import files
 
 
 def customer_rfm_measures(spark: SparkSession, path: str) -> DataFrame:
@@ -52,3 +56,17 @@ def customer_segment_by_country(spark: SparkSession, path: str) -> DataFrame:
 def cohort_retention(spark: SparkSession, path: str) -> DataFrame:
     """Monthly retention of buyers by the month of their first order."""
     return customers.cohort_retention(common.analysis(spark, path))
+
+
+def customer_churn_risk(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Churn probability per customer 180 days before the latest order, beside what happened since.
+
+    Scores of all customers as of the latest order are saved as `current_scores`.
+    """
+    target = out_dir or run_dir(spark, "churn")
+    files.export_table(churn.customer_orders(common.analysis(spark, path)), f"{target}/orders", fmt="parquet")
+    orders = spark.read.parquet(f"{target}/orders")
+    latest = orders.agg(F.max("at")).first()[0] or 0
+    current = churn.churn_risk(orders, latest + 1).select("user_id", "churn_probability")
+    files.export_table(current, f"{target}/current_scores", fmt="parquet")
+    return churn.churn_risk(orders, latest - churn.HORIZON_DAYS * MICROS_PER_DAY)
