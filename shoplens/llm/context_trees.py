@@ -24,7 +24,8 @@ from shoplens.llm.storage import saved
 DEPTH = 5
 SLOT_BITS = 22
 END = 0xFF  # never occurs in UTF-8: ends a text and fills the context before it
-SCAN_BYTES = 1 << 21
+SCAN_BYTES = 1 << 19
+HELD, EMITTED = 1 << 21, 1 << 18  # counts that a task keeps, and passes on at once
 WALKED = 1 << 14  # contexts looked up together, few enough to stay in the processor's cache
 
 # Words that tasks receive as a table; the others are looked up by a join.
@@ -59,22 +60,36 @@ def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of byte contexts (kind 0) and words (kind 1) of a batch of texts."""
-    for batch in batches:
-        found: tuple[list, list] = ([], [])
-        for part in tx.chunks(batch.column(0), SCAN_BYTES):
-            words = tx.words(*tx.utf8(part)).hashes
-            found[0].append(np.unique(contexts(part)[0], return_counts=True))
-            found[1].append(np.unique(words, return_counts=True))
-            found[1].append((np.array([END_WORD], np.uint64), np.array([len(part)])))
-        for kind, parts in enumerate(found):
-            if parts:
-                keys, counts = _merged(*(np.concatenate(x) for x in zip(*parts)))
+    """Counts of byte contexts (kind 0) and words (kind 1), added up over the texts of a task.
+
+    About HELD counts of each kind are kept at a time; a fuller table is passed on.
+    """
+    held: tuple[list, list] = ([], [])
+
+    def added_up(kind: int, least: int) -> Iterator[pa.RecordBatch]:
+        keys, counts = _merged(*(np.concatenate(x) for x in zip(*held[kind])))
+        held[kind][:] = [(keys, counts)]
+        if len(keys) > least:
+            held[kind].clear()
+            for i in range(0, len(keys), EMITTED):
+                own = keys[i : i + EMITTED]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)), pa.array(counts)],
+                    [pa.array(np.full(len(own), kind, np.int32)), pa.array(own.view(np.int64)), pa.array(counts[i : i + EMITTED])],
                     ["kind", "code", "n"],
                 )
 
+    for batch in batches:
+        for part in tx.chunks(batch.column(0), SCAN_BYTES):
+            held[0].append(np.unique(contexts(part)[0], return_counts=True))
+            held[1].append(np.unique(tx.words(*tx.utf8(part)).hashes, return_counts=True))
+            held[1].append((np.array([END_WORD], np.uint64), np.array([len(part)])))
+            for kind in (0, 1):
+                if sum(len(keys) for keys, _ in held[kind]) > HELD:
+                    yield from added_up(kind, HELD // 2)
+    for kind in (0, 1):
+        if held[kind]:
+            yield from added_up(kind, 0)
+
 
 def _log_gamma(x: Column) -> Column:
     """Stirling's series for ln gamma(x), x > 0, after a shift by five."""
