@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.stats import with_normal_quantile
+from shoplens.operators.quality import column_kind
 from shoplens.operators.ranking import cumulative_weights, exact_quantiles
 
 QUANTILE_PROBS = [0.0, 0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99, 1.0]
@@ -119,6 +121,58 @@ def describe_categorical(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
+def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per column of every table, profiled by the column's type alone.
+
+    Every column gets its row, value and distinct counts (NULL and NaN are missing); text its
+    most frequent value; numbers mean, deviation, extremes and quartiles; dates and
+    timestamps their first and last. Figures of another kind are NULL.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    listed, texts, numbers, times, sizes = [], [], [], [], []
+    for table, df in tables.items():
+        as_text, as_number, as_time = [], [], []
+        for field in df.schema.fields:
+            key, value, data_type = F.lit(len(listed)).alias("column_id"), F.col(f"`{field.name}`"), field.dataType.simpleString()
+            if data_type in ("double", "float"):
+                value = F.when(~F.isnan(value), value + F.lit(0.0))  # -0.0 and 0.0 are one value
+            kind = column_kind(data_type)
+            listed.append((len(listed), table, field.name, kind))
+            as_text.append(F.struct(key, value.cast("string").alias("value")))
+            if kind == "numeric":
+                as_number.append(F.struct(key, value.cast("double").alias("value")))
+            if data_type in ("timestamp", "timestamp_ntz", "date"):
+                as_time.append(F.struct(key, value.cast("timestamp").alias("value")))
+        for entries, parts in ((as_text, texts), (as_number, numbers), (as_time, times)):
+            if entries:
+                parts.append(df.select(F.inline(F.array(*entries))).where(F.col("value").isNotNull()))
+        sizes.append(df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table_name"), "rows"))
+    out = spark.createDataFrame(listed, "column_id int, table_name string, column_name string, kind string")
+    out = out.join(reduce(DataFrame.unionByName, sizes), "table_name")
+    counts = reduce(DataFrame.unionByName, texts).groupBy("column_id", "value").agg(F.count(F.lit(1)).alias("n"))
+    out = out.join(counts.groupBy("column_id").agg(
+        F.sum("n").alias("count"), F.count(F.lit(1)).alias("unique"),
+        F.min(F.struct((-F.col("n")).alias("neg"), F.col("value").alias("value"))).alias("_top"),
+    ), "column_id", "left").fillna(0, ["count", "unique"])
+    empty = spark.createDataFrame([], "column_id int, value double")
+    long = reduce(DataFrame.unionByName, numbers, empty)
+    out = out.join(long.groupBy("column_id").agg(
+        F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"), F.max("value").alias("max"),
+    ), "column_id", "left")
+    quartiles = exact_quantiles(long, "column_id", "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
+    moments = reduce(DataFrame.unionByName, times, spark.createDataFrame([], "column_id int, value timestamp"))
+    out = out.join(quartiles, "column_id", "left").join(
+        moments.groupBy("column_id").agg(F.min("value").alias("first_at"), F.max("value").alias("last_at")), "column_id", "left"
+    )
+    text = F.col("kind") == "text"
+    return out.orderBy("column_id").select(
+        "table_name", "column_name", "kind", "rows", "count", "unique",
+        F.when(text, F.col("_top.value")).alias("top"), F.when(text, -F.col("_top.neg")).alias("freq"),
+        "mean", "std", "min", "p25", "p50", "p75", "max", "first_at", "last_at",
+    )
+
+
 def top_per_group(df: DataFrame, group_col: str, order: list, k: int, rank_col: str = "rank") -> DataFrame:
     """The first k rows of each group under `order`, with their rank 1..k.
 

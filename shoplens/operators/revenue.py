@@ -194,6 +194,32 @@ def order_size_distribution(sales: DataFrame) -> DataFrame:
     ).orderBy("order_month", "order_items")
 
 
+CUBE_DIMENSIONS = ["order_month", "product_category", "user_country", "user_traffic_source"]
+
+
+def sales_cube(sales: DataFrame) -> DataFrame:
+    """Sales figures for every combination of month, category, country and source, with all subtotals.
+
+    `level` names the dimensions a row is split by ('' for the grand total), which tells a
+    subtotal from a missing value. Items collapse to one row per order and category before
+    the sixteen groupings multiply them.
+    """
+    orders = sales.groupBy(*CUBE_DIMENSIONS, "order_id", "user_id").agg(
+        F.sum("revenue").alias("revenue"), F.sum("gross_margin").alias("gross_margin"),
+        F.count(F.lit(1)).alias("items"), F.sum("is_returned").alias("returned_items"),
+    )
+    level = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_DIMENSIONS])
+    return orders.cube(*CUBE_DIMENSIONS).agg(
+        level.alias("level"),
+        F.sum("revenue").cast("decimal(28,6)").alias("revenue"),
+        F.sum("gross_margin").cast("decimal(28,6)").alias("gross_margin"),
+        F.sum("items").alias("items"), F.sum("returned_items").alias("returned_items"),
+        F.count_distinct("order_id").alias("orders"), F.count_distinct("user_id").alias("customers"),
+    ).select(
+        "level", *CUBE_DIMENSIONS, "revenue", "gross_margin", "items", "returned_items", "orders", "customers"
+    )
+
+
 ITEM_DETAIL_COLUMNS = [
     "order_item_id", "product_name", "product_category", "product_brand", "unit_price",
     "unit_cost", "gross_margin", "status",

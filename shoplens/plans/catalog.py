@@ -89,6 +89,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "money_density_curve": profiling.money_density_curve,
     "normal_qq_points": profiling.normal_qq_points,
     "money_box_stats": profiling.money_box_stats,
+    "bi_sales_cube": sales.bi_sales_cube,
+    "product_stock_ledger": sales.product_stock_ledger,
+    "order_traffic_attribution": traffic.order_traffic_attribution,
+    "product_page_conversion": traffic.product_page_conversion,
+    "raw_table_profile": profiling.raw_table_profile,
     "event_type_counts_by_user_type": traffic.event_type_counts_by_user_type,
     "anonymous_event_share_by_month": traffic.anonymous_event_share_by_month,
     "session_summary": traffic.session_summary,

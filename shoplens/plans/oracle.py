@@ -11,6 +11,7 @@ from shoplens.sources.schemas import (
     CLEAN_SALES_COLUMNS,
     MONEY_COLUMNS,
     NUMERIC_PROFILE_COLUMNS,
+    RAW_SCHEMAS,
     SALES,
     SALES_COLUMNS,
     TEXT_PROFILE_COLUMNS,
@@ -706,7 +707,75 @@ FROM (SELECT order_month, order_id, count(*) AS order_items, sum(revenue) AS r F
       WHERE order_month IS NOT NULL GROUP BY order_month, order_id)
 GROUP BY order_month, order_items ORDER BY order_month, order_items""")
 
+_CUBE = ["order_month", "product_category", "user_country", "user_traffic_source"]
+_CUBE_LEVEL = "concat_ws(',', " + ", ".join(f"CASE WHEN grouping({c}) = 0 THEN '{c}' END" for c in _CUBE) + ")"
+SALES_CUBE_SQL = _over_sales(f"""
+SELECT {_CUBE_LEVEL} AS level, {", ".join(_CUBE)}, sum(revenue) AS revenue, sum(gross_margin) AS gross_margin,
+       count(*) AS items, sum(is_returned) AS returned_items, count(DISTINCT order_id) AS orders,
+       count(DISTINCT user_id) AS customers
+FROM sales GROUP BY CUBE ({", ".join(_CUBE)})""")
+
+ORDER_ATTRIBUTION_SQL = _over_sales("""
+, orders AS (
+  SELECT order_id, min(user_id) AS user_id, min(order_created_at) AS ordered_at, sum(revenue) AS revenue
+  FROM sales GROUP BY order_id),
+credited AS (
+  SELECT o.order_id, arg_max(e, (e.created_at, e.id)) AS visit
+  FROM orders o JOIN web_events e ON e.user_id = o.user_id AND e.created_at <= o.ordered_at GROUP BY o.order_id)
+SELECT order_id, user_id, revenue, visit.session_id AS session_id, visit.created_at AS visited_at,
+       visit.traffic_source AS traffic_source
+FROM orders LEFT JOIN credited USING (order_id)""")
+
+PAGE_CONVERSION_SQL = _over_sales("""
+, views AS (
+  SELECT split_part(uri, '?', 1) AS page, count(DISTINCT id) AS views, count(DISTINCT session_id) AS sessions
+  FROM web_events GROUP BY page),
+sold AS (SELECT product_id, count(*) AS items, sum(revenue) AS revenue FROM sales GROUP BY product_id)
+SELECT p.id AS product_id, coalesce(views, 0) AS views, coalesce(sessions, 0) AS sessions,
+       coalesce(items, 0) AS items, coalesce(revenue, 0) AS revenue, coalesce(items, 0) / nullif(coalesce(sessions, 0), 0) AS items_per_session
+FROM products p LEFT JOIN views v ON v.page = '/product/' || p.id LEFT JOIN sold s ON s.product_id = p.id""")
+
+STOCK_LEDGER_SQL = """
+WITH moves AS (
+  SELECT product_id, date_trunc('month', timezone('UTC', created_at)) AS month, 1 AS received, 0 AS sold, cost FROM inventory_items
+  UNION ALL
+  SELECT product_id, date_trunc('month', timezone('UTC', sold_at)), 0, 1, -cost FROM inventory_items WHERE sold_at IS NOT NULL),
+monthly AS (
+  SELECT product_id, CAST(month AS DATE) AS month, sum(received) AS received, sum(sold) AS sold, sum(cost) AS cost
+  FROM moves GROUP BY ALL)
+SELECT product_id, month, received, sold, sum(received - sold) OVER w AS closing_units, sum(cost) OVER w AS closing_cost
+FROM monthly WINDOW w AS (PARTITION BY product_id ORDER BY month)"""
+
+
+def _profile_sql() -> str:
+    """One SELECT per column of the raw tables, by the column's declared type."""
+    parts = []
+    for table, schema in RAW_SCHEMAS.items():
+        for field in schema.fields:
+            c, kind = field.name, _kind(field.dataType.simpleString())
+            top = f"(SELECT {{}} FROM (SELECT {c} AS v, count(*) AS n FROM {table} WHERE {c} IS NOT NULL GROUP BY v ORDER BY n DESC, v LIMIT 1))"
+            text = [top.format("v"), top.format("n")] if kind == "text" else ["CAST(NULL AS VARCHAR)", "CAST(NULL AS BIGINT)"]
+            v = f"CAST({c} AS DOUBLE)"
+            numeric = [f"avg({v})", f"stddev_samp({v})", f"min({v})"] + [f"quantile_cont({v}, {q})" for q in (0.25, 0.5, 0.75)] + [f"max({v})"]
+            numeric = numeric if kind == "numeric" else ["CAST(NULL AS DOUBLE)"] * 7
+            times = [f"min({c})", f"max({c})"] if kind == "other" else ["CAST(NULL AS TIMESTAMPTZ)"] * 2
+            names = ["top", "freq", "mean", "std", "min", "p25", "p50", "p75", "max", "first_at", "last_at"]
+            figures = ", ".join(f'{x} AS "{n}"' for x, n in zip([*text, *numeric, *times], names))
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{c}' AS column_name, '{kind}' AS kind, count(*) AS rows, "
+                f'count({c}) AS count, count(DISTINCT {c}) AS "unique", {figures} FROM {table}'
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+RAW_PROFILE_SQL = _profile_sql()
+
 REFERENCE_SQL: dict[str, str] = {
+    "bi_sales_cube": SALES_CUBE_SQL,
+    "order_traffic_attribution": ORDER_ATTRIBUTION_SQL,
+    "product_page_conversion": PAGE_CONVERSION_SQL,
+    "product_stock_ledger": STOCK_LEDGER_SQL,
+    "raw_table_profile": RAW_PROFILE_SQL,
     "order_size_distribution": ORDER_SIZE_SQL,
     "top_return_rate_groups": TOP_RETURN_GROUPS_SQL,
     "dashboard_chart_series": CHART_SERIES_SQL,

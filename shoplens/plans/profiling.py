@@ -14,6 +14,11 @@ from shoplens.sources.schemas import (
 )
 
 
+def raw_table_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Every column of the seven raw tables, profiled by its type."""
+    return profile.profile_tables(common.raw(spark, path))
+
+
 def numeric_summary(spark: SparkSession, path: str) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of each numeric column."""
     return profile.describe_numeric(common.analysis(spark, path), NUMERIC_PROFILE_COLUMNS)

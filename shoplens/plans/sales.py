@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import returns, revenue
+from shoplens.operators import products, returns, revenue
 from shoplens.operators.events import approx_distinct
 from shoplens.plans import common
 
@@ -54,6 +54,16 @@ def distribution_center_revenue(spark: SparkSession, path: str) -> DataFrame:
     return revenue.distribution_center_revenue(common.analysis(spark, path))
 
 
+def bi_sales_cube(spark: SparkSession, path: str) -> DataFrame:
+    """Sales figures by month, category, country and source, with all subtotals."""
+    return revenue.sales_cube(common.analysis(spark, path))
+
+
+def product_stock_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """Units received, sold and left per product and month, with their cost."""
+    return products.stock_ledger(common.table(spark, path, "inventory_items"))
+
+
 def margin_by_category(spark: SparkSession, path: str) -> DataFrame:
     """Revenue, cost, margin and margin share per category."""
     return revenue.category_margins(common.analysis(spark, path))

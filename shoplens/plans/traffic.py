@@ -4,8 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import events
+from shoplens.operators import attribution, events, products
 from shoplens.plans import common
+from shoplens.session import run_dir
+from shoplens.sources import files
+
+
+def order_traffic_attribution(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Every order credited to its user's last visit before it; returned from storage.
+
+    Orders and revenue per credited source are saved beside it as `by_source`.
+    """
+    target = out_dir or run_dir(spark, "attribution")
+    files.export_table(attribution.orders_of(common.analysis(spark, path)), f"{target}/orders", fmt="parquet")
+    credited = attribution.credit_last_visit(
+        spark.read.parquet(f"{target}/orders"), common.table(spark, path, "web_events")
+    )
+    files.export_table(credited, f"{target}/credited", fmt="parquet")
+    credited = spark.read.parquet(f"{target}/credited")
+    files.export_table(attribution.revenue_by_credited_source(credited), f"{target}/by_source", fmt="parquet")
+    return credited
+
+
+def product_page_conversion(spark: SparkSession, path: str) -> DataFrame:
+    """Page views and sales per product."""
+    t = common.raw(spark, path, ["products", "web_events"])
+    return products.page_conversion(t["products"], t["web_events"], common.analysis(spark, path))
 
 
 def event_type_counts_by_user_type(spark: SparkSession, path: str) -> DataFrame:

@@ -23,7 +23,7 @@ MONTHLY_WINDOW_JOBS = {
 # returned plan is a plain scan; their computation is covered by their own tests.
 STORED_RESULT_JOBS = {
     "build_sales_model", "event_user_classification", "order_item_quarantine",
-    "sales_export_roundtrip", "sales_report_export", "report_csv_roundtrip",
+    "sales_export_roundtrip", "sales_report_export", "report_csv_roundtrip", "order_traffic_attribution",
     "events_per_day_stream", "streaming_revenue_by_month", "streaming_event_classification",
 }
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"]
