@@ -139,6 +139,42 @@ def chart_series(monthly_report: DataFrame, repaired: DataFrame, segments: DataF
     return reduce(DataFrame.unionByName, parts).orderBy("series", "x")
 
 
+def dashboard_panels(reports: dict[str, DataFrame], groups: int = 10, codes: int = 15) -> DataFrame:
+    """Everything the dashboard shows as (panel, item, value), from the report tables alone.
+
+    The return-rate reports come with their percent column in place; growth is repaired here.
+    A column that a report lacks counts as NULL.
+    """
+    def points(panel: str, report: str, item: str, value: str, k: int | None = None) -> DataFrame:
+        df = reports[report]
+        df = df.withColumns({c: F.lit(None).cast("string") for c in (item, value) if c not in df.columns})
+        label = F.date_format(item, "yyyy-MM-dd") if item == "order_month" else F.col(item)
+        out = df.select(F.lit(panel).alias("panel"), label.alias("item"), F.col(value).cast("double").alias("value"))
+        if k is None:
+            return out
+        return out.where(F.col("value").isNotNull()).orderBy(F.desc("value"), F.asc("item")).limit(k)
+
+    revenue = points("revenue", "revenue_by_month", "order_month", "revenue")
+    growth = repair_percent(points("mom_growth_pct", "mom_revenue_growth", "order_month", "mom_growth_pct"), "value")
+    returns = points("return_rate_pct", "return_rate_by_month", "order_month", "return_rate_pct")
+    kpis = revenue.agg(
+        F.coalesce(F.sum("value"), F.lit(0.0)).alias("total_revenue"), F.avg("value").alias("avg_monthly_revenue")
+    ).withColumns({
+        "avg_mom_growth": growth.agg(F.avg("value")).scalar(),
+        "avg_return_rate_pct": returns.agg(F.avg("value")).scalar(),
+    })
+    headline = kpis.select(F.lit("kpi").alias("panel"), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("item"), F.col(c).alias("value")) for c in kpis.columns
+    ])))
+    return reduce(DataFrame.unionByName, [
+        headline, revenue, growth, returns,
+        points("segment_revenue", "customer_segment_summary", "segment", "total_revenue"),
+        points("category_return_pct", "return_rate_by_category", "product_category", "return_rate_pct", groups),
+        points("brand_return_pct", "return_rate_by_brand", "product_brand", "return_rate_pct", groups),
+        points("rfm_revenue", "rfm_summary", "rfm_code", "total_revenue", codes),
+    ])
+
+
 def top_rate_groups(by_category: DataFrame, by_brand: DataFrame, k: int = 10) -> DataFrame:
     """The k categories and k brands with the highest return percentage, ranked per kind."""
     def top(df: DataFrame, kind: str, key: str) -> DataFrame:

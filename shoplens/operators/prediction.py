@@ -20,6 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.session import work_dir
+
 # Categorical inputs: the product's category and department. Wider one-hot sets (brand,
 # country, centre) overfit small training sets and lowered held-out AUC.
 CATEGORICAL_FEATURES = ["product_category", "product_department"]
@@ -71,7 +73,9 @@ def _cutoff_instant(cutoff: dt.date) -> F.Column:
 def predict_returns(sales: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
     """Return probability for each delivered item ordered on or after `cutoff`,
     from a model trained on delivered items ordered before it."""
-    features = return_features(sales)
+    work_dir(sales.sparkSession)
+    # Fitting passes over the features many times: build them once.
+    features = return_features(sales).checkpoint()
     boundary = _cutoff_instant(cutoff)
     train = features.where(F.col("order_created_at") < boundary)
     held_out = features.where(F.col("order_created_at") >= boundary)

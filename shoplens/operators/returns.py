@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.ranking import exact_quantiles
-from shoplens.operators.revenue import top_brands_by_volume
 
 
 def _rate_measures() -> list:
@@ -52,15 +51,13 @@ def return_rate_by_category(sales: DataFrame, min_items: int = 200) -> DataFrame
 
 def return_rate_by_brand(sales: DataFrame, k: int = 10) -> DataFrame:
     """Rate, items, revenue and percent of the k brands with most items, highest rate first."""
-    top = top_brands_by_volume(sales, k).select("product_brand")
-    # `top` has at most k rows by construction.
-    rows = sales.join(F.broadcast(top), "product_brand", "left_semi")
     return (
-        rows.groupBy("product_brand").agg(
+        sales.where(F.col("product_brand").isNotNull()).groupBy("product_brand").agg(
             F.avg(F.col("is_returned").cast("double")).alias("return_rate"),
             F.count("order_item_id").alias("total_items"),
             F.sum("revenue").cast("double").alias("revenue"),
         )
+        .orderBy(F.desc("total_items"), F.asc("product_brand")).limit(k)
         .select("product_brand", "return_rate", "total_items", "revenue",
                 (F.col("return_rate") * 100).alias("return_rate_pct"))
         .orderBy(F.desc("return_rate"), F.asc("product_brand"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import model
+from shoplens.session import run_dir
 from shoplens.sources.tables import read_table, read_tables
 
 SALES_INPUTS = ["order_items", "shop_orders", "products", "shop_users", "distribution_centers"]
@@ -41,6 +42,14 @@ def analysis(spark: SparkSession, path: str) -> DataFrame:
     return model.clean_sales(wide(spark, path))
 
 
+def analysis_columns(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Some columns of the analysis table, joined once and kept in the working folder, for
+    jobs that pass over them more than once."""
+    target = run_dir(spark, "analysis-columns")
+    analysis(spark, path).select(*columns).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def saved_analysis(spark: SparkSession, model_dir: str) -> DataFrame:
     """The analysis table from a wide sales table saved by `build_sales_model`, so reports
     can run on the saved model instead of joining the raw tables again."""

@@ -21,12 +21,12 @@ def raw_table_profile(spark: SparkSession, path: str) -> DataFrame:
 
 def numeric_summary(spark: SparkSession, path: str) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of each numeric column."""
-    return profile.describe_numeric(common.analysis(spark, path), NUMERIC_PROFILE_COLUMNS)
+    return profile.describe_numeric(common.analysis_columns(spark, path, NUMERIC_PROFILE_COLUMNS), NUMERIC_PROFILE_COLUMNS)
 
 
 def timestamp_summary(spark: SparkSession, path: str) -> DataFrame:
     """Count, mean, extremes and quartiles of each timestamp column."""
-    return profile.describe_timestamps(common.analysis(spark, path), TIMESTAMP_PROFILE_COLUMNS)
+    return profile.describe_timestamps(common.analysis_columns(spark, path, TIMESTAMP_PROFILE_COLUMNS), TIMESTAMP_PROFILE_COLUMNS)
 
 
 def categorical_summary(spark: SparkSession, path: str) -> DataFrame:
@@ -56,27 +56,27 @@ def approx_money_quantiles(spark: SparkSession, path: str) -> DataFrame:
 
 def iqr_outliers(spark: SparkSession, path: str) -> DataFrame:
     """Interquartile-range outlier counts of each money column."""
-    return profile.iqr_outlier_summary(common.analysis(spark, path), MONEY_COLUMNS)
+    return profile.iqr_outlier_summary(common.analysis_columns(spark, path, MONEY_COLUMNS), MONEY_COLUMNS)
 
 
 def money_histogram(spark: SparkSession, path: str) -> DataFrame:
     """Fifty-bin histogram of each money column."""
-    return profile.histogram(common.analysis(spark, path), MONEY_COLUMNS, 50)
+    return profile.histogram(common.analysis_columns(spark, path, MONEY_COLUMNS), MONEY_COLUMNS, 50)
 
 
 def log_money_histogram(spark: SparkSession, path: str) -> DataFrame:
     """Fifty-bin histogram of log(1 + x) of each money column."""
-    return profile.log_histogram(common.analysis(spark, path), MONEY_COLUMNS, 50)
+    return profile.log_histogram(common.analysis_columns(spark, path, MONEY_COLUMNS), MONEY_COLUMNS, 50)
 
 
 def auto_bin_histogram(spark: SparkSession, path: str) -> DataFrame:
     """Histogram of each money column with an automatic bin count."""
-    return profile.auto_histogram(common.analysis(spark, path), MONEY_COLUMNS)
+    return profile.auto_histogram(common.analysis_columns(spark, path, MONEY_COLUMNS), MONEY_COLUMNS)
 
 
 def money_density_curve(spark: SparkSession, path: str) -> DataFrame:
     """Gaussian kernel density of each money column on 200 points."""
-    return profile.density_curve(common.analysis(spark, path), MONEY_COLUMNS, 200)
+    return profile.density_curve(common.analysis_columns(spark, path, MONEY_COLUMNS), MONEY_COLUMNS, 200)
 
 
 def normal_qq_points(spark: SparkSession, path: str) -> DataFrame:
@@ -86,4 +86,4 @@ def normal_qq_points(spark: SparkSession, path: str) -> DataFrame:
 
 def money_box_stats(spark: SparkSession, path: str) -> DataFrame:
     """Box-plot figures of each money column."""
-    return profile.box_stats(common.analysis(spark, path), MONEY_COLUMNS)
+    return profile.box_stats(common.analysis_columns(spark, path, MONEY_COLUMNS), MONEY_COLUMNS)

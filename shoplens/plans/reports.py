@@ -30,8 +30,8 @@ def _ordering(name: str) -> list:
 
 def build_reports(sales: DataFrame) -> dict[str, DataFrame]:
     """The seven reports, unrounded, from one analysis table."""
-    monthly = revenue.revenue_by_month(sales)
-    # Scored customers feed two reports: materialise them once.
+    # The monthly figures and the scored customers feed two reports each: materialise them once.
+    monthly = revenue.revenue_by_month(sales).checkpoint(eager=True)
     scored = customers.rfm_scores(customers.rfm_measures(sales)).checkpoint(eager=True)
     return {
         "revenue_by_month": monthly,
@@ -75,11 +75,14 @@ def sales_report_export(spark: SparkSession, path: str, out_dir: str | None = No
     return export_reports(spark, sales, out_dir or run_dir(spark, "reports"))
 
 
-def read_reports(spark: SparkSession, report_dir: str) -> dict[str, DataFrame]:
-    """Read the report files back by column name, repairing percent columns as the dashboard does."""
+def read_reports(spark: SparkSession, report_dir: str, suffix: str = "") -> dict[str, DataFrame]:
+    """Read the report files back by column name, repairing percent columns as the dashboard does.
+
+    With the suffix '.csv' the reports are plain files such as `revenue_by_month.csv`.
+    """
     out = {}
     for name in files.REPORT_COLUMNS:
-        df = files.read_report(spark, f"{report_dir}/{name}")
+        df = files.read_report(spark, f"{report_dir}/{name}{suffix}")
         if name.startswith("return_rate"):
             df = dashboard.resolve_percent_column(df, "return_rate_pct", ["return_rate_pct", "return_rate"])
         elif name in ("customer_segment_summary", "rfm_summary"):
@@ -88,6 +91,11 @@ def read_reports(spark: SparkSession, report_dir: str) -> dict[str, DataFrame]:
     return out
 
 
+def dashboard_from_report_files(spark: SparkSession, report_dir: str) -> DataFrame:
+    """Everything the dashboard shows, read from a folder of plain CSV report files."""
+    return dashboard.dashboard_panels(read_reports(spark, report_dir, suffix=".csv"))
+
+
 def report_csv_roundtrip(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Write the seven reports, read them back by column name and count rows, columns and NULL fields."""
     report_dir = out_dir or run_dir(spark, "report_roundtrip")

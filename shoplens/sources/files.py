@@ -176,7 +176,11 @@ def write_report(df: DataFrame, path: str, digits: dict[str, int | None], order:
 def read_report(spark: SparkSession, path: str, null_tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
     """Read a report by column name: months to dates, everything else numeric to double,
     text kept as written; missing or unparseable numbers and dates become NULL."""
-    raw = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    # Reports are small, and a name in them may hold a line break. A missing field reads as a
+    # character that no name has, which tells it from quoted empty text.
+    raw = spark.read.options(**_CSV_OPTIONS).options(
+        inferSchema="false", multiLine="true", nullValue="\0"
+    ).csv(path)
     cols = []
     for name in raw.columns:
         text = F.col(f"`{name}`")
