@@ -35,13 +35,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with a null end are ignored, and an empty table gives an empty result.
     """
     work_dir(edges.sparkSession)
-    state = edges.select("a", "b").where("a <> b").distinct().checkpoint()
-    before = None
+    fingerprint = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+    # From the larger node to the smaller, as the rounds return them: links that are stars already end after one.
+    # A null end counts as the other one, so that its row is a loop and goes.
+    ends = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    state = ends.where("a <> b").distinct().checkpoint()
+    before = fingerprint(state)
     while True:
         larger = _to_smallest(_both_ways(state), F.col("v") > F.col("u"))
         down = larger.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
         state = _to_smallest(down, F.lit(True)).checkpoint()
-        now = state.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        now = fingerprint(state)
         if now == before:
             break
         before = now
