@@ -4,17 +4,18 @@ Every byte is eight binary decisions. Each decision has one context tree, whose
 last 0 to DEPTH bytes of the text. A node's Krichevsky-Trofimov estimate and the product of its
 children are weighted half and half, which fixes how much each depth counts in a prediction.
 The counts come from the whole training corpus by aggregation, one tree level after the other.
-Tasks receive the trees as a hash table of fixed size, in which the more frequent node of a
-slot stays; where a path leaves the table, its deepest estimate takes the remaining weight.
+Going down again, each node gets the prediction of its whole path; where training texts have no
+deeper node, the deepest estimate takes the remaining weight. That scores every byte context of
+the corpus once. Tasks receive the scores of the most frequent ones; a join adds the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +23,10 @@ from shoplens.llm import text as tx
 from shoplens.llm.storage import saved
 
 DEPTH = 5
-SLOT_BITS = 22
+SLOT_BITS = 22  # tasks receive the scores of at most 2 ** SLOT_BITS byte contexts
 END = 0xFF  # never occurs in UTF-8: ends a text and fills the context before it
 SCAN_BYTES = 1 << 19
 HELD, EMITTED = 1 << 21, 1 << 18  # counts that a task keeps, and passes on at once
-WALKED = 1 << 14  # contexts looked up together, few enough to stay in the processor's cache
 
 # Words that tasks receive as a table; the others are looked up by a join.
 FREQUENT_WORDS = 1 << 18
@@ -56,13 +56,15 @@ def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+    return keys[first], np.add.reduceat(counts, first, axis=0) if len(first) else counts
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of byte contexts (kind 0) and words (kind 1), added up over the texts of a task.
 
-    About HELD counts of each kind are kept at a time; a fuller table is passed on.
+    Batches have the text and whether it is learnt from. `n` counts in the texts to learn from,
+    `times` in all; words of the other texts are left out. About HELD counts of each kind are
+    kept at a time; a fuller table is passed on.
     """
     held: tuple[list, list] = ([], [])
 
@@ -72,20 +74,25 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(keys) > least:
             held[kind].clear()
             for i in range(0, len(keys), EMITTED):
-                own = keys[i : i + EMITTED]
+                own, n = keys[i : i + EMITTED], counts[i : i + EMITTED]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(own), kind, np.int32)), pa.array(own.view(np.int64)), pa.array(counts[i : i + EMITTED])],
-                    ["kind", "code", "n"],
+                    [pa.array(np.full(len(own), kind, np.int32)), pa.array(own.view(np.int64)), pa.array(n[:, 0]), pa.array(n[:, 1])],
+                    ["kind", "code", "n", "times"],
                 )
 
+    def hold(kind: int, keys: np.ndarray, times: np.ndarray, learns: bool) -> None:
+        held[kind].append((keys, np.stack([times * learns, times], axis=1)))
+
     for batch in batches:
-        for part in tx.chunks(batch.column(0), SCAN_BYTES):
-            held[0].append(np.unique(contexts(part)[0], return_counts=True))
-            held[1].append(np.unique(tx.words(*tx.utf8(part)).hashes, return_counts=True))
-            held[1].append((np.array([END_WORD], np.uint64), np.array([len(part)])))
-            for kind in (0, 1):
-                if sum(len(keys) for keys, _ in held[kind]) > HELD:
-                    yield from added_up(kind, HELD // 2)
+        for learns in (True, False):
+            for part in tx.chunks(batch.column(0).filter(pc.equal(batch.column(1), learns)), SCAN_BYTES):
+                hold(0, *np.unique(contexts(part)[0], return_counts=True), learns)
+                if learns:
+                    hold(1, *np.unique(tx.words(*tx.utf8(part)).hashes, return_counts=True), learns)
+                    hold(1, np.array([END_WORD], np.uint64), np.array([len(part)]), learns)
+                for kind in (0, 1):
+                    if sum(len(keys) for keys, _ in held[kind]) > HELD:
+                        yield from added_up(kind, HELD // 2)
     for kind in (0, 1):
         if held[kind]:
             yield from added_up(kind, 0)
@@ -98,8 +105,12 @@ def _log_gamma(x: Column) -> Column:
     return series - F.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4))
 
 
-def _levels(counts: DataFrame) -> DataFrame:
-    """All tree nodes: depth, context, node (the decided bits after a leading 1), estimate, weight, n."""
+def _levels(counts: DataFrame) -> list[DataFrame]:
+    """The tree nodes of each depth, deepest first: context, node (the decided bits after a
+    leading 1), counts n0 and n1, and weight. The deepest also have times0 and times1.
+
+    Nodes that only other texts reach have no counts and leave the rest of the tree unchanged.
+    """
     byte = F.col("code").bitwiseAND(255)
     decisions = F.array(*(
         F.struct(
@@ -108,119 +119,124 @@ def _levels(counts: DataFrame) -> DataFrame:
         )
         for k in range(8)
     ))
-    rows = counts.select(F.shiftright("code", 8).alias("context"), "n", F.explode(decisions).alias("d"))
-    rows = rows.select("context", "d.node", ((1 - F.col("d.bit")) * F.col("n")).alias("n0"), (F.col("d.bit") * F.col("n")).alias("n1"), F.lit(0.0).alias("log_weighted"))
+    rows = counts.select(F.shiftright("code", 8).alias("context"), "n", "times", F.explode(decisions).alias("d"))
+    split = lambda c: ((1 - F.col("d.bit")) * F.col(c), F.col("d.bit") * F.col(c))
+    (n0, n1), (times0, times1) = split("n"), split("times")
+    rows = rows.select(
+        "context", "d.node", n0.alias("n0"), n1.alias("n1"), times0.alias("times0"), times1.alias("times1"), F.lit(0.0).alias("log_weighted")
+    )
     levels, half = [], float(np.log(2))
     for depth in range(DEPTH, -1, -1):
         n0, n1 = F.col("n0").cast("double"), F.col("n1").cast("double")
         estimate = _log_gamma(n0 + 0.5) + _log_gamma(n1 + 0.5) - _log_gamma(n0 + n1 + 1) - float(np.log(np.pi))
+        times = ["times0", "times1"] if depth == DEPTH else []
         level = rows.groupBy("context", "node").agg(
-            F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), F.sum("log_weighted").alias("children")
-        ).withColumn("kt", estimate)
+            F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), F.sum("log_weighted").alias("children"), *(F.sum(c).alias(c) for c in times)
+        ).withColumn("kt", F.when(n0 + n1 > 0, estimate).otherwise(0.0))
         high = F.greatest("kt", "children")
         both = high + F.log(F.exp(F.col("kt") - high) + F.exp(F.col("children") - high)) - half
         level = level.withColumn("log_weighted", F.col("kt") if depth == DEPTH else both)
         level = saved(level.select(
             "context", "node", "n0", "n1", "log_weighted",
-            (F.lit(1.0) if depth == DEPTH else F.exp(F.col("kt") - half - F.col("log_weighted"))).alias("weight"),
+            (F.lit(1.0) if depth == DEPTH else F.exp(F.col("kt") - half - F.col("log_weighted"))).alias("weight"), *times,
         ), f"context-level-{depth}")
-        levels.append(level.select(
-            F.lit(depth).alias("depth"), "context", "node", (F.col("n0") + F.col("n1")).alias("n"),
-            ((F.col("n1") + 0.5) / (F.col("n0") + F.col("n1") + 1)).alias("one"), "weight",
-        ))
+        levels.append(level)
         if depth:
             rows = level.withColumn("context", F.col("context").bitwiseAND((1 << 8 * (depth - 1)) - 1))
-    return reduce(DataFrame.unionByName, levels)
-
-
-def _node_hash(depth: np.ndarray | np.uint64, context: np.ndarray, node: np.ndarray) -> np.ndarray:
-    return tx.mix(context << np.uint64(12) | node << np.uint64(3) | depth)
-
-
-def _hashed(depth: pa.Array, context: pa.Array, node: pa.Array) -> pa.Array:
-    numbers = [x.to_numpy(zero_copy_only=False).astype(np.uint64) for x in (depth, context, node)]
-    return pa.array(_node_hash(*numbers).view(np.int64))
-
-
-class Trees:
-    """The context trees as a table of 2 ** SLOT_BITS slots."""
-
-    def __init__(self, hashes: np.ndarray, one: np.ndarray, weight: np.ndarray):
-        slots = (hashes & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)
-        self.tag = np.zeros(1 << SLOT_BITS, np.uint16)
-        self.one, self.weight = (np.zeros(1 << SLOT_BITS, np.float32) for _ in range(2))
-        self.tag[slots] = (hashes >> np.uint64(48)).astype(np.uint16) | np.uint16(1)
-        self.one[slots], self.weight[slots] = one, weight
-
-    @cached_property
-    def _known(self) -> tuple[np.ndarray, np.ndarray]:
-        """Codes that this process has scored and their scores; made where it is used, never sent."""
-        return np.full(1 << SLOT_BITS, ~np.uint64(0)), np.zeros(1 << SLOT_BITS)
-
-    def log10(self, codes: np.ndarray) -> np.ndarray:
-        """log10 probability of each code's last byte after the bytes before it."""
-        known, scores = self._known
-        slot = lambda c: (tx.mix(c) & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)
-        slots = slot(codes)
-        out, new = scores[slots], np.flatnonzero(known[slots] != codes)
-        if len(new):
-            fresh, which = np.unique(codes[new], return_inverse=True)
-            found = np.concatenate([self._walk(fresh[i : i + WALKED]) for i in range(0, len(fresh), WALKED)])
-            out[new] = found[which]
-            # Two codes of one slot: the later one stays, with its own score.
-            slots = slot(fresh)
-            known[slots] = fresh
-            own = known[slots] == fresh
-            scores[slots[own]] = found[own]
-        return out
-
-    def _walk(self, codes: np.ndarray) -> np.ndarray:
-        """The same for codes not scored before: eight decisions, each down its tree."""
-        context, byte = codes >> np.uint64(8), codes & np.uint64(255)
-        total = np.zeros(len(codes))
-        for k in range(8):
-            node = (byte | np.uint64(256)) >> np.uint64(8 - k)
-            bit = (byte >> np.uint64(7 - k) & np.uint64(1)).astype(bool)
-            chance, rest, last = np.zeros(len(codes)), np.ones(len(codes)), np.full(len(codes), 0.5)
-            there = np.ones(len(codes), bool)
-            for depth in range(DEPTH + 1):
-                own = context & np.uint64((1 << 8 * depth) - 1)
-                hashes = _node_hash(np.uint64(depth), own, node)
-                slots = (hashes & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)
-                there &= self.tag[slots] == ((hashes >> np.uint64(48)).astype(np.uint16) | np.uint16(1))
-                last = np.where(there, self.one[slots], last)
-                share = np.where(there, self.weight[slots], 0) * rest
-                chance += share * last
-                rest -= share
-            chance += rest * last
-            total += np.log10(np.where(bit, chance, 1 - chance))
-        return total
-
-
-def _table(nodes: DataFrame) -> Trees:
-    """The most frequent node of each slot; the result has a fixed number of rows at most."""
-    hashed = nodes.withColumn("hash", F.arrow_udf(_hashed, "long")("depth", "context", "node"))
-    slots = hashed.groupBy(F.col("hash").bitwiseAND((1 << SLOT_BITS) - 1).alias("slot")).agg(
-        *(F.max_by(c, F.col("n") * 8 - F.col("depth")).alias(c) for c in ("hash", "one", "weight"))
-    )
-    found = slots.select("hash", F.col("one").cast("float"), F.col("weight").cast("float")).toArrow()
-    columns = [found.column(i).to_numpy() for i in range(3)]
-    return Trees(columns[0].view(np.uint64), columns[1], columns[2])
+    return levels
 
 
-def _frequent(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Words above the lowest power of two that at most FREQUENT_WORDS reach, sorted, with counts."""
-    size = F.floor(F.log2("n")).cast("int")
-    least, room = 64, FREQUENT_WORDS
-    for power, n in sorted(words.groupBy(size.alias("p")).count().collect(), reverse=True):
+def _predictions(levels: list[DataFrame]) -> DataFrame:
+    """The deepest nodes with `one`, the probability that the next bit is 1 by their whole path.
+
+    Every node adds its estimate to the sum of the shorter contexts, by its share of the weight
+    that they left. A node without counts predicts what the context before it does.
+    """
+    nodes = levels[-1].withColumns({"sum": F.lit(0.0), "rest": F.lit(1.0), "shorter_one": F.lit(0.5)})
+    for depth in range(DEPTH + 1):
+        if depth:
+            shorter = nodes.select(F.col("context").alias("shorter"), "node", "sum", "rest", F.col("one").alias("shorter_one"))
+            level = levels[DEPTH - depth].withColumn("shorter", F.col("context").bitwiseAND((1 << 8 * (depth - 1)) - 1))
+            nodes = level.join(shorter, ["shorter", "node"])
+        n, own = F.col("n0") + F.col("n1"), (F.col("n1") + 0.5) / (F.col("n0") + F.col("n1") + 1)
+        share = F.col("rest") * F.col("weight")
+        nodes = nodes.withColumns({
+            "sum": F.col("sum") + share * own, "rest": F.col("rest") - share,
+            "one": F.when(n > 0, F.col("sum") + F.col("rest") * own).otherwise(F.col("shorter_one")),
+        })
+    return nodes.select("context", "node", "one", "times0", "times1")
+
+
+def _scored_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From contexts with all their nodes: each code that occurs, how often, and the log10
+    probability of its last byte, which is the sum over its eight decisions."""
+    for batch in batches:
+        flat = batch.column(1).flatten()
+        node, one, *times = (flat.field(i).to_numpy() for i in range(4))
+        row = np.repeat(np.arange(len(batch)), batch.column(1).value_lengths().to_numpy())
+        path = np.zeros((len(batch), 512))
+        for k in range(8):
+            own = node >> k == 1
+            at, below = row[own], 2 * node[own]
+            path[at, below] = path[at, node[own]] + np.log10(1 - one[own])
+            path[at, below + 1] = path[at, node[own]] + np.log10(one[own])
+        context = batch.column(0).to_numpy()
+        for bit in (0, 1):
+            own = (node >= 128) & (times[bit] > 0)
+            leaf = 2 * node[own] + bit
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(context[row[own]] << 8 | leaf & 255), pa.array(times[bit][own]), pa.array(path[row[own], leaf])],
+                ["code", "times", "score"],
+            )
+
+
+def _code_scores(counts: DataFrame) -> DataFrame:
+    """Every code that occurs: code, times, and score (log10 probability of its last byte)."""
+    nodes = _predictions(_levels(counts)).groupBy("context").agg(F.collect_list(F.struct("node", "one", "times0", "times1")).alias("nodes"))
+    return saved(nodes.mapInArrow(_scored_codes, "code long, times long, score double"), "context-scores")
+
+
+class Scores:
+    """Codes and their scores, in order of the codes' hashes and with an index on the first bits."""
+
+    def __init__(self, codes: np.ndarray, scores: np.ndarray, bits: int):
+        hashes = tx.mix(codes)
+        order = np.argsort(hashes)
+        self.hashes, self.scores = np.append(hashes[order], ~np.uint64(0)), np.append(scores[order], 0.0)
+        self.shift = np.uint64(64 - bits)
+        self.first = np.searchsorted(hashes[order], np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
+
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The score of each code, 0 for an unknown one, and whether it is known."""
+        hashes = tx.mix(codes)
+        at = self.first[(hashes >> self.shift).astype(np.int64)]
+        going = np.flatnonzero(self.hashes[at] < hashes)
+        while len(going):
+            at[going] += 1
+            going = going[self.hashes[at[going]] < hashes[going]]
+        known = (self.hashes[at] == hashes) & (at < len(self.hashes) - 1)
+        return np.where(known, self.scores[at], 0.0), known
+
+
+def _frequent(rows: DataFrame, times: str, value: str, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Codes above the lowest power of two that at most `most` reach, sorted, with their values."""
+    size = F.floor(F.log2(times)).cast("int")
+    least, room = 64, most
+    for power, n in sorted(rows.groupBy(size.alias("p")).count().collect(), reverse=True):
         room -= n
         if room < 0:
             break
         least = power
-    found = words.where(F.col("n") >= F.lit(2.0**least)).select("code", "n").toArrow()
-    codes, counts = found.column(0).to_numpy().view(np.uint64), found.column(1).to_numpy()
+    found = rows.where(F.col(times) >= F.lit(2.0**least)).select("code", value).toArrow()
+    codes, values = found.column(0).to_numpy().view(np.uint64), found.column(1).to_numpy()
     order = np.argsort(codes)
-    return codes[order], counts[order]
+    return codes[order], values[order]
+
+
+def _lists(values: np.ndarray, text_of: np.ndarray, texts: int) -> pa.Array:
+    """The values of each text as a list."""
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(text_of, minlength=texts))])
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values.view(np.int64))
 
 
 def language_model_scores(
@@ -240,38 +256,41 @@ def language_model_scores(
         F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("body"), F.coalesce(training, F.lit(False)).alias("learns")
     )
     counts = saved(
-        own.where("learns").select("body").mapInArrow(_count, "kind int, code long, n long")
-        .groupBy("kind", "code").agg(F.sum("n").alias("n")), "corpus-counts",
+        own.select("body", "learns").mapInArrow(_count, "kind int, code long, n long, times long")
+        .groupBy("kind", "code").agg(F.sum("n").alias("n"), F.sum("times").alias("times")), "corpus-counts",
     )
     words = counts.where("kind = 1").select("code", "n")
     n, distinct = (x or 0 for x in words.agg(F.sum("n"), F.count("*")).first())
     floor = SMOOTHING / (n + SMOOTHING * (distinct + 1)) if n else 1.0
-    model = spark.sparkContext.broadcast((_table(_levels(counts.where("kind = 0"))), _frequent(words)))
+    code_scores = _code_scores(counts.where("kind = 0"))
+    model = spark.sparkContext.broadcast((
+        Scores(*_frequent(code_scores, "times", "score", 1 << SLOT_BITS), SLOT_BITS), _frequent(words, "n", "n", FREQUENT_WORDS)
+    ))
 
     def score(texts: pa.Array) -> pa.Array:
-        trees, (frequent, times) = model.value
+        known_codes, (frequent, times) = model.value
         out = []
         for part in tx.chunks(texts, SCAN_BYTES):
             codes, sizes = contexts(part)
-            scores = np.add.reduceat(trees.log10(codes), np.cumsum(sizes) - sizes)
+            scores, known = known_codes.find(codes)
             found = tx.words(*tx.utf8(part))
             hashes = np.insert(found.hashes, found.first[1:], np.uint64(END_WORD))
             text_of = np.insert(found.text_of(), found.first[1:], np.arange(len(part)))
             at = np.minimum(np.searchsorted(frequent, hashes), max(len(frequent) - 1, 0))
             hit = frequent[at] == hashes if len(frequent) else np.zeros(len(hashes), bool)
             chance = np.log10((times[at[hit]] + SMOOTHING) * (floor / SMOOTHING))
-            rare = np.concatenate([[0], np.cumsum(np.bincount(text_of[~hit], minlength=len(part)))])
             out.append(pa.StructArray.from_arrays([
                 pa.array(np.diff(found.first) + 1),
                 pa.array(np.bincount(text_of[hit], minlength=len(part)).astype(np.int64)),
                 pa.array(np.bincount(text_of[hit], chance, minlength=len(part))),
-                pa.array(scores),
-                pa.ListArray.from_arrays(rare.astype(np.int32), hashes[~hit].view(np.int64)),
-            ], ["n_tokens", "n_known", "base_score", "score", "rare"]))
-        kind = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()), ("rare", pa.list_(pa.int64()))])
+                pa.array(np.add.reduceat(scores, np.cumsum(sizes) - sizes)),
+                _lists(hashes[~hit], text_of[~hit], len(part)),
+                _lists(codes[~known], np.repeat(np.arange(len(part)), sizes)[~known], len(part)),
+            ], ["n_tokens", "n_known", "base_score", "score", "rare", "rare_codes"]))
+        kind = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()), ("rare", pa.list_(pa.int64())), ("rare_codes", pa.list_(pa.int64()))])
         return pa.chunked_array(out, kind).combine_chunks() if out else pa.array([], kind)
 
-    kinds = "n_tokens long, n_known long, base_score double, score double, rare array<long>"
+    kinds = "n_tokens long, n_known long, base_score double, score double, rare array<long>, rare_codes array<long>"
     scored = saved(own.select(
         F.monotonically_increasing_id().alias("row"), "id", F.arrow_udf(score, kinds)("body").alias("s")
     ).select("row", "id", "s.*"), "text-scores")
@@ -281,8 +300,13 @@ def language_model_scores(
             F.sum(F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) * (floor / SMOOTHING))).alias("more"),
         )
     )
-    return scored.join(rare, "row", "left").select(
+    rare_codes = (
+        scored.select("row", F.explode("rare_codes").alias("code")).join(code_scores, "code")
+        .groupBy("row").agg(F.sum(code_scores["score"]).alias("more_score"))
+    )
+    return scored.join(rare, "row", "left").join(rare_codes, "row", "left").select(
         F.col("id").alias(id_col), "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("more", F.lit(0.0))).alias("base_score"), "score",
+        (F.col("base_score") + F.coalesce("more", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"),
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import string
+from math import lgamma, log, pi
 from random import Random
 
 import numpy as np
@@ -112,6 +113,49 @@ def test_language_model_prefers_its_own_kind_of_text(spark, docs, nothing):
     assert context_trees.language_model_scores(nothing, learns).count() == 0
 
 
+def test_context_trees_count_every_node(spark, monkeypatch):
+    """Scores equal brute force over all nodes, also when tasks receive few of them."""
+    monkeypatch.setattr(context_trees, "SLOT_BITS", 6)
+    texts = [prose(i, 12) for i in range(6)] + ["Quite another text", ""]
+    learnt, depths = texts[:5], range(context_trees.DEPTH + 1)
+
+    def decisions(text):
+        data = b"\xff" * context_trees.DEPTH + text.lower().encode() + b"\xff"
+        for i in range(context_trees.DEPTH, len(data)):
+            for k in range(8):
+                yield [(data[i - d : i], (data[i] | 256) >> (8 - k)) for d in depths], data[i] >> (7 - k) & 1
+
+    counts, below = {}, {}
+    for text in learnt:
+        for path, bit in decisions(text):
+            for d in depths:
+                counts.setdefault(path[d], [0, 0])[bit] += 1
+                below.setdefault(path[d], set()).update(path[d + 1 : d + 2])
+
+    def weighed(node):
+        """The node's own and its weighted log probability."""
+        a, b = counts[node]
+        own = lgamma(a + 0.5) + lgamma(b + 0.5) - lgamma(a + b + 1) - log(pi)
+        return own, np.logaddexp(own, sum(weighed(c)[1] for c in below[node])) - log(2) if below[node] else own
+
+    weights = {node: np.exp(own - log(2) - both) if below[node] else 1.0 for node in counts for own, both in [weighed(node)]}
+
+    def score(text):
+        total = 0
+        for path, bit in decisions(text):
+            chance, rest, last = 0, 1, 0.5
+            for node in filter(counts.get, path):
+                last = (counts[node][1] + 0.5) / (sum(counts[node]) + 1)
+                chance, rest = chance + rest * weights[node] * last, rest * (1 - weights[node])
+            chance += rest * last
+            total += np.log10(chance if bit else 1 - chance)
+        return total
+
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in context_trees.language_model_scores(table, F.col("doc_id") < len(learnt)).collect()}
+    assert found == {i: pytest.approx(score(text), rel=1e-5) for i, text in enumerate(texts)}
+
+
 def test_fingerprints_estimate_weighted_similarity(docs):
     one, other = prose(8, 300).split(), prose(9, 300).split()
     mixed = " ".join(one[:200] + other[:100])
