@@ -33,8 +33,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    surplus = near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    """Keep the document with the smallest id of every group linked at a similarity of 80 % or more."""
+    surplus = near_duplicates(docs, percent=80).where("not kept").select("doc_id").distinct()
     return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
 
 

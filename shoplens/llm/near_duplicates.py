@@ -27,8 +27,9 @@ from shoplens.llm.components import connected_components
 from shoplens.llm.storage import saved
 
 SHINGLE_WORDS = 5
-THRESHOLD_PERCENT = 85
-BANDS, ROWS = 20, 5
+THRESHOLD_PERCENT = 80
+# A pair at the threshold shares no band with a probability of (1 - 0.8 ** 5) ** 24, below MISS.
+BANDS, ROWS = 24, 5
 # Hash functions in a signature; the first ones make up the bands.
 HASHES = 256
 BATCH = 32

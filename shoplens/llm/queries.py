@@ -27,8 +27,8 @@ def _held_out(folds: int, fold: int) -> Column:
 
 
 def document_components(spark: SparkSession, path: str) -> DataFrame:
-    """Near-duplicate groups of all documents: set size, smallest linked id, and which one stays."""
-    return near_duplicates(_documents(spark, path))
+    """Groups of documents at least 85 % alike: set size, smallest linked id, and which one stays."""
+    return near_duplicates(_documents(spark, path), percent=85)
 
 
 def document_tokens(spark: SparkSession, path: str) -> DataFrame:

@@ -12,8 +12,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shoplens.llm import byte_bpe, context_trees, host_rules, language, line_quality, mixing, near_duplicates
-from shoplens.llm import secrets, toxicity, weighted_sampling
+from shoplens.llm import queries, secrets, toxicity, weighted_sampling
 from shoplens.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, kept string"
@@ -47,7 +48,8 @@ def texts_of(docs) -> dict:
     return {r.doc_id: r.text for r in docs.collect()}
 
 
-def test_near_duplicates_equal_brute_force(docs, nothing):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_equal_brute_force(docs, nothing, percent):
     texts = texts_of(docs)
     sets = {}
     for i, text in texts.items():
@@ -57,15 +59,24 @@ def test_near_duplicates_equal_brute_force(docs, nothing):
     for _ in sets:
         for a in sets:
             for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     smallest[a] = min(smallest[a], smallest[b])
-    found = {r.doc_id: r for r in near_duplicates.near_duplicates(docs).collect()}
+    found = {r.doc_id: r for r in near_duplicates.near_duplicates(docs, percent=percent).collect()}
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in found.items()} == {
         i: (len(sets[i]), smallest[i], smallest[i] == i) for i in sets
     }
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_corpus_drops_copies_that_are_83_percent_alike(spark, scratch_dir):
+    words = prose(6, 100).split()
+    rows = [(1, " ".join(words)), (2, " ".join(words[:-9] + [f"other{i}" for i in range(9)]))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, table, scratch_dir).collect()] == [1]
+    table.write.parquet(f"{scratch_dir}/documents.parquet")
+    assert queries.document_components(spark, scratch_dir).where("kept").count() == 2
+
+
 def test_near_copies_in_one_bucket_are_all_linked(spark):
     """Many copies of one text, each with its own edits: a group that no single pivot links."""
     base = prose(5, 120).split()
