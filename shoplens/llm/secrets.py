@@ -1,8 +1,8 @@
 """Secrets in texts: known formats by pattern, others by character Markov models.
 
 Two models, of random strings and of ordinary identifiers, hold the log-probability of each
-character after the one before it. A long run of identifier characters is a secret when the
-random model explains it better by a wide enough margin.
+character after the one before it. A stretch of a long run of identifier characters is a secret
+when the random model explains it better by a wide enough margin.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ WIDTH = len(ALPHABET) + 1
 MARGIN, SMOOTHING = 10.0, 0.5
 MASK = "[secret]"
 SPANS = "array<struct<start:int,kind:string,end:int>>"
+STRETCHES = "array<struct<start:int,end:int>>"
 
 
 def _pair(text: Column, at: Column) -> Column:
@@ -49,8 +50,8 @@ def train(samples: DataFrame) -> list[float]:
     return [chance(True, pair) - chance(False, pair) for pair in range(WIDTH**2)]
 
 
-def _found(text: Column, pattern: str, kind: str, group: int, wanted) -> Column:
-    """Spans of the leftmost matches that do not overlap, if `wanted` holds for the group's text.
+def _found(text: Column, pattern: str, kind: str, group: int, stretches) -> Column:
+    """Spans in the leftmost matches that do not overlap: `stretches` of the match and the group's text.
 
     The lengths of the matches and of the text between them add up to their positions.
     """
@@ -62,28 +63,71 @@ def _found(text: Column, pattern: str, kind: str, group: int, wanted) -> Column:
     def step(state: Column, piece: Column) -> Column:
         start = state["at"] + piece["between"]
         end = start + F.coalesce(F.length(piece["hit"]), F.lit(0))
-        span = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))).cast(SPANS)
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.when(wanted(piece["value"]), span).otherwise(nothing)).alias("spans"))
+        span = lambda s: F.struct((start + s["start"]).alias("start"), F.lit(kind).alias("kind"), (start + s["end"]).alias("end"))
+        own = F.transform(stretches(piece["hit"], piece["value"]), span).cast(SPANS)
+        return F.struct(end.alias("at"), F.concat(state["spans"], F.coalesce(own, nothing)).alias("spans"))
 
     start = F.struct(F.lit(0).alias("at"), nothing.alias("spans"))
     return F.when(text.rlike(pattern), F.aggregate(pieces, start, step, lambda state: state["spans"])).otherwise(nothing)
 
 
+def _stretch(start: Column, end: Column) -> Column:
+    return F.array(F.struct(start.alias("start"), end.alias("end"))).cast(STRETCHES)
+
+
 def base_spans(text: Column) -> Column:
     """Spans (start, kind, end) of the known formats."""
+    def whole(least: int):
+        return lambda hit, value: F.when(F.length(value) >= least, _stretch(F.lit(0), F.length(hit)))
+
     return F.concat(*(
-        _found(text, pattern, kind, group, lambda value, least=least: F.length(value) >= least)
+        _found(text, pattern, kind, group, whole(least))
         for kind, pattern, group, least in FORMATS
     ))
 
 
 def random_spans(text: Column, ratios: list[float]) -> Column:
-    """Spans of runs that look random to the character models."""
+    """Spans of the stretches of long runs that look random to the character models.
+
+    The ratios of a run are summed from left to right. The sum restarts when it is used up, or
+    when it has fallen by MARGIN from a peak that makes a secret, which ends there. A secret
+    reaches to the next separators, so that none of its first or last characters is left out.
+    """
     model = F.split(F.lit(",".join(f"{x:.4f}" for x in ratios)), ",").cast("array<double>")
 
-    def random(run: Column) -> Column:
-        steps = F.sequence(F.lit(2), F.length(run))
-        return F.aggregate(steps, F.lit(0.0), lambda total, at: total + F.get(model, _pair(run, at))) >= MARGIN
+    def step(state: Column, pair: Column) -> Column:
+        total = state["total"] + pair["ratio"]
+        ends = (state["peak"] >= MARGIN) & (total <= state["peak"] - MARGIN)
+        restarts = ends | (total <= 0)
+        return F.struct(
+            F.when(restarts, 0.0).otherwise(total).alias("total"),
+            F.when(restarts, 0.0).otherwise(F.greatest(state["peak"], total)).alias("peak"),
+            F.when(restarts, pair["at"] - 1).otherwise(state["start"]).alias("start"),
+            F.when(restarts | (total > state["peak"]), pair["at"]).otherwise(state["end"]).alias("end"),
+            F.when(ends, F.concat(state["found"], _stretch(state["start"], state["end"]))).otherwise(state["found"]).alias("found"),
+        )
+
+    def random(run: Column, _: Column) -> Column:
+        pairs = F.transform(F.sequence(F.lit(2), F.length(run)), lambda at: F.struct(at.alias("at"), F.get(model, _pair(run, at)).alias("ratio")))
+        start = F.struct(
+            F.lit(0.0).alias("total"), F.lit(0.0).alias("peak"), F.lit(0).alias("start"), F.lit(1).alias("end"), F.array().cast(STRETCHES).alias("found")
+        )
+        found = F.aggregate(pairs, start, step, lambda s: F.when(
+            s["peak"] >= MARGIN, F.concat(s["found"], _stretch(s["start"], s["end"]))
+        ).otherwise(s["found"]))
+        return F.aggregate(F.transform(found, lambda s: widened(run, s)), F.array().cast(STRETCHES), joined)
+
+    def widened(run: Column, s: Column) -> Column:
+        # Letters on from the first one; -1 where a separator comes first, which is then left out.
+        letters = lambda text: F.length(F.regexp_extract(text, "^[A-Za-z0-9+]*", 0)) - 1
+        before, after = F.reverse(F.substring(run, F.lit(1), s["start"] + 1)), F.substring(run, s["end"], F.length(run))
+        more = F.when(s["end"] < F.length(run), letters(after)).otherwise(0)
+        return F.struct((s["start"] - letters(before)).alias("start"), (s["end"] + more).alias("end"))
+
+    def joined(before: Column, s: Column) -> Column:
+        last = F.get(before, F.size(before) - 1)
+        longer = F.concat(F.slice(before, F.lit(1), F.size(before) - 1), _stretch(last["start"], s["end"]))
+        return F.when(last["end"] >= s["start"], longer).otherwise(F.concat(before, _stretch(s["start"], s["end"])))
 
     return _found(text, CANDIDATE, "random", 0, random)
 

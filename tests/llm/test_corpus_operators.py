@@ -198,6 +198,17 @@ def test_secrets_by_pattern_and_by_character_models(spark, docs, nothing):
     assert secrets.train(secrets.labelled_strings(nothing)) == [0.0] * secrets.WIDTH**2
 
 
+def test_secrets_inside_longer_runs(spark):
+    """The credentials are made up for this test."""
+    key, other, path = "q7Xv2LkP9sTz4RbWm8YdJ3nF", "Zk4Wq8TnB6vLx2RsD9yHc5Gm", "korite/musani/bako/loteri/sanimu/korimusa/tebalo/nisako/rimute/baloni"
+    rows = [(1, f"see {path}/{key} now"), (2, f"{key}/{path}/{path}/{other}"), (3, f"{path}/2024/{path}")]
+    paths = spark.createDataFrame([(f"{prose(i, 15)} {1990 + i % 40} {prose(-i, 15)}".replace(" ", "/"),) for i in range(1000)], "text string")
+    ratios = secrets.train(secrets.labelled_strings(paths))
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string"), ratios)
+    clean = {r.doc_id: r.clean for r in found.select("doc_id", secrets.masked(F.col("text"), F.col("spans")).alias("clean")).collect()}
+    assert clean == {1: f"see {path}/[secret] now", 2: f"[secret]/{path}/{path}/[secret]", 3: rows[2][1]}
+
+
 def test_mix_reaches_its_targets(docs, nothing):
     plan = mixing.mixing_plan(docs).collect()
     total = sum(r.size for r in plan)
