@@ -132,6 +132,19 @@ def random_spans(text: Column, ratios: list[float]) -> Column:
     return _found(text, CANDIDATE, "random", 0, random)
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of the spans, so that all other positions stay."""
+    def step(state: Column, span: Column) -> Column:
+        start = F.greatest(state["at"], span["start"])
+        gap = F.substring(text, state["at"] + 1, start - state["at"])
+        blank = F.repeat(F.lit(" "), F.greatest(span["end"] - start, F.lit(0)))
+        return F.struct(F.greatest(start, span["end"]).alias("at"), F.concat(state["out"], gap, blank).alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    done = F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, done).otherwise(text)
+
+
 def _in_order(spans: Column) -> Column:
     """By start, then by kind: the known formats as listed, random runs last."""
     ranks = F.create_map(*(F.lit(x) for i, k in enumerate([*(f[0] for f in FORMATS), "random"]) for x in (k, i)))
@@ -142,14 +155,13 @@ def _in_order(spans: Column) -> Column:
 def find_secrets(docs: DataFrame, ratios: list[float], text_col: str = "text", base: str = "base_spans", spans: str = "spans") -> DataFrame:
     """Add the spans of the known formats and all spans, each an array of (start, kind, end).
 
-    Positions count characters from 0, the end is exclusive. A random run that overlaps a
-    known format is not reported again. A null text has no spans. Columns of the new names
+    Positions count characters from 0, the end is exclusive. Random runs are
+    looked for in what the known formats leave of the text. A null text has no spans. Columns of the new names
     are replaced; all others pass unchanged.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     found = docs.withColumn(base, _in_order(base_spans(text)))
-    free = F.filter(random_spans(text, ratios), lambda r: ~F.exists(F.col(base), lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
-    return found.withColumn(spans, _in_order(F.concat(base, free)))
+    return found.withColumn(spans, _in_order(F.concat(base, random_spans(_blanked(text, F.col(base)), ratios))))
 
 
 def masked(text: Column, spans: Column, mask: str = MASK) -> Column:

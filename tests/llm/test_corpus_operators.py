@@ -209,6 +209,14 @@ def test_secrets_inside_longer_runs(spark):
     assert clean == {1: f"see {path}/[secret] now", 2: f"[secret]/{path}/{path}/[secret]", 3: rows[2][1]}
 
 
+def test_secret_beside_a_known_format(spark, docs):
+    """The credentials are made up for this test."""
+    access, key = "AKIA" + "B7" * 8, "q7Xv2LkP9sTz4RbWm8YdJ3nFhG5cVt1KxQ6pZw0B"
+    made_up = spark.createDataFrame([(1, f"ñ {access}/{key} end")], "doc_id long, text string")
+    found = secrets.find_secrets(made_up, secrets.train(secrets.labelled_strings(docs))).first()
+    assert [tuple(s) for s in found.spans] == [(2, "access", 22), (23, "random", 63)]
+
+
 def test_mix_reaches_its_targets(docs, nothing):
     plan = mixing.mixing_plan(docs).collect()
     total = sum(r.size for r in plan)
