@@ -11,6 +11,9 @@ import base64
 import codecs
 import os
 import re
+from array import array
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +21,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import text as tx
+from shoplens.llm.units import SharedModel, UnitIds
 
 # Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = (
@@ -30,8 +34,6 @@ BYTE_CHARACTERS = "".join(chr(0x100 + b) for b in range(256))
 OTHER_SPACE = re.compile(
     rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80"
 )
-# Encoded units that a task keeps for reuse before it starts anew.
-CACHED_UNITS = 400_000
 
 
 def read_ranks(path: str | None = None) -> list[bytes]:
@@ -62,54 +64,35 @@ def serialise_model(tokens: list[bytes]) -> bytes:
     return out.SerializeToString()
 
 
-class Encoder:
-    """Encodes texts unit by unit, remembering the units it has met.
+class PieceEncoder:
+    """Encodes units: a word with the white space character before it, or the white space before that.
 
-    A unit is a word with the white space character before it, or the white space before
-    that. Pieces never reach across units, except around white space outside ASCII, so a
-    text that has some is one unit.
+    Pieces never reach across units, except around white space outside ASCII, so a text that
+    has some is one unit.
     """
 
     def __init__(self, model: bytes):
         import regex
         import sentencepiece
 
-        self.known: dict[bytes, bytes] = {}
         self.split = regex.compile(SPLIT_PATTERN.replace(r"\s", r"\p{White_Space}")).findall
-        self.encode_pieces = sentencepiece.SentencePieceProcessor(model_proto=model).encode
+        self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+        # The bytes of each id; the unknown piece stands for none.
+        pieces = map(self.processor.id_to_piece, range(self.processor.get_piece_size() - 1))
+        self.surface = [bytes(ord(c) - 0x100 for c in piece) for piece in pieces] + [b""]
 
-    def _learn(self, units: list[bytes]) -> None:
+    def encode_units(self, units: list[bytes]) -> Iterator[bytes]:
         pieces = [self.split(unit.decode()) for unit in units]
         flat = [p for own in pieces for p in own]
-        if len(self.known) + len(units) > CACHED_UNITS:
-            self.known.clear()
-        ids = self.encode_pieces(as_characters("\0".join(flat).encode()).split(BYTE_CHARACTERS[0])) if flat else []
+        encode = self.processor.encode
+        ids = encode(as_characters("\0".join(flat).encode()).split(BYTE_CHARACTERS[0])) if flat else []
         if len(ids) != len(flat):  # some piece has a zero byte itself
-            ids = self.encode_pieces([as_characters(p.encode()) for p in flat])
+            ids = encode([as_characters(p.encode()) for p in flat])
         at = 0
-        for unit, own in zip(units, pieces):
-            self.known[unit] = np.array([i for x in ids[at : at + len(own)] for i in x], np.int32).tobytes()
+        for own in pieces:
+            yield array("i", (i for x in ids[at : at + len(own)] for i in x)).tobytes()
             at += len(own)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in one array, and the number of ids of each text."""
-        data, offsets = tx.utf8(texts)
-        starts, first = _units(data, offsets)
-        ends = np.append(starts[1:], len(data))
-        _, example, which = np.unique(tx.span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        raw = data.tobytes()
-        units = [raw[a:b] for a, b in zip(starts[example].tolist(), ends[example].tolist())]
-        if len(self.known) + len(units) > CACHED_UNITS:
-            self.known.clear()
-        if new := [u for u in units if u not in self.known]:
-            self._learn(new)
-        ids = [self.known[u] for u in units]
-        sizes = np.array([len(x) for x in ids], np.int64) // 4
-        places = np.cumsum(sizes) - sizes
-        total = np.concatenate([[0], np.cumsum(sizes[which])])
-        values = tx.gather_spans(np.frombuffer(b"".join(ids), np.int32), places[which], sizes[which])
-        return values, np.diff(total[first])
-
 
 def _units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where units start, and the index of each text's first unit (with the end)."""
@@ -128,7 +111,27 @@ def _units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts, np.searchsorted(starts, offsets)
 
 
-_ENCODERS: dict[int, Encoder] = {}
+@lru_cache(maxsize=1)
+def _encoder(model: SharedModel) -> tuple[PieceEncoder, UnitIds]:
+    pieces = PieceEncoder(model.read())
+    return pieces, UnitIds(pieces.encode_units)
+
+
+def _encoded(texts: pa.Array, model: SharedModel) -> pa.Array:
+    _, known = _encoder(model)
+    sizes, values = [np.zeros(1, np.int64)], [np.zeros(0, np.int32)]
+    for part in tx.chunks(texts, 1 << 21):
+        data, offsets = tx.utf8(part)
+        ids, counts = known.ids(data, *_units(data, offsets))
+        sizes.append(counts)
+        values.append(ids)
+    return pa.ListArray.from_arrays(np.cumsum(np.concatenate(sizes)).astype(np.int32), np.concatenate(values))
+
+
+def _decoded(lists: pa.Array, model: SharedModel) -> pa.Array:
+    token = _encoder(model)[0].surface.__getitem__
+    values, offsets = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_pylist()
+    return pa.array([b"".join(map(token, values[a:b].tolist())) for a, b in zip(offsets, offsets[1:])], pa.binary())
 
 
 def encode(spark: SparkSession, text: Column, tokens: list[bytes]) -> Column:
@@ -137,29 +140,30 @@ def encode(spark: SparkSession, text: Column, tokens: list[bytes]) -> Column:
     Special tokens are not recognised: their strings are ordinary text. The model that
     tasks receive has the vocabulary's size.
     """
-    shared = spark.sparkContext.broadcast(serialise_model(tokens))
+    model = SharedModel(spark, serialise_model(tokens))
 
     def run(texts: pa.Array) -> pa.Array:
-        if id(shared) not in _ENCODERS:
-            _ENCODERS.clear()
-            _ENCODERS[id(shared)] = Encoder(shared.value)
-        parts = [_ENCODERS[id(shared)].encode(part) for part in tx.chunks(texts, 1 << 21)]
-        sizes = np.concatenate([[0], *(n for _, n in parts)])
-        values = np.concatenate([np.zeros(0, np.int32), *(v for v, _ in parts)])
-        return pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), values)
+        return _encoded(texts, model)
 
     return F.arrow_udf(run, "array<int>")(text)
 
 
 def decode(spark: SparkSession, ids: Column, tokens: list[bytes]) -> Column:
     """The bytes (binary) that token ids stand for; null or no ids give no bytes."""
-    shared = spark.sparkContext.broadcast(tokens)
+    model = SharedModel(spark, serialise_model(tokens))
 
     def run(lists: pa.Array) -> pa.Array:
-        token = shared.value.__getitem__
-        values, out = lists.values.to_numpy(zero_copy_only=False), []
-        for start, end in zip(lists.offsets[:-1].to_pylist(), lists.offsets[1:].to_pylist()):
-            out.append(b"".join(map(token, values[start:end].tolist())))
-        return pa.array(out, pa.binary())
+        return _decoded(lists, model)
 
     return F.arrow_udf(run, "binary")(F.coalesce(ids, F.array().cast("array<int>")))
+
+
+def encode_and_decode(spark: SparkSession, text: Column, tokens: list[bytes]) -> Column:
+    """`encode` and `decode` of its ids in one Python step: a struct of `ids` and `decoded`."""
+    model = SharedModel(spark, serialise_model(tokens))
+
+    def run(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, model)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, model)], ["ids", "decoded"])
+
+    return F.arrow_udf(run, "ids array<int>, decoded binary")(text)

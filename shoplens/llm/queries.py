@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import language, line_quality, toxicity
-from shoplens.llm.byte_bpe import decode, encode, read_ranks
+from shoplens.llm import byte_bpe, language, line_quality, piece_bpe, toxicity
 from shoplens.llm.context_trees import language_model_scores
 from shoplens.llm.host_rules import apply_rules
 from shoplens.llm.mixing import mixing_plan
@@ -31,15 +30,26 @@ def document_components(spark: SparkSession, path: str) -> DataFrame:
     return near_duplicates(_documents(spark, path), percent=85)
 
 
+def _token_digests(found: DataFrame) -> DataFrame:
+    """Digests of the token ids and of the text decoded from them, given (doc_id, tokens)."""
+    written = F.array_join(F.col("tokens.ids").cast("array<string>"), " ")
+    return found.select(
+        "doc_id", F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(written.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("tokens.decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
 def document_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Encode every text with the 50k byte-level vocabulary and decode the ids again."""
-    tokens = read_ranks()
-    ids = _documents(spark, path).select("doc_id", encode(spark, F.col("text"), tokens).alias("ids"))
-    return ids.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(decode(spark, F.col("ids"), tokens), 256).alias("decoded_sha256"),
-    )
+    tokens = byte_bpe.encode_and_decode(spark, F.col("text"), byte_bpe.read_ranks())
+    return _token_digests(_documents(spark, path).select("doc_id", tokens.alias("tokens")))
+
+
+def document_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """Encode every text with the 32k sentencepiece vocabulary, with an end id, and decode the ids again."""
+    tokens = piece_bpe.encode_and_decode(spark, F.col("text"), piece_bpe.read_model())
+    return _token_digests(_documents(spark, path).select("doc_id", tokens.alias("tokens")))
 
 
 def document_probabilities(spark: SparkSession, path: str) -> DataFrame:
