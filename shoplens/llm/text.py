@@ -71,9 +71,14 @@ def _powers(log_size: int) -> tuple[np.ndarray, np.ndarray]:
     return grow(_BASE), grow(_BASE_INVERSE)
 
 
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and their inverses, for at least `size` values."""
+    return _powers(max(20, int(size).bit_length()))
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the bytes from each start to its end."""
-    up, down = _powers(max(20, int(len(data)).bit_length()))
+    up, down = powers(len(data))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(data * up[: len(data)], out=total[1:])
     return mix((total[ends] - total[starts]) * down[starts])
