@@ -5,13 +5,11 @@ checkpoint folder, so a stopped query resumes where it left off.
 
 Distinct counts are not available as streaming aggregates, so the stateful
 step aggregates per fine key (month x order x user, or day x session), which
-spreads state over the cluster by key. Each micro-batch's updated keys are
-written to their own folder named by batch id; a batch replayed after a
-restart overwrites exactly that folder, so nothing is lost or counted twice.
-The update log is partitioned by month, and published totals are recomputed
-only for the months the batch touched (reading only those months' folders),
-from the latest value of each key, and swapped in with a dynamic partition
-overwrite.
+spreads state over the cluster by key. A table of the latest value of each key is
+kept by month. Each micro-batch reads and replaces only the months it touches, in
+that table and in the published totals, so its work does not grow with the number
+of batches before it. Months are replaced at once, and a batch that is replayed
+after a restart changes nothing.
 """
 
 from __future__ import annotations
@@ -20,9 +18,13 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shoplens.functions.columns import utc_date
+from shoplens.functions.columns import utc_date, utc_month
 from shoplens.operators import model
+from shoplens.operators.refresh import newest_rows
+from shoplens.session import run_dir
+from shoplens.sources import versions
 from shoplens.sources.schemas import RAW_SCHEMAS
 from shoplens.sources.tables import table_path
 
@@ -49,64 +51,40 @@ def stream_table(
     return reader.load(location)
 
 
-def latest_per_key(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """The value each key had in the newest batch that updated it."""
-    latest = F.max_by(F.struct(*values), F.col("batch_id"))
-    return updates.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
 def keyed_update_sink(
     out_dir: str,
     keys: list[str],
-    values: list[str],
     partition_of: Callable[[], Column],
     summarize: Callable[[DataFrame], DataFrame],
 ) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function: log the batch's updated keys, then republish the summary
-    rows of every output partition (a month) that the batch touched."""
+    """foreachBatch function: bring the latest value of each key up to date, then republish the
+    summary rows of every partition (a month) that the batch touched."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # The update log and the list of months both read the batch: compute it once.
-        batch = batch.persist()
-        (
-            batch.select(*keys, *values, partition_of().alias("_part"))
-            .write.mode("overwrite").partitionBy("_part")
-            .parquet(f"{out_dir}/updates/batch_id={batch_id}")
-        )
-        # The months one batch touches are bounded by the calendar, so the list is small;
-        # it prunes the update log to those months' folders at the scan.
-        touched = [r[0] for r in batch.select(partition_of()).distinct().collect()]
-        batch.unpersist()
-        if not touched:
-            return
-        updates = spark.read.parquet(f"{out_dir}/updates").where(F.col("_part").isin(touched))
-        current = latest_per_key(updates, keys, values)
-        (
-            # Published rows are few per month (one per month or day): one file per month.
-            summarize(current).withColumn("_part", partition_of()).repartition("_part")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_part")
-            .parquet(f"{out_dir}/published")
-        )
+        spark, state = batch.sparkSession, f"{out_dir}/keys"
+        # The list of months and the new state both read the batch: compute it once.
+        staged = run_dir(spark, "batch")
+        batch.withColumn("_age", F.lit(1)).write.parquet(staged)
+        batch = spark.read.schema(T.StructType([*batch.schema.fields, T.StructField("_age", T.IntegerType())])).parquet(staged)
+        # The months one batch touches are bounded by the calendar, so the list is small.
+        touched = [r[0] for r in batch.select(versions.part_name(partition_of())).distinct().collect()]
+        stored = T.StructType([f for f in batch.schema.fields if f.name != "_age"])
+        known = versions.read_partitions(spark, state, stored, touched).withColumn("_age", F.lit(0))
+        current = newest_rows(known.unionByName(batch), keys, "_age").drop("_age")
+        versions.replace_partitions(current, state, batch_id, partition_of())
+        current = versions.read_partitions(spark, state, stored, touched)
+        versions.replace_partitions(summarize(current), f"{out_dir}/published", batch_id, partition_of())
 
     return write
 
 
-MONTHLY_PUBLISHED = "order_month date, revenue double, orders bigint, users bigint, _part date"
-DAILY_PUBLISHED = "event_date date, events bigint, anonymous_events bigint, sessions bigint, _part date"
-
-
-def _prepare_published(spark: SparkSession, out_dir: str, schema: str) -> None:
-    """Create the published table (empty) so it can be read before any batch wrote to it."""
-    spark.createDataFrame([], schema).write.mode("append").partitionBy("_part").parquet(
-        f"{out_dir}/published"
-    )
+MONTHLY_PUBLISHED = "order_month date, revenue double, orders bigint, users bigint"
+DAILY_PUBLISHED = "event_date date, events bigint, anonymous_events bigint, sessions bigint"
 
 
-def _read_published(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{out_dir}/published")
+def read_published(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    """The totals published so far; a month is never seen half-way."""
+    return versions.read_partitions(spark, f"{out_dir}/published", T.StructType.fromDDL(schema))
 
 
 def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
@@ -119,15 +97,25 @@ def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkp
     query.awaitTermination()
 
 
-def monthly_revenue_stream(
-    items: DataFrame, orders: DataFrame, products: DataFrame, users: DataFrame, centers: DataFrame
-) -> DataFrame:
+def order_prices(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """What the revenue of an item needs of the static tables, joined once and saved for all batches:
+    (order_id, user_id, order_month) of orders with a known user, and (product_id, retail_price)."""
+    static = {n: spark.read.schema(RAW_SCHEMAS[n]).parquet(table_path(path, n)) for n in ["shop_orders", "products", "shop_users"]}
+    users = static["shop_users"].select(F.col("id").alias("user_id"))
+    heads = static["shop_orders"].join(users, "user_id").select("order_id", "user_id", utc_month(F.col("created_at")).alias("order_month"))
+    target = run_dir(spark, "order-heads")
+    heads.write.parquet(target)
+    prices = static["products"].select(F.col("id").alias("product_id"), "retail_price")
+    return spark.read.schema(heads.schema).parquet(target), prices
+
+
+def monthly_revenue_stream(items: DataFrame, heads: DataFrame, prices: DataFrame) -> DataFrame:
     """Streaming revenue per (order month, order, user) from a stream of order items."""
-    sales = model.clean_sales(model.sales_wide(items, orders, products, users, centers))
     return (
-        sales.where(F.col("order_month").isNotNull())
+        items.select("order_id", "product_id").join(heads, "order_id").join(prices, "product_id")
+        .where(F.col("order_month").isNotNull())
         .groupBy("order_month", "order_id", "user_id")
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(F.sum("retail_price").alias("revenue"))
     )
 
 
@@ -144,17 +132,11 @@ def run_streaming_revenue(spark: SparkSession, path: str, out_dir: str, files_pe
 
     Returns the published monthly totals.
     """
-    static = {n: spark.read.schema(RAW_SCHEMAS[n]).parquet(table_path(path, n))
-              for n in ["shop_orders", "products", "shop_users", "distribution_centers"]}
     items = stream_table(spark, path, "order_items", files_per_batch=files_per_batch)
-    stream = monthly_revenue_stream(
-        items, static["shop_orders"], static["products"], static["shop_users"], static["distribution_centers"]
-    )
-    sink = keyed_update_sink(out_dir, ["order_month", "order_id", "user_id"], ["revenue"],
-                             lambda: F.col("order_month"), summarize_months)
-    _prepare_published(spark, out_dir, MONTHLY_PUBLISHED)
+    stream = monthly_revenue_stream(items, *order_prices(spark, path))
+    sink = keyed_update_sink(out_dir, ["order_month", "order_id", "user_id"], lambda: F.col("order_month"), summarize_months)
     run_to_end(stream, sink, f"{out_dir}/checkpoint")
-    return _read_published(spark, out_dir, MONTHLY_PUBLISHED).select("order_month", "revenue", "orders", "users")
+    return read_published(spark, out_dir, MONTHLY_PUBLISHED)
 
 
 def daily_session_stream(events: DataFrame) -> DataFrame:
@@ -182,13 +164,9 @@ def run_events_per_day(spark: SparkSession, path: str, out_dir: str,
                        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep daily event, anonymous-event and session counts current while events stream in."""
     stream = daily_session_stream(stream_table(spark, path, "web_events", files_per_batch=files_per_batch))
-    sink = keyed_update_sink(out_dir, ["event_date", "session_id"], ["events", "anonymous_events"],
-                             lambda: F.trunc("event_date", "month"), summarize_days)
-    _prepare_published(spark, out_dir, DAILY_PUBLISHED)
+    sink = keyed_update_sink(out_dir, ["event_date", "session_id"], lambda: F.trunc("event_date", "month"), summarize_days)
     run_to_end(stream, sink, f"{out_dir}/checkpoint")
-    return _read_published(spark, out_dir, DAILY_PUBLISHED).select(
-        "event_date", "events", "anonymous_events", "sessions"
-    )
+    return read_published(spark, out_dir, DAILY_PUBLISHED)
 
 
 def run_event_classification(spark: SparkSession, path: str, out_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -197,7 +175,10 @@ def run_event_classification(spark: SparkSession, path: str, out_dir: str, files
     The file sink commits each batch once in its metadata log, so a restarted
     query never writes an event twice or skips one.
     """
-    users = spark.read.schema(RAW_SCHEMAS["shop_users"]).parquet(table_path(path, "shop_users"))
+    # Every batch joins the users again: save the one column that it needs.
+    target = run_dir(spark, "user-ids")
+    spark.read.schema(RAW_SCHEMAS["shop_users"]).parquet(table_path(path, "shop_users")).select("id").write.parquet(target)
+    users = spark.read.schema("id long").parquet(target)
     events = stream_table(spark, path, "web_events", files_per_batch=files_per_batch)
     classified = model.classify_events(events, users)
     query = (
