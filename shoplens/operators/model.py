@@ -189,6 +189,17 @@ def sales_wide(
     return fulfillment_flags(item_measures(joined)).select(*SALES_COLUMNS)
 
 
+def sales_from_model(fact: DataFrame, users: DataFrame, products: DataFrame, centers: DataFrame) -> DataFrame:
+    """The wide sales table from the saved fact and dimensions: what `sales_wide` gives, without
+    joining items and orders again."""
+    buyers = users.select(
+        "user_id", *[F.col(c).alias(f"user_{c}") for c in ("gender", "age", "city", "state", "country", "traffic_source")],
+        "user_created_at",
+    )
+    details = products.join(centers, "distribution_center_id", "left")
+    return fact.join(buyers, "user_id").join(details, "product_id").select(*SALES_COLUMNS)
+
+
 def clean_sales(wide: DataFrame) -> DataFrame:
     """The analysis table: missing labels filled and the order's UTC month added."""
     return with_order_month(fill_missing_labels(wide)).select(*CLEAN_SALES_COLUMNS)

@@ -7,10 +7,13 @@ the month rows only.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import ratio
+from shoplens.session import work_dir
 
 
 def revenue_totals(sales: DataFrame) -> DataFrame:
@@ -197,26 +200,51 @@ def order_size_distribution(sales: DataFrame) -> DataFrame:
 CUBE_DIMENSIONS = ["order_month", "product_category", "user_country", "user_traffic_source"]
 
 
+def _levels(cells: DataFrame, counted: dict[str, str], without: tuple[str, ...] = (), always: tuple[str, ...] = ()) -> DataFrame:
+    """Add cells up to every level that has all dimensions in `always` and none of `without`.
+
+    `level` names the dimensions a row is split by ('' for the grand total), which tells a
+    subtotal from a missing value. `counted` maps each figure to its type.
+    """
+    free = [d for d in CUBE_DIMENSIONS if d not in without and d not in always]
+    sets = [[]]
+    for dimension in free:
+        sets += [[*s, dimension] for s in sets]
+    dimensions = [d for d in CUBE_DIMENSIONS if d not in without]
+    level = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in dimensions])
+    sums = [F.sum(c).cast(kind).alias(c) for c, kind in counted.items()]
+    sets = [[F.col(c) for c in (*always, *s)] for s in sets]
+    return cells.groupingSets(sets, *dimensions).agg(level.alias("level"), *sums)
+
+
 def sales_cube(sales: DataFrame) -> DataFrame:
     """Sales figures for every combination of month, category, country and source, with all subtotals.
 
-    `level` names the dimensions a row is split by ('' for the grand total), which tells a
-    subtotal from a missing value. Items collapse to one row per order and category before
-    the sixteen groupings multiply them.
+    Only small tables of cells are multiplied by the levels. An order has one month, country and
+    source, and a customer one country and source; so distinct orders and customers add up over
+    these, and are counted anew only where categories or months are left out.
     """
+    work_dir(sales.sparkSession)
+    month, category, country, source = CUBE_DIMENSIONS
+    figures = ["revenue", "gross_margin", "items", "returned_items"]
     orders = sales.groupBy(*CUBE_DIMENSIONS, "order_id", "user_id").agg(
         F.sum("revenue").alias("revenue"), F.sum("gross_margin").alias("gross_margin"),
         F.count(F.lit(1)).alias("items"), F.sum("is_returned").alias("returned_items"),
-    )
-    level = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_DIMENSIONS])
-    return orders.cube(*CUBE_DIMENSIONS).agg(
-        level.alias("level"),
-        F.sum("revenue").cast("decimal(28,6)").alias("revenue"),
-        F.sum("gross_margin").cast("decimal(28,6)").alias("gross_margin"),
-        F.sum("items").alias("items"), F.sum("returned_items").alias("returned_items"),
-        F.count_distinct("order_id").alias("orders"), F.count_distinct("user_id").alias("customers"),
-    ).select(
-        "level", *CUBE_DIMENSIONS, "revenue", "gross_margin", "items", "returned_items", "orders", "customers"
+    ).checkpoint()
+    cells = orders.groupBy(*CUBE_DIMENSIONS).agg(*[F.sum(c).alias(c) for c in figures], F.count(F.lit(1)).alias("orders"))
+    money = {"revenue": "decimal(28,6)", "gross_margin": "decimal(28,6)", "items": "long", "returned_items": "long"}
+    parts = [_levels(cells, money), _levels(cells, {"orders": "long"}, always=(category,))]
+    count = lambda rows, name, *dims: rows.distinct().groupBy(*dims).agg(F.count(F.lit(1)).alias(name))
+    whole = orders.select("order_id", month, country, source)
+    parts.append(_levels(count(whole, "orders", month, country, source), {"orders": "long"}, without=(category,)))
+    for kept in ([month, category], [month], [category], []):
+        buyers = count(orders.select("user_id", *kept, country, source), "customers", *kept, country, source)
+        left_out = tuple(d for d in (month, category) if d not in kept)
+        parts.append(_levels(buyers, {"customers": "long"}, without=left_out, always=tuple(kept)))
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    figures += ["orders", "customers"]
+    return every.groupBy("level", *CUBE_DIMENSIONS).agg(
+        *[F.sum(c).cast({**money, "orders": "long", "customers": "long"}[c]).alias(c) for c in figures]
     )
 
 

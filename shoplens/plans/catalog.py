@@ -102,6 +102,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "top_event_users": traffic.top_event_users,
     "sales_report_export": reports.sales_report_export,
     "report_csv_roundtrip": reports.report_csv_roundtrip,
+    "visit_revenue": traffic.visit_revenue,
+    "products_bought_together": sales.products_bought_together,
+    "month_end_reports": sales.month_end_reports,
+    "money_quantiles_by_range": profiling.money_quantiles_by_range,
     "percent_repair": reports.percent_repair,
     "monthly_report_date_filter": reports.monthly_report_date_filter,
     "report_date_bounds": reports.report_date_bounds,

@@ -9,7 +9,7 @@ from shoplens.operators import model, quality
 from shoplens.plans import common
 from shoplens.session import run_dir
 from shoplens.sources import files
-from shoplens.sources.schemas import RAW_SCHEMAS, SALES
+from shoplens.sources.schemas import SALES
 
 
 def raw_table_load(spark: SparkSession, path: str) -> DataFrame:
@@ -54,41 +54,37 @@ def return_flags_from_status(spark: SparkSession, path: str) -> DataFrame:
 
 def save_sales_model(spark: SparkSession, path: str, out_dir: str) -> dict[str, DataFrame]:
     """Write the three dimensions, the fact and the wide table as Parquet under `out_dir`,
-    register the five tables as views, and return them read back from storage."""
+    register the five tables as views, and return them read back from storage.
+
+    The rows of the fact and of the wide table are counted while they are written, and saved
+    side by side as `row_counts`.
+    """
     t = common.raw(spark, path, common.SALES_INPUTS)
     tables = {
         "dim_users": model.dim_users(t["shop_users"]),
         "dim_products": model.dim_products(t["products"]),
         "dim_distribution_centers": model.dim_distribution_centers(t["distribution_centers"]),
         "fact_order_items": model.order_item_fact(t["order_items"], t["shop_orders"], t["products"]),
-        "sales_analytics": model.sales_wide(
-            t["order_items"], t["shop_orders"], t["products"], t["shop_users"],
-            t["distribution_centers"],
-        ),
     }
-    saved = {}
+    saved, rows = {}, {}
+
+    def save(name: str, df: DataFrame) -> None:
+        rows[name] = files.export_table(df, f"{out_dir}/{name}", fmt="parquet")
+        saved[name] = spark.read.schema(df.schema).parquet(f"{out_dir}/{name}")
+
     for name, df in tables.items():
-        target = f"{out_dir}/{name}"
-        files.export_table(df, target, fmt="parquet")
-        saved[name] = spark.read.parquet(target)
+        save(name, df)
+    parts = [saved[n] for n in ("fact_order_items", "dim_users", "dim_products", "dim_distribution_centers")]
+    save("sales_analytics", model.sales_from_model(*parts))
     model.register_views(saved)
+    counts = [(rows["fact_order_items"], rows["sales_analytics"])]
+    files.export_table(spark.createDataFrame(counts, "n_fact long, n_sales_view long"), f"{out_dir}/row_counts", fmt="parquet")
     return saved
 
 
 def build_sales_model(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
-    """Model and save the star schema; returns the saved wide sales table.
-
-    The fact and wide row counts are saved side by side as `row_counts`.
-    """
-    target = out_dir or run_dir(spark, "sales_model")
-    saved = save_sales_model(spark, path, target)
-    files.export_table(sales_model_row_counts(saved), f"{target}/row_counts", fmt="parquet")
-    return saved["sales_analytics"]
-
-
-def sales_model_row_counts(saved: dict[str, DataFrame]) -> DataFrame:
-    """n_fact and n_sales_view of a saved model, side by side."""
-    return quality.grain_reconciliation(saved["fact_order_items"], saved["sales_analytics"])
+    """Model and save the star schema; returns the saved wide sales table."""
+    return save_sales_model(spark, path, out_dir or run_dir(spark, "sales_model"))["sales_analytics"]
 
 
 def event_user_classification(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
@@ -117,6 +113,3 @@ def sales_export_roundtrip(spark: SparkSession, path: str, out_dir: str | None =
     target = out_dir or run_dir(spark, "sales_export")
     files.export_table(common.wide(spark, path), target, fmt="csv")
     return files.read_typed_csv(spark, target, SALES)
-
-
-RAW_TABLE_NAMES = list(RAW_SCHEMAS)

@@ -770,6 +770,34 @@ def _profile_sql() -> str:
 
 RAW_PROFILE_SQL = _profile_sql()
 
+VISIT_REVENUE_SQL = _over_sales("""
+, clicks AS (SELECT DISTINCT * FROM tracked_clicks),
+owners AS (SELECT order_id, arg_min(visit_id, (created_at, id)) AS visit_id FROM clicks WHERE order_id IS NOT NULL GROUP BY order_id),
+earned AS (SELECT w.visit_id, count(DISTINCT s.order_id) AS orders, sum(s.revenue) AS revenue
+           FROM owners w JOIN sales s ON w.order_id = s.order_id GROUP BY w.visit_id),
+entries AS (SELECT visit_id, traffic_source FROM clicks
+            QUALIFY row_number() OVER (PARTITION BY visit_id ORDER BY sequence_number, id) = 1)
+SELECT e.visit_id, e.traffic_source AS entry_source, coalesce(w.orders, 0) AS orders, coalesce(w.revenue, 0) AS revenue
+FROM entries e LEFT JOIN earned w ON e.visit_id = w.visit_id""")
+
+BOUGHT_TOGETHER_SQL = _over_sales("""
+, baskets AS (SELECT DISTINCT order_id, product_id FROM sales),
+sizes AS (SELECT product_id, count(*) AS n FROM baskets GROUP BY product_id)
+SELECT a.product_id, b.product_id AS other_product_id, count(*) AS orders_together, any_value(x.n) AS product_orders,
+       any_value(y.n) AS other_product_orders,
+       count(*) * (SELECT count(DISTINCT order_id) FROM sales)::DOUBLE / (any_value(x.n)::DOUBLE * any_value(y.n)) AS lift
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN sizes x ON a.product_id = x.product_id JOIN sizes y ON b.product_id = y.product_id
+GROUP BY a.product_id, b.product_id""")
+
+MONTH_END_SQL = _over_sales("""
+, dated AS (SELECT *, CAST(date_trunc('month', timezone('UTC', item_returned_at)) AS DATE) AS returned_month FROM sales),
+runs AS (SELECT CAST(unnest(generate_series(min(order_month), greatest(max(order_month), max(returned_month)), INTERVAL 1 MONTH)) AS DATE) AS run_month FROM dated)
+SELECT run_month, order_month, count(*) AS items, sum(revenue) AS revenue,
+       count(*) FILTER (returned_month <= run_month) AS returned_items,
+       100.0 * count(*) FILTER (returned_month <= run_month) / count(*) AS return_rate_pct
+FROM runs JOIN dated ON order_month <= run_month GROUP BY run_month, order_month""")
+
 REFERENCE_SQL: dict[str, str] = {
     "bi_sales_cube": SALES_CUBE_SQL,
     "order_traffic_attribution": ORDER_ATTRIBUTION_SQL,
@@ -858,6 +886,9 @@ REFERENCE_SQL: dict[str, str] = {
     "top_event_users": TOP_EVENT_USERS_SQL,
     "events_per_day_stream": EVENTS_PER_DAY_SQL,
     "streaming_revenue_by_month": STREAMING_REVENUE_SQL,
+    "visit_revenue": VISIT_REVENUE_SQL,
+    "products_bought_together": BOUGHT_TOGETHER_SQL,
+    "month_end_reports": MONTH_END_SQL,
     "percent_repair": PERCENT_REPAIR_SQL,
     "monthly_report_date_filter": DATE_FILTER_SQL,
     "report_date_bounds": DATE_BOUNDS_SQL,

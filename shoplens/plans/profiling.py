@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import profile
+from shoplens.operators import profile, sketches
 from shoplens.plans import common
+from shoplens.session import run_dir
 from shoplens.sources.schemas import (
     MONEY_COLUMNS,
     NUMERIC_PROFILE_COLUMNS,
@@ -19,6 +20,18 @@ def raw_table_profile(spark: SparkSession, path: str) -> DataFrame:
     return profile.profile_tables(common.raw(spark, path))
 
 
+def save_money_summaries(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Save one small summary per money column and month; `sketches.range_quantiles` answers from them."""
+    found = sketches.monthly_summaries(common.analysis(spark, path), MONEY_COLUMNS)
+    found.write.parquet(out_dir)
+    return spark.read.schema(found.schema).parquet(out_dir)
+
+
+def money_quantiles_by_range(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Percentiles of each money column from every month to the last, read from saved summaries."""
+    return sketches.quantiles_since(save_money_summaries(spark, path, out_dir or run_dir(spark, "money-summaries")))
+
+
 def numeric_summary(spark: SparkSession, path: str) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of each numeric column."""
     return profile.describe_numeric(common.analysis_columns(spark, path, NUMERIC_PROFILE_COLUMNS), NUMERIC_PROFILE_COLUMNS)

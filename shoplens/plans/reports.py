@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import customers, dashboard, returns, revenue
+from shoplens.operators import customers, dashboard, model, returns, revenue
 from shoplens.plans import common
 from shoplens.session import run_dir
 from shoplens.sources import files
@@ -46,16 +46,12 @@ def build_reports(sales: DataFrame) -> dict[str, DataFrame]:
 
 def export_reports(spark: SparkSession, sales: DataFrame, out_dir: str) -> DataFrame:
     """Round and write the seven reports under `out_dir` (one folder each); returns
-    (report, rows) with the data rows found in each written file."""
+    (report, rows) with the data rows written to each."""
     counts = []
     for name, df in build_reports(sales).items():
         target = f"{out_dir}/{name}"
-        files.write_report(df, target, files.REPORT_COLUMNS[name], _ordering(name))
-        counts.append(
-            files.read_report(spark, target).agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(name).alias("report"), "rows")
-        )
-    return reduce(DataFrame.unionByName, counts)
+        counts.append((name, files.write_report(df, target, files.REPORT_COLUMNS[name], _ordering(name))))
+    return spark.createDataFrame(counts, "report string, rows long")
 
 
 # Columns of the analysis table that the seven reports read.
@@ -97,9 +93,14 @@ def dashboard_from_report_files(spark: SparkSession, report_dir: str) -> DataFra
 
 
 def report_csv_roundtrip(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
-    """Write the seven reports, read them back by column name and count rows, columns and NULL fields."""
+    """Write the seven reports, read them back by column name and count rows, columns and NULL fields.
+
+    The reports, with percent columns derived and repaired, can then be queried by name. The
+    counts describe the files as written.
+    """
     report_dir = out_dir or run_dir(spark, "report_roundtrip")
     sales_report_export(spark, path, report_dir)
+    model.register_views(read_reports(spark, report_dir))
     summaries = []
     for name in files.REPORT_COLUMNS:
         df = files.read_report(spark, f"{report_dir}/{name}")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import products, returns, revenue
+from shoplens.operators import baskets, month_end, products, returns, revenue
 from shoplens.operators.events import approx_distinct
 from shoplens.plans import common
+from shoplens.session import run_dir
 
 
 def revenue_totals(spark: SparkSession, path: str) -> DataFrame:
@@ -64,6 +65,21 @@ def product_stock_ledger(spark: SparkSession, path: str) -> DataFrame:
     return products.stock_ledger(common.table(spark, path, "inventory_items"))
 
 
+def products_bought_together(spark: SparkSession, path: str) -> DataFrame:
+    """Pairs of products bought in the same order, for cross-selling."""
+    return baskets.products_bought_together(common.analysis(spark, path))
+
+
+def month_end_reports(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Revenue and returns by order month as known at each month's end.
+
+    With the same `out_dir` a later call adds the months since then and leaves published ones alone.
+    """
+    target = out_dir or run_dir(spark, "month-ends")
+    month_end.publish_month_ends(common.analysis(spark, path), target)
+    return month_end.published_month_ends(spark, target)
+
+
 def margin_by_category(spark: SparkSession, path: str) -> DataFrame:
     """Revenue, cost, margin and margin share per category."""
     return revenue.category_margins(common.analysis(spark, path))

@@ -4,12 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import attribution, events, products
+from shoplens.operators import attribution, events, products, visits
 from shoplens.plans import common
 from shoplens.session import run_dir
 from shoplens.sources import files
 
 
+def visit_revenue(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Exact revenue of every tracked visit; returned from storage.
+
+    Visits, orders and revenue per entry source are saved beside it as `by_source`.
+    """
+    target = out_dir or run_dir(spark, "visit-revenue")
+    found = visits.visit_revenue(common.table(spark, path, "tracked_clicks"), common.analysis(spark, path))
+    files.export_table(found, f"{target}/visits", fmt="parquet")
+    saved = spark.read.schema(found.schema).parquet(f"{target}/visits")
+    files.export_table(visits.revenue_by_entry_source(saved), f"{target}/by_source", fmt="parquet")
+    return saved
+
+
 def order_traffic_attribution(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Every order credited to its user's last visit before it; returned from storage.
 

@@ -52,6 +52,11 @@ WEB_EVENTS = _struct(
     ("traffic_source", _S), ("uri", _S), ("event_type", _S),
 )
 
+TRACKED_CLICKS = _struct(
+    ("id", _L), ("visit_id", _L), ("user_id", _L), ("sequence_number", _I), ("created_at", _TS),
+    ("traffic_source", _S), ("uri", _S), ("event_type", _S), ("order_id", _L),
+)
+
 # Raw table name -> declared schema, in the order the load report lists them.
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "shop_users": SHOP_USERS,
@@ -63,6 +68,9 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "web_events": WEB_EVENTS,
 }
 
+# Every table that can be read by name: the raw ones, and clicks of a tracker that records orders.
+SCHEMAS: dict[str, T.StructType] = {**RAW_SCHEMAS, "tracked_clicks": TRACKED_CLICKS}
+
 # Primary key of each raw table.
 PRIMARY_KEYS: dict[str, str] = {
     "shop_users": "id",

@@ -37,13 +37,13 @@ def is_committed(spark: SparkSession, table: str, change: int) -> bool:
     return not _commits(spark, table).where(F.col("change") == change).isEmpty()
 
 
-def replace_partitions(rows: DataFrame, table: str, change: int, value: Column) -> None:
+def replace_partitions(rows: DataFrame, table: str, change: int | None, value: Column) -> None:
     """Write the table's next version, which replaces the partitions into which `rows` fall by `value`.
 
-    Without rows it replaces nothing. A change that has a version already gets no other.
+    Without rows it replaces nothing. A numbered change that has a version already gets no other.
     """
     spark = rows.sparkSession
-    if is_committed(spark, table, change):
+    if change is not None and is_committed(spark, table, change):
         return
     version = (_commits(spark, table).agg(F.max("version")).first()[0] or 0) + 1
     folder = f"{table}/versions/version={version}"
@@ -56,7 +56,11 @@ def replace_partitions(rows: DataFrame, table: str, change: int, value: Column)
     commit.coalesce(1).write.mode("overwrite").parquet(f"{table}/commits/version={version}")
 
 
-def read_partitions(spark: SparkSession, table: str, schema: T.StructType, parts: list[str] | None = None) -> DataFrame:
+def partition_names(spark: SparkSession, table: str) -> set[str]:
+    return {r.part for r in _commits(spark, table).where("part is not null").select("part").distinct().collect()}
+
+
+def read_partitions(spark: SparkSession, table: str, schema: T.StructType | str, parts: list[str] | None = None) -> DataFrame:
     """The newest version of each partition: of all, or of those that `parts` names."""
     commits = _commits(spark, table).where("part is not null")
     if parts is not None:

@@ -84,7 +84,7 @@ DAILY_PUBLISHED = "event_date date, events bigint, anonymous_events bigint, sess
 
 def read_published(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     """The totals published so far; a month is never seen half-way."""
-    return versions.read_partitions(spark, f"{out_dir}/published", T.StructType.fromDDL(schema))
+    return versions.read_partitions(spark, f"{out_dir}/published", schema)
 
 
 def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,

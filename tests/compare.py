@@ -9,13 +9,13 @@ import math
 import duckdb
 import pandas as pd
 
-from shoplens.sources.schemas import RAW_SCHEMAS
+from shoplens.sources.schemas import SCHEMAS
 
 
 def duckdb_views(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in RAW_SCHEMAS:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 

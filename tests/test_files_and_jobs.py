@@ -161,9 +161,7 @@ def test_saved_model_gives_the_same_analysis_table(spark, sf001, scratch_dir):
     out = os.path.join(scratch_dir, "model")
     wide = modelling.build_sales_model(spark, sf001, out)
     assert wide.columns == list(SALES.fieldNames())
-    counts = modelling.sales_model_row_counts(
-        {name: spark.read.parquet(os.path.join(out, name)) for name in ["fact_order_items", "sales_analytics"]}
-    ).first()
+    counts = spark.read.parquet(os.path.join(out, "row_counts")).first()
     assert counts.n_sales_view == wide.count()
     assert counts.n_fact == spark.read.parquet(os.path.join(out, "fact_order_items")).count()
     assert spark.sql("SELECT count(*) FROM sales_analytics").first()[0] == wide.count()
