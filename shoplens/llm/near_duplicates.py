@@ -9,8 +9,9 @@
    probability of reaching the threshold falls below `miss`.
 4. Surviving pairs are confirmed on their full shingle sets, and links joined to components.
 5. Members of a larger bucket that are still apart are compared with all others of that
-   bucket, in blocks of bounded size, so the pivots lose no link. Each is confirmed against
-   its likeliest partner first; more partners follow only while it stays apart.
+   bucket, in blocks of bounded size, so the pivots lose no link. Tasks confirm links on the
+   full sets and return only those that join two components, so their output follows the
+   number of members, not of pairs.
 """
 
 from __future__ import annotations
@@ -34,9 +35,8 @@ BANDS, ROWS = 24, 5
 HASHES = 256
 BATCH = 32
 MISS = 1e-4
-BLOCK = 512
-# Partners of a block that a member still apart may ask for at first.
-WIDTH = 64
+# Members of a bucket that a task compares with as many others.
+BLOCK = 2048
 
 _RNG = np.random.default_rng(11)
 _MULTIPLY = _RNG.integers(0, 1 << 31, HASHES, dtype=np.uint32) * 2 + 1
@@ -151,49 +151,58 @@ def _labelled(reps: DataFrame, components: DataFrame, column: str, label: str) -
     return reps.join(found, column, "left").withColumn(label, F.coalesce("_found", column)).drop("_found")
 
 
-def _still_apart(members: DataFrame, sketches: DataFrame, percent: int, miss: float, width: int) -> DataFrame:
-    """Pairs of a bucket's members in different components whose signatures may reach the threshold.
+def _joining_links(rows: pa.Table, percent: int, miss: float) -> pa.Table:
+    """Links between the members that ask and the others of a block, one for each join of components.
 
-    `members` has (key, rep, component). Members outside the bucket's first component meet
-    all members, both sides in blocks of about BLOCK rows. Each asks for its `width` likeliest
-    partners (a, b, asks, agree) of a block; `more` tells whether there were others.
+    A pair that shares several buckets is compared in the first of them alone.
     """
-    buckets = members.groupBy("key").agg(
-        F.min("component").alias("main"), F.max("component").alias("last"), F.count("*").alias("n")
-    ).where((F.col("main") < F.col("last")) & (F.col("n") > 3))
-    rows = members.join(buckets, "key").join(sketches, "rep")
-    others = members.join(buckets, "key").where("component > main").groupBy("key").agg(F.count("*").alias("others"))
-    rows = rows.join(others, "key")
+    column = lambda name: rows.column(name).combine_chunks()
+    reps, asks, key = column("rep").to_numpy(), column("asks").to_numpy(zero_copy_only=False), column("key")[0].as_py()
+    bands = column("bands").flatten().to_numpy().reshape(len(rows), BANDS)
+    sketches, sets = _table(column("sketch")), column("shingles")
+    _, component = np.unique(column("component").to_numpy(), return_inverse=True)
+    group = np.arange(component.max() + 1)
+    asked, links = np.flatnonzero(~asks), []
+    for one in np.flatnonzero(asks):
+        others = asked[group[component[asked]] != group[component[one]]]
+        if not len(others):
+            continue
+        first = (bands[others] == bands[one]).argmax(axis=1)
+        others = others[bands[one][first] == key]
+        agree = plausible(sketches[others], np.broadcast_to(sketches[one], (len(others), HASHES)), percent, miss)
+        own = sets[one].values.to_numpy()
+        for k in np.argsort(-agree, kind="stable")[: np.count_nonzero(agree >= 0)]:
+            other = others[k]
+            if group[component[other]] != group[component[one]]:
+                theirs = sets[other].values.to_numpy()
+                common = np.count_nonzero(own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs)
+                if 100 * common >= percent * (len(own) + len(theirs) - common):
+                    links.append((reps[one], reps[other]))
+                    group[group == group[component[other]]] = group[component[one]]
+    ends = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": ends.min(axis=1), "b": ends.max(axis=1)})
+
+
+def _still_apart(members: DataFrame, classes: DataFrame, sets: DataFrame, percent: int, miss: float) -> DataFrame:
+    """Links (a, b) between members of a bucket that are in different components.
+
+    `members` has (key, rep, component). Members outside the bucket's largest component meet
+    all members, both sides in blocks of about BLOCK rows.
+    """
+    sizes = members.groupBy("key", "component").agg(F.count("*").alias("size"))
+    buckets = sizes.groupBy("key").agg(
+        F.max(F.struct("size", "component"))["component"].alias("main"), F.sum("size").alias("n"),
+        (F.sum("size") - F.max("size")).alias("others"),
+    ).where("others > 0")
+    rows = saved(members.join(buckets, "key"), "mixed-buckets")
     blocks = lambda count: F.ceil(F.col(count) / BLOCK).cast("int")
     own = lambda count: F.pmod(F.xxhash64("rep"), blocks(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), blocks(count) - 1))
-    kept = ["key", "rep", "component", "sketch"]
-    asking = rows.where("component > main").select(*kept, own("others").alias("i"), "n", F.lit(True).alias("asks"))
-    asking = asking.select(*kept, "i", every("n").alias("j"), "asks")
-    asked = rows.select(*kept, own("n").alias("j"), "others", F.lit(False).alias("asks"))
-    asked = asked.select(*kept, every("others").alias("i"), "j", "asks")
-
-    def compare(frame):
-        import pandas as pd
-
-        asks = frame[frame.asks]
-        rest = frame[~frame.asks]
-        table = np.frombuffer(b"".join(rest.sketch), np.uint8).reshape(len(rest), -1)
-        names, groups, found = rest.rep.to_numpy(), rest.component.to_numpy(), []
-        for rep, component, sketch in zip(asks.rep, asks.component, asks.sketch):
-            one = np.broadcast_to(np.frombuffer(sketch, np.uint8), table.shape)
-            agree = np.where(groups != component, plausible(table, one, percent, miss), -1)
-            best = np.lexsort((names, -agree))[: width + 1]
-            best = best[agree[best] >= 0]
-            near = names[best[:width]]
-            found.append(pd.DataFrame({
-                "a": np.minimum(near, rep), "b": np.maximum(near, rep), "asks": rep, "agree": agree[best[:width]],
-                "more": len(best) > width,
-            }))
-        return pd.concat(found) if found else pd.DataFrame(columns=["a", "b", "asks", "agree", "more"])
-
-    kinds = "a long, b long, asks long, agree int, more boolean"
-    return asking.unionByName(asked).groupBy("key", "i", "j").applyInPandas(compare, kinds)
+    asking = rows.where("component <> main").select("key", "rep", "component", own("others").alias("i"), every("n").alias("j"), F.lit(True).alias("asks"))
+    asked = rows.select("key", "rep", "component", every("others").alias("i"), own("n").alias("j"), F.lit(False).alias("asks"))
+    full = asking.unionByName(asked).join(classes, "rep").join(sets, "rep")
+    compare = lambda table: _joining_links(table, percent, miss)
+    return full.groupBy("key", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(
@@ -230,7 +239,9 @@ def near_duplicates(
         .select("a", "b", _agreement(percent, miss, F.col("x"), F.col("y")).alias("agree")).where("agree >= 0")
     )
     compared = saved(compared, "candidates")
-    needed = members.select(F.col("rep").alias("id")).distinct()
+    # Texts are read again only for pairs that survived, and for members of larger buckets.
+    ends = compared.select(F.explode(F.array("a", "b")).alias("id"))
+    needed = ends.unionByName(members.where("n > 3").select(F.col("rep").alias("id"))).distinct()
     sets = saved(
         texts.join(needed, "id", "left_semi").select(F.col("id").alias("rep"), F.arrow_udf(_shingle_array, "array<long>")("body").alias("shingles"))
         .dropDuplicates(["rep"]), "shingle-sets",
@@ -249,17 +260,10 @@ def near_duplicates(
             components = connected_components(links)
 
     joined(compared.select("a", "b"))
-    width = WIDTH
-    while True:
-        grouped = _labelled(members.where("n > 3").select("key", "rep"), components, "rep", "component")
-        near = saved(_still_apart(grouped, sketch, percent, miss, width), "apart")
-        found, more = near.agg(F.count("*"), F.max("more")).first()
-        if found:
-            joined(near.groupBy("asks").agg(F.max_by(F.struct("a", "b"), F.struct("agree", "a", "b")).alias("p")).select("p.*"))
-            joined(near.select("a", "b"))
-        if not more:
-            break
-        width *= 16
+    grouped = _labelled(members.where("n > 3").select("key", "rep"), components, "rep", "component")
+    more = saved(_still_apart(grouped, classes, sets, percent, miss), "apart")
+    if not more.isEmpty():
+        components = connected_components(links.unionByName(more))
     named = _labelled(reps, components, "rep", "component")
     return sketches.select("id", *same).join(named, same, "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"),
