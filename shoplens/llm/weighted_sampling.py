@@ -2,7 +2,7 @@
 
 A text's terms are its pairs of neighbouring words, the first and last word also paired with
 the text's edge, weighted by how often they occur. For each of SAMPLES samples every term
-draws two gamma variates and a uniform one from its hash; the term with the smallest derived
+draws two gamma variates and a uniform one, each from a hash of its own; the term with the smallest derived
 value is the sample. Two texts agree on a sample with a probability equal to the generalised
 Jaccard similarity of their weights.
 """
@@ -17,18 +17,37 @@ from pyspark.sql import functions as F
 from shoplens.llm import text as tx
 
 SAMPLES = 64
-_LEVELS = 2048
-_SEEDS = np.random.default_rng(5).integers(0, 1 << 32, (2, SAMPLES, 1), dtype=np.uint32) | np.uint32(1)
+# Multipliers and offsets of the three draws of each sample.
+_SEEDS = np.random.default_rng(5).integers(0, 1 << 32, (3, 2, SAMPLES, 1), dtype=np.uint32) | np.uint32(1)
+# Cells of a draw: 33 powers of two in 128 parts each, so that rare small draws are told apart as well.
+_FIRST_CELL, _CELLS = 127 << 7, 33 << 7
 
 
-def _gamma_quantiles() -> np.ndarray:
-    """Quantiles of the gamma distribution with shape 2 and scale 1, from 1 - (1 + x) exp(-x)."""
-    grid = np.linspace(0, 30, 300_000)
-    return np.interp((np.arange(_LEVELS) + 0.5) / _LEVELS, 1 - (1 + grid) * np.exp(-grid), grid).astype(np.float32)
+def _gamma_quantiles() -> tuple[np.ndarray, np.ndarray]:
+    """For each cell the gamma variate (shape 2, scale 1) that is exceeded, and that is undercut, with
+    the probability of a draw as small."""
+    middle = ((np.arange(_FIRST_CELL, _FIRST_CELL + _CELLS, dtype=np.int32) << 16) + (1 << 15)).view(np.float32)
+    chance = np.minimum(middle.astype(np.float64) / 2**32, 1 - 1e-9)
+    grid = np.geomspace(1e-7, 60, 400_000)
+    above = (1 + grid) * np.exp(-grid)
+    below = np.where(grid < 1e-3, grid**2 / 2 - grid**3 / 3, 1 - above)
+    return np.interp(-chance, -above, grid).astype(np.float32), np.interp(chance, below, grid).astype(np.float32)
 
 
-_GAMMA = _gamma_quantiles()
-_LOG_GAMMA = np.log(_GAMMA)
+_LARGE, _SMALL = _gamma_quantiles()
+_LOG_SMALL = np.log(_SMALL)
+
+
+def _draw(terms: np.ndarray, number: int) -> np.ndarray:
+    out = terms * _SEEDS[number, 0] + _SEEDS[number, 1]
+    out ^= out >> np.uint32(16)
+    out *= np.uint32(0x7FEB352D)
+    out ^= out >> np.uint32(15)
+    return out
+
+
+def _cell(draw: np.ndarray) -> np.ndarray:
+    return (np.maximum(draw, np.uint32(1)).astype(np.float32).view(np.int32) >> 16) - _FIRST_CELL
 
 
 def sample(terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -36,18 +55,14 @@ def sample(terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
     short = (terms ^ terms >> np.uint64(32)).astype(np.uint32)
     log_weight = np.log(counts).astype(np.float32)
     best, out = np.full(SAMPLES, np.inf, np.float32), np.zeros(SAMPLES, np.uint16)
+    row = np.arange(SAMPLES)
     for at in range(0, len(terms), 2048):
         part = short[at : at + 2048]
-        draw = part * _SEEDS[0] + _SEEDS[1]
-        draw ^= draw >> np.uint32(16)
-        draw *= np.uint32(0x7FEB352D)
-        draw ^= draw >> np.uint32(15)
-        rate = _GAMMA[draw >> np.uint32(21)]
-        shift = (draw & np.uint32(1023)).astype(np.float32) / np.float32(1024)
+        rate = _LARGE[_cell(_draw(part, 0))]
+        shift = (_draw(part, 2) >> np.uint32(8)).astype(np.float32) * np.float32(2**-24)
         steps = np.floor(log_weight[at : at + 2048] / rate + shift)
-        value = _LOG_GAMMA[draw >> np.uint32(10) & np.uint32(2047)] - rate * (steps + 1 - shift)
+        value = _LOG_SMALL[_cell(_draw(part, 1))] - rate * (steps + 1 - shift)
         first = value.argmin(axis=1)
-        row = np.arange(SAMPLES)
         chosen = (part[first] * np.uint32(31) + steps[row, first].astype(np.int32).view(np.uint32)) * np.uint32(0x9E3779B1)
         lower = value[row, first] < best
         best = np.where(lower, value[row, first], best)

@@ -89,6 +89,33 @@ def test_near_copies_in_one_bucket_are_all_linked(spark):
     assert found.where("component_id = 0").count() == 150 and found.where("kept").count() == 1
 
 
+def test_a_chain_of_edits_is_linked_as_by_brute_force(spark):
+    """Each text changes a few more words than the one before: far ones are linked only through those between."""
+    words, rows = prose(7, 150).split(), []
+    for i in range(120):
+        if i % 40:
+            at = Random(i).randrange(0, 140)
+            words[at : at + 3] = [f"new{i}x", f"new{i}y", f"new{i}z"]
+        rows.append((i * 37 % 1000, " ".join(words)))
+    sets = {i: {tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)} for i, t in rows}
+    smallest = {i: i for i in sets}
+    for _ in range(40):
+        for a in sets:
+            for b in sets:
+                if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+                    smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent=90)
+    assert {r.doc_id: r.component_id for r in found.collect()} == smallest
+
+
+def test_corpus_keeps_the_training_order(spark, docs, scratch_dir):
+    mixed = mixing.mixed(docs.repartition(5))
+    mixed.write.parquet(f"{scratch_dir}/mixed")
+    tokens = corpus_pipeline.tokenize(spark, spark.read.parquet(f"{scratch_dir}/mixed"), scratch_dir)
+    assert [r.doc_id for r in tokens.orderBy("position").collect()] == [r.doc_id for r in mixed.collect()]
+    assert corpus_pipeline.tokenize(spark, docs, scratch_dir).where("position is not null").count() == 0
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(30)] + [(7, 7), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
@@ -176,6 +203,18 @@ def test_fingerprints_estimate_weighted_similarity(docs):
     assert marks[4] == marks[5]
 
 
+@pytest.mark.parametrize("terms, sets", [(30, 60), (1000, 60), (20_000, 30), (300_000, 20)])
+def test_fingerprints_agree_as_often_as_weights_do(terms, sets):
+    """Weights of 1 to 3 against others: the share of equal samples is the generalised Jaccard similarity."""
+    r, near, true = np.random.default_rng(terms), [], []
+    for _ in range(sets):
+        names = r.integers(0, 1 << 63, terms).astype(np.uint64)
+        a, b = r.choice([1, 2, 3], terms), r.choice([1, 1, 4], terms)
+        near.append(np.mean(weighted_sampling.sample(names, a) == weighted_sampling.sample(names, b)))
+        true.append(np.minimum(a, b).sum() / np.maximum(a, b).sum())
+    assert abs(np.mean(near) - np.mean(true)) < 0.03
+
+
 def test_next_row_in_order_of_id(docs, nothing):
     texts = texts_of(docs)
     order = sorted(texts)
@@ -229,7 +268,13 @@ def test_mix_reaches_its_targets(docs, nothing):
     assert all(abs(target - taken) <= 1 for target, taken in by_source.values())
     mixed = mixing.mixed(docs)
     assert mixed.columns == docs.columns
-    assert sum(len(WORD.findall(r.text)) for r in mixed.collect()) == sum(taken for _, taken in by_source.values())
+    texts, got, largest = texts_of(docs), {}, {}
+    for r in docs.collect():
+        largest[r.source] = max(largest.get(r.source, 0), len(WORD.findall(r.text or "")))
+    for r in mixed.collect():
+        assert r.text == texts[r.doc_id]
+        got[r.source] = got.get(r.source, 0) + len(WORD.findall(r.text))
+    assert all(abs(got.get(source, 0) - target) <= largest[source] / 2 + 1 for source, (target, _) in by_source.items())
     assert mixing.mixing_plan(nothing).count() == 0
 
 
