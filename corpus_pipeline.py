@@ -7,7 +7,8 @@ turn and keeps each result in the shared folder, so a lost executor never repeat
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import toxicity
@@ -49,9 +50,21 @@ def mix_sources(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     return _measured(mixed(docs))
 
 
+def _place(docs: DataFrame) -> Column:
+    """Where a row stands in the files that it was read from; null if it was not read from files."""
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        return F.lit(None).cast("string")
+    return F.concat_ws(":", "_metadata.file_name", F.lpad(F.col("_metadata.row_index").cast("string"), 12, "0"))
+
+
 def tokenize(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Token ids of every text, with the document's id and source."""
-    ids = docs.select("doc_id", "source", encode(spark, F.col("text"), read_ranks()).alias("ids"))
+    """Token ids of every text, with the document's id and source.
+
+    Training takes the rows in order of `position`, the order in which the mix wrote them.
+    """
+    ids = docs.select("doc_id", "source", _place(docs).alias("position"), encode(spark, F.col("text"), read_ranks()).alias("ids"))
     return ids.withColumn("n_tokens", F.size("ids"))
 
 
