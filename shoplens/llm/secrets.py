@@ -16,11 +16,15 @@ FORMATS = [
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 ]
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
+# Runs that the character models judge; a shorter one has too few pairs to tell it from a rare word.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}"
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 WIDTH = len(ALPHABET) + 1
 # Least log-likelihood ratio of a secret, and the count added to every pair of characters.
 MARGIN, SMOOTHING = 10.0, 0.5
+# Share of a character's own frequency in its probability, so that a pair of common characters that
+# the samples lack says little.
+SINGLE = 0.2
 MASK = "[secret]"
 SPANS = "array<struct<start:int,kind:string,end:int>>"
 STRETCHES = "array<struct<start:int,end:int>>"
@@ -46,7 +50,13 @@ def train(samples: DataFrame) -> list[float]:
         return [0.0] * WIDTH**2
     from math import log
 
-    chance = lambda kind, pair: log((counts.get((kind, pair), 0) + SMOOTHING) / rows[kind, pair // WIDTH])
+    ends = {(kind, b): sum(counts.get((kind, a * WIDTH + b), 0) for a in range(WIDTH)) + SMOOTHING for kind in (True, False) for b in range(WIDTH)}
+    every = {kind: sum(ends[kind, b] for b in range(WIDTH)) for kind in (True, False)}
+
+    def chance(kind: bool, pair: int) -> float:
+        own = (counts.get((kind, pair), 0) + SMOOTHING) / rows[kind, pair // WIDTH]
+        return log((1 - SINGLE) * own + SINGLE * ends[kind, pair % WIDTH] / every[kind])
+
     return [chance(True, pair) - chance(False, pair) for pair in range(WIDTH**2)]
 
 
@@ -179,8 +189,9 @@ def masked(text: Column, spans: Column, mask: str = MASK) -> Column:
 def labelled_strings(docs: DataFrame, text_col: str = "text", rows: int = 2000) -> DataFrame:
     """Labelled strings to train on, from about `rows` documents chosen by their text's hash.
 
-    Ordinary strings are the words of the texts outside known secrets. Random strings are the
-    texts' digests, written as such strings usually are.
+    Ordinary strings are the words of the texts outside known secrets, also run together as in
+    the names of a program. Random strings are the texts' digests, written as such strings
+    usually are.
     """
     texts = docs.select(F.col(text_col).cast("string").alias("body")).where("length(body) > 0")
     share = 1_000_000 * rows / max(texts.count(), 1)
@@ -189,5 +200,9 @@ def labelled_strings(docs: DataFrame, text_col: str = "text", rows: int = 2000)
     coded = F.base64(F.unhex(digest))
     random = chosen.select(F.explode(F.array(digest, coded, F.translate(coded, "+/", "-_"), F.upper(F.substring(coded, 1, 30)))).alias("value"), F.lit(True).alias("random"))
     clean = masked(F.col("body"), _in_order(base_spans(F.col("body"))), " ")
-    words = chosen.select(F.explode(F.regexp_extract_all(clean, F.lit("[A-Za-z0-9+/_=-]{4,}"), F.lit(0))).alias("value"), F.lit(False).alias("random"))
-    return random.unionByName(words)
+    words = F.regexp_extract_all(clean, F.lit("[A-Za-z0-9+/_=-]{4,}"), F.lit(0))
+    together = F.regexp_extract_all(clean, F.lit("(?:[A-Za-z0-9]+[^A-Za-z0-9]+){1,4}"), F.lit(0))
+    written = lambda change, mark: F.transform(together, lambda few: F.regexp_replace(change(few), "[^A-Za-z0-9]+", mark))
+    names = [written(F.initcap, ""), written(F.upper, "_"), written(F.lower, "/")]
+    ordinary = chosen.select(F.explode(F.concat(words, *names)).alias("value"), F.lit(False).alias("random"))
+    return random.unionByName(ordinary)

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from shoplens.llm import text as tx
 
 # Encoded units that a Python worker keeps for reuse before it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 
 class UnitIds:

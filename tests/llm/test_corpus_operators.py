@@ -248,6 +248,18 @@ def test_secrets_inside_longer_runs(spark):
     assert clean == {1: f"see {path}/[secret] now", 2: f"[secret]/{path}/{path}/[secret]", 3: rows[2][1]}
 
 
+def test_short_keys_are_found_and_names_are_not(spark, docs):
+    """The keys are made up for this test."""
+    r = Random(3)
+    rows = [(n, "key " + "".join(r.choices(string.ascii_letters + string.digits, k=n)) + " end") for n in (12, 16, 19, 24) for _ in range(100)]
+    names = ["korite_musani_bako_loteri", "KoriteMusaniBakoLoteri", "musani/bako/loteri/sanimu", "korimusatebalonisako"]
+    rows += [(0, name) for name in names]
+    ratios = secrets.train(secrets.labelled_strings(docs))
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string"), ratios)
+    found = {x.doc_id: x.n for x in found.groupBy("doc_id").agg(F.count_if(F.size("spans") > 0).alias("n")).collect()}
+    assert found.pop(0) == 0 and min(found.values()) >= 90
+
+
 def test_secret_beside_a_known_format(spark, docs):
     """The credentials are made up for this test."""
     access, key = "AKIA" + "B7" * 8, "q7Xv2LkP9sTz4RbWm8YdJ3nFhG5cVt1KxQ6pZw0B"
