@@ -35,6 +35,9 @@ OTHER_SPACE = re.compile(
     rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80"
 )
 
+# Encoded units that a Python worker keeps: few, since the library encodes new ones quickly.
+REMEMBERED = 100_000
+
 
 def read_ranks(path: str | None = None) -> list[bytes]:
     """The tokens of a rank file in rank order; by default the one in the folder TOKENIZER_DIR names."""
@@ -114,13 +117,13 @@ def _units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 @lru_cache(maxsize=1)
 def _encoder(model: SharedModel) -> tuple[PieceEncoder, UnitIds]:
     pieces = PieceEncoder(model.read())
-    return pieces, UnitIds(pieces.encode_units)
+    return pieces, UnitIds(pieces.encode_units, REMEMBERED)
 
 
 def _encoded(texts: pa.Array, model: SharedModel) -> pa.Array:
     _, known = _encoder(model)
     sizes, values = [np.zeros(1, np.int64)], [np.zeros(0, np.int32)]
-    for part in tx.chunks(texts, 1 << 21):
+    for part in tx.chunks(texts):
         data, offsets = tx.utf8(part)
         ids, counts = known.ids(data, *_units(data, offsets))
         sizes.append(counts)

@@ -18,10 +18,13 @@ REMEMBERED = 300_000
 
 
 class UnitIds:
-    """Looks up the ids of units; `encode` gives those of units not met before, as 32-bit numbers."""
+    """Looks up the ids of units; `encode` gives those of units not met before, as 32-bit numbers.
 
-    def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]]):
-        self.encode = encode
+    At most `remembered` units are kept, or those of one batch.
+    """
+
+    def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]], remembered: int = REMEMBERED):
+        self.encode, self.remembered = encode, remembered
         self.known: dict[bytes, bytes] = {}
 
     def ids(self, data: np.ndarray, starts: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -33,7 +36,7 @@ class UnitIds:
         _, example, which = np.unique(tx.span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         raw = data.tobytes()
         units = [raw[a:b] for a, b in zip(starts[example].tolist(), ends[example].tolist())]
-        if len(self.known) + len(units) > REMEMBERED:
+        if len(self.known) + len(units) > self.remembered:
             self.known.clear()
         if new := [u for u in units if u not in self.known]:
             self.known.update(zip(new, self.encode(new)))
