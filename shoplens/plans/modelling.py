@@ -56,7 +56,7 @@ def save_sales_model(spark: SparkSession, path: str, out_dir: str) -> dict[str,
     """Write the three dimensions, the fact and the wide table as Parquet under `out_dir`,
     register the five tables as views, and return them read back from storage.
 
-    The rows of the fact and of the wide table are counted while they are written, and saved
+    The rows of the fact and of the wide table come from the written files, and are saved
     side by side as `row_counts`.
     """
     t = common.raw(spark, path, common.SALES_INPUTS)
@@ -69,7 +69,8 @@ def save_sales_model(spark: SparkSession, path: str, out_dir: str) -> dict[str,
     saved, rows = {}, {}
 
     def save(name: str, df: DataFrame) -> None:
-        rows[name] = files.export_table(df, f"{out_dir}/{name}", fmt="parquet")
+        files.export_table(df, f"{out_dir}/{name}", fmt="parquet")
+        rows[name] = files.rows_written(spark, f"{out_dir}/{name}", "parquet")
         saved[name] = spark.read.schema(df.schema).parquet(f"{out_dir}/{name}")
 
     for name, df in tables.items():

@@ -9,7 +9,7 @@ a field that does not parse becomes NULL instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,20 +33,21 @@ _CSV_OPTIONS = {
 }
 
 
-def export_table(df: DataFrame, path: str, fmt: str = "csv", partition_by: list[str] | None = None) -> int:
-    """Write a table as header CSV (or Parquet) files under `path`; fails if `path` exists.
-
-    Returns the rows written, which are counted on the way.
-    """
-    written = Observation()
-    writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+def export_table(df: DataFrame, path: str, fmt: str = "csv", partition_by: list[str] | None = None) -> None:
+    """Write a table as header CSV (or Parquet) files under `path`; fails if `path` exists."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
         writer.options(**_CSV_OPTIONS).csv(path)
     else:
         writer.format(fmt).save(path)
-    return written.get["rows"]
+
+
+def rows_written(spark: SparkSession, path: str, fmt: str = "csv") -> int:
+    """Rows of a written table; for Parquet they come from the file footers."""
+    reader = spark.read.options(**_CSV_OPTIONS).option("multiLine", "true") if fmt == "csv" else spark.read
+    return reader.format(fmt).load(path).count()
 
 
 def parse_column(raw: F.Column, data_type: T.DataType) -> F.Column:
@@ -172,7 +173,8 @@ def write_report(df: DataFrame, path: str, digits: dict[str, int | None], order:
     """
     # Rows are sorted by their full values: rounding first would tie rows that differ.
     ordered = df.repartition(1).sortWithinPartitions(*order)
-    return export_table(round_report(ordered, digits), path)
+    export_table(round_report(ordered, digits), path)
+    return rows_written(df.sparkSession, path)
 
 
 def read_report(spark: SparkSession, path: str, null_tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:

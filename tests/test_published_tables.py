@@ -34,9 +34,10 @@ def test_every_raw_type_is_recognised_in_footers(spark, data_root, scratch_dir):
         assert not read_table(spark, scratch_dir, name).isEmpty()
 
 
-def test_rows_are_counted_while_written(spark, scratch_dir):
-    assert files.export_table(spark.range(1234), f"{scratch_dir}/some", fmt="parquet") == 1234
-    assert files.export_table(spark.range(0), f"{scratch_dir}/none", fmt="parquet") == 0
+def test_written_rows_are_counted(spark, scratch_dir):
+    for rows, fmt in ((1234, "parquet"), (0, "parquet"), (77, "csv")):
+        files.export_table(spark.range(rows), f"{scratch_dir}/{rows}", fmt=fmt)
+        assert files.rows_written(spark, f"{scratch_dir}/{rows}", fmt) == rows
 
 
 def _sales(spark, rows):
