@@ -25,6 +25,12 @@ def _to_smallest(pairs: DataFrame, wanted) -> DataFrame:
     )
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether each node `a` has one link and is no other node's `b`."""
+    ends = links.select("a", F.lit(1).alias("up")).unionByName(links.select(F.col("b").alias("a"), F.lit(0).alias("up")))
+    return not ends.groupBy("a").agg(F.sum("up").alias("up"), F.count("*").alias("n")).where("up > 0 and n > 1").count()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map every node of `edges` (columns a, b) to the smallest node it can reach.
 
@@ -35,19 +41,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with a null end are ignored, and an empty table gives an empty result.
     """
     work_dir(edges.sparkSession)
-    fingerprint = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-    # From the larger node to the smaller, as the rounds return them: links that are stars already end after one.
+    # From the larger node to the smaller, as the rounds return them: links that are stars already need none.
     # A null end counts as the other one, so that its row is a loop and goes.
     ends = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     state = ends.where("a <> b").distinct().checkpoint()
-    before = fingerprint(state)
-    while True:
+    while not _are_stars(state):
         larger = _to_smallest(_both_ways(state), F.col("v") > F.col("u"))
         down = larger.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
         state = _to_smallest(down, F.lit(True)).checkpoint()
-        now = fingerprint(state)
-        if now == before:
-            break
-        before = now
     stars = state.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return stars.unionByName(stars.select(F.col("component").alias("node"), "component").distinct())
