@@ -145,6 +145,11 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * common >= percent * union).select("a", "b")
 
 
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after more links (a, b)."""
+    return connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links))
+
+
 def _labelled(reps: DataFrame, components: DataFrame, column: str, label: str) -> DataFrame:
     """Add each class's component so far, its own id where it has no link."""
     found = components.select(F.col("node").alias(column), F.col("component").alias("_found"))
@@ -241,7 +246,8 @@ def near_duplicates(
     compared = saved(compared, "candidates")
     # Texts are read again only for pairs that survived, and for members of larger buckets.
     ends = compared.select(F.explode(F.array("a", "b")).alias("id"))
-    needed = ends.unionByName(members.where("n > 3").select(F.col("rep").alias("id"))).distinct()
+    # Their ids are saved first, so that Spark knows the size and shuffles no texts for a small table.
+    needed = saved(ends.unionByName(members.where("n > 3").select(F.col("rep").alias("id"))).distinct(), "needed")
     sets = saved(
         texts.join(needed, "id", "left_semi").select(F.col("id").alias("rep"), F.arrow_udf(_shingle_array, "array<long>")("body").alias("shingles"))
         .dropDuplicates(["rep"]), "shingle-sets",
@@ -252,18 +258,17 @@ def near_duplicates(
 
     def joined(more: DataFrame) -> None:
         """Confirm those of the pairs whose ends are still apart, and add the links."""
-        nonlocal links, components
+        nonlocal components
         both = _labelled(_labelled(more.distinct(), components, "a", "ca"), components, "b", "cb")
         new = saved(_confirmed(both.where("ca <> cb").select("a", "b"), sets, percent), "links")
         if not new.isEmpty():
-            links = links.unionByName(new)
-            components = connected_components(links)
+            components = _merged(components, new)
 
     joined(compared.select("a", "b"))
     grouped = _labelled(members.where("n > 3").select("key", "rep"), components, "rep", "component")
     more = saved(_still_apart(grouped, classes, sets, percent, miss), "apart")
     if not more.isEmpty():
-        components = connected_components(links.unionByName(more))
+        components = _merged(components, more)
     named = _labelled(reps, components, "rep", "component")
     return sketches.select("id", *same).join(named, same, "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"),
