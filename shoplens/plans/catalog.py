@@ -114,6 +114,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "dashboard_series_summary": reports.dashboard_series_summary,
     "top_return_rate_groups": reports.top_return_rate_groups,
     "events_per_day_stream": streams.events_per_day_stream,
+    "abandoned_carts": streams.abandoned_carts,
     "streaming_revenue_by_month": streams.streaming_revenue_by_month,
     "streaming_event_classification": streams.streaming_event_classification,
 }

@@ -798,6 +798,19 @@ SELECT run_month, order_month, count(*) AS items, sum(revenue) AS revenue,
        100.0 * count(*) FILTER (returned_month <= run_month) / count(*) AS return_rate_pct
 FROM runs JOIN dated ON order_month <= run_month GROUP BY run_month, order_month""")
 
+ABANDONED_CARTS_SQL = """
+WITH sessions AS (
+  SELECT session_id, min(user_id) AS user_id, max(created_at) FILTER (event_type = 'cart') AS left_at,
+         max(created_at) FILTER (event_type = 'purchase') AS bought
+  FROM web_events GROUP BY session_id),
+viewed AS (
+  SELECT e.session_id, list_sort(list(DISTINCT p.id)) AS ids
+  FROM web_events e JOIN products p ON split_part(e.uri, '?', 1) = '/product/' || p.id GROUP BY e.session_id),
+emails AS (SELECT id, nullif(lower(trim(min(email))), '') AS email FROM shop_users GROUP BY id)
+SELECT s.session_id, s.user_id, m.email, s.left_at, coalesce(v.ids, []::BIGINT[]) AS viewed_products
+FROM sessions s LEFT JOIN viewed v USING (session_id) LEFT JOIN emails m ON m.id = s.user_id
+WHERE s.left_at IS NOT NULL AND (s.bought IS NULL OR s.bought < s.left_at)"""
+
 REFERENCE_SQL: dict[str, str] = {
     "bi_sales_cube": SALES_CUBE_SQL,
     "order_traffic_attribution": ORDER_ATTRIBUTION_SQL,
@@ -884,6 +897,7 @@ REFERENCE_SQL: dict[str, str] = {
     "session_summary": SESSION_SUMMARY_SQL,
     "session_funnel_by_source": SESSION_FUNNEL_SQL,
     "top_event_users": TOP_EVENT_USERS_SQL,
+    "abandoned_carts": ABANDONED_CARTS_SQL,
     "events_per_day_stream": EVENTS_PER_DAY_SQL,
     "streaming_revenue_by_month": STREAMING_REVENUE_SQL,
     "visit_revenue": VISIT_REVENUE_SQL,

@@ -12,8 +12,9 @@ from compare import assert_same_rows, rows_of_spark
 from shoplens.operators import events as event_ops
 from shoplens.operators import model, revenue
 from shoplens.plans import common
+from shoplens.sources.schemas import RAW_SCHEMAS
 from shoplens.sources.tables import read_table
-from shoplens.streaming import stream_jobs
+from shoplens.streaming import carts, stream_jobs
 
 
 def _stage(spark, src: str, dst: str, streamed: str, parts: int, late_first: bool = False):
@@ -97,3 +98,36 @@ def test_an_event_in_the_far_future_drops_no_later_event(spark, data_root, scrat
     _arrive(events, scratch_dir, "web_events")
     out = stream_jobs.run_events_per_day(spark, scratch_dir, os.path.join(scratch_dir, "out"), files_per_batch=1)
     assert out.agg(F.sum("events")).first()[0] == events.count() + 1
+
+
+def test_a_late_purchase_withdraws_a_cart(spark, scratch_dir):
+    """Made-up sessions whose events arrive out of order, with a restart and a replayed batch."""
+    def events(*rows):
+        names = "id long, session_id string, user_id long, created_at string, event_type string, uri string"
+        found = spark.createDataFrame([(i, s, u, f"2024-01-31 {t}", e, p) for i, s, u, t, e, p in rows], names)
+        return found.select(*(
+            (F.col(f.name) if f.name in found.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS["web_events"]
+        ))
+
+    def static(name, rows, names):
+        _arrive(spark.createDataFrame(rows, names), scratch_dir, name)
+
+    static("shop_users", [(1, " Ann@Example.COM "), (1, " Ann@Example.COM "), (2, "  ")], "id long, email string")
+    static("products", [(10,), (9,), (12,)], "id long")
+    out = os.path.join(scratch_dir, "out")
+    _arrive(events(
+        (1, "a", None, "10:00:00", "product", "/product/10?from=mail"), (2, "a", 1, "10:01:00", "cart", "/cart"),
+        (3, "b", 2, "10:00:00", "cart", "/cart"), (4, "c", None, "10:00:00", "cart", "/cart"), (5, "d", 1, "10:00:00", "home", "/"),
+        (6, "e", 1, "10:00:00", "purchase", "/purchase"),
+    ), scratch_dir, "web_events")
+    first = {r.session_id: r for r in carts.run_abandoned_carts(spark, scratch_dir, out).collect()}
+    assert {s: (r.user_id, r.email, r.viewed_products) for s, r in first.items()} == {
+        "a": (1, "ann@example.com", [10]), "b": (2, None, []), "c": (None, None, [])}
+    _replay_last_batch(out)
+    _arrive(events(
+        (7, "b", 2, "10:00:00", "purchase", "/purchase"), (8, "a", 1, "09:00:00", "product", "/product/9"), (2, "a", 1, "10:01:00", "cart", "/cart"),
+        (9, "a", 1, "09:30:00", "purchase", "/purchase"), (10, "a", 1, "09:31:00", "product", "/product/012"), (11, "e", 1, "10:00:01", "cart", "/cart"),
+    ), scratch_dir, "web_events")
+    last = {r.session_id: r for r in carts.run_abandoned_carts(spark, scratch_dir, out).collect()}
+    assert {s: r.viewed_products for s, r in last.items()} == {"a": [9, 10], "c": [], "e": []}
+    assert str(last["a"].left_at) == "2024-01-31 10:01:00"
