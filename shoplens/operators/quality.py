@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.ranking import expand_counts
+from shoplens.operators.ranking import expand_counts, shuffle_partitions
 from shoplens.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS, RAW_SCHEMAS
 
 
@@ -32,6 +32,34 @@ def table_sizes(tables: dict[str, DataFrame]) -> DataFrame:
     ])
 
 
+def rows_per_key(uses: list[tuple[str, DataFrame, str, int]]) -> DataFrame:
+    """(subject, key, rows, least) for the keys in all the given (subject, table, column, weight).
+
+    `rows` adds up the weights of a key's rows and `least` is the smallest, so a key that also
+    stands in a table of weight 0 has least 0. Every subject has a row, if only one without a key.
+    All keys are dealt over a fixed number of tasks: adaptive execution would merge small
+    partitions until a task holds millions of keys. NULL keys stay spread, in several rows.
+    """
+    subjects = list(dict.fromkeys(subject for subject, *_ in uses))
+    types = {df.schema[column].dataType.simpleString() for _, df, column, _ in uses}
+    key_type = types.pop() if len(types) == 1 else "string"
+    keys = [
+        df.select(
+            F.lit(subjects.index(subject)).alias("_s"), F.col(column).cast(key_type).alias("key"), F.lit(weight).alias("_w"),
+            F.when(F.col(column).isNull(), F.spark_partition_id()).alias("_spread"),
+        )
+        for subject, df, column, weight in uses
+    ]
+    none = uses[0][1].sparkSession.range(len(subjects)).select(
+        F.col("id").cast("int").alias("_s"), F.lit(None).cast(key_type).alias("key"), F.lit(0).alias("_w"), F.lit(-1).alias("_spread"),
+    )
+    dealt = stack([*keys, none])
+    dealt = dealt.repartition(shuffle_partitions(dealt), "_s", "key", "_spread")
+    return dealt.groupBy("_s", "key", "_spread").agg(F.sum("_w").alias("rows"), F.min("_w").alias("least")).select(
+        F.get(F.array(*map(F.lit, subjects)), F.col("_s")).alias("subject"), "key", "rows", "least"
+    )
+
+
 def key_profile(tables: dict[str, DataFrame], keys: dict[str, str] = PRIMARY_KEYS) -> DataFrame:
     """(table_name, rows, dup_pk) per table from one aggregation over each table."""
     return stack([
@@ -57,28 +85,30 @@ def relation_label(child: str, child_col: str, parent: str, parent_col: str) ->
     return f"{child}.{child_col} -> {parent}.{parent_col}"
 
 
-def orphan_count(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """One-row count of child rows whose key is NULL or matches no parent key.
+def orphan_counts(relations: list[tuple[str, DataFrame, str, DataFrame, str]]) -> DataFrame:
+    """(relation, orphans) for each (relation, child, child column, parent, parent column).
 
-    Rows are counted per key before the join, so only the key column is read and a frequent
-    or NULL key is one row. Parents are reduced to their distinct keys, so repeated parents
-    change nothing.
+    An orphan is a child row whose key is NULL or matches no parent key. Only key columns are
+    read; children and parents meet in one grouping, so repeated parents change nothing.
     """
-    keyed = child.groupBy(F.col(child_col).alias("_k")).agg(F.count(F.lit(1)).alias("_rows"))
-    parents = parent.select(F.col(parent_col).alias("_k")).where("_k is not null").distinct()
-    return keyed.join(parents, "_k", "left_anti").agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("orphans"))
+    uses = []
+    for relation, child, child_col, parent, parent_col in relations:
+        parents = parent.where(F.col(parent_col).isNotNull())
+        uses += [(relation, child, child_col, 1), (relation, parents, parent_col, 0)]
+    lost = F.when(F.col("key").isNull() | (F.col("least") > 0), F.col("rows")).otherwise(F.lit(0))
+    return rows_per_key(uses).groupBy(F.col("subject").alias("relation")).agg(F.sum(lost).alias("orphans"))
+
+
+def orphan_count(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
+    """One-row count of child rows whose key is NULL or matches no parent key."""
+    return orphan_counts([("", child, child_col, parent, parent_col)]).select("orphans")
 
 
 def foreign_key_orphans(
     tables: dict[str, DataFrame], relations: list[tuple[str, str, str, str]] = FOREIGN_KEYS
 ) -> DataFrame:
     """(relation, orphans) for each foreign key."""
-    return stack([
-        orphan_count(tables[c], cc, tables[p], pc).select(
-            F.lit(relation_label(c, cc, p, pc)).alias("relation"), "orphans"
-        )
-        for c, cc, p, pc in relations
-    ])
+    return orphan_counts([(relation_label(c, cc, p, pc), tables[c], cc, tables[p], pc) for c, cc, p, pc in relations])
 
 
 def invalid_order_timestamps(orders: DataFrame) -> DataFrame:

@@ -25,9 +25,8 @@ from shoplens.session import work_dir
 EXPAND_CHUNK = 100_000
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
+def shuffle_partitions(df: DataFrame) -> int:
+    """The session's number of shuffle partitions."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -184,7 +183,7 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int = EXPAND_CHUNK) -> D
             F.least(F.lit(chunk).cast("long"), F.col(count_col) - F.col("_chunk") * chunk),
         )
     )
-    spread = chunks.repartition(_partitions(df, None), *[F.col(c) for c in cols], F.col("_chunk"))
+    spread = chunks.repartition(shuffle_partitions(df), *[F.col(c) for c in cols], F.col("_chunk"))
     return spread.withColumn(
         "_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))
     ).select(*cols)

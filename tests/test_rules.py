@@ -107,6 +107,18 @@ def test_orphans_count_null_keys(spark):
     assert quality.orphan_count(child, "k", parent, "k").first().orphans == 2
 
 
+def test_orphans_are_counted_in_small_tasks(spark):
+    child = spark.range(0, 4000, 1, 10).selectExpr("cast(if(id % 2 = 0, id, null) as int) AS k")
+    parent = spark.range(0, 4000, 4, 2).selectExpr("id AS k")
+    orphans = quality.orphan_count(child, "k", parent.union(parent), "k")
+    assert orphans.first().orphans == 3000
+    plan = orphans._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "Join" not in plan
+    # No task gets more rows without a key than one part of the table has.
+    counted = quality.rows_per_key([("t", child, "k", 1)]).where("key is null").collect()
+    assert sum(r.rows for r in counted) == 2000 and max(r.rows for r in counted) == 200
+
+
 def test_duplicate_keys_count_nulls(spark):
     df = spark.createDataFrame([(1,), (1,), (2,), (None,)], "id long")
     assert quality.duplicate_key_counts({"t": df}, {"t": "id"}).first().dup_pk == 2
