@@ -61,24 +61,19 @@ def rows_per_key(uses: list[tuple[str, DataFrame, str, int]]) -> DataFrame:
 
 
 def key_profile(tables: dict[str, DataFrame], keys: dict[str, str] = PRIMARY_KEYS) -> DataFrame:
-    """(table_name, rows, dup_pk) per table from one aggregation over each table."""
-    return stack([
-        df.agg(
-            F.count(F.lit(1)).alias("rows"),
-            (F.count(F.lit(1)) - F.count_distinct(keys[name])).alias("dup_pk"),
-        ).select(F.lit(name).alias("table_name"), "rows", "dup_pk")
-        for name, df in tables.items()
-    ])
+    """(table_name, rows, dup_pk) per table.
+
+    dup_pk = rows - distinct non-NULL keys: each extra copy and each NULL key adds one.
+    """
+    counted = rows_per_key([(name, df, keys[name], 1) for name, df in tables.items()])
+    return counted.groupBy(F.col("subject").alias("table_name")).agg(
+        F.sum("rows").alias("rows"), (F.sum("rows") - F.count("key")).alias("dup_pk")
+    )
 
 
 def duplicate_key_counts(tables: dict[str, DataFrame], keys: dict[str, str] = PRIMARY_KEYS) -> DataFrame:
-    """dup_pk = rows - distinct non-NULL keys: each extra copy and each NULL key adds one."""
-    return stack([
-        df.agg((F.count(F.lit(1)) - F.count_distinct(keys[name])).alias("dup_pk")).select(
-            F.lit(name).alias("table_name"), "dup_pk"
-        )
-        for name, df in tables.items()
-    ])
+    """(table_name, dup_pk) per table, as in `key_profile`."""
+    return key_profile(tables, keys).select("table_name", "dup_pk")
 
 
 def relation_label(child: str, child_col: str, parent: str, parent_col: str) -> str:

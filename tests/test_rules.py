@@ -124,6 +124,13 @@ def test_duplicate_keys_count_nulls(spark):
     assert quality.duplicate_key_counts({"t": df}, {"t": "id"}).first().dup_pk == 2
 
 
+def test_duplicate_keys_are_counted_in_small_tasks(spark):
+    table = spark.range(0, 4000, 1, 10).selectExpr("if(id % 4 = 0, null, id % 3000) AS id")
+    counts = quality.duplicate_key_counts({"t": table, "none": table.where("false")}, {"t": "id", "none": "id"})
+    assert {r.table_name: r.dup_pk for r in counts.collect()} == {"t": 1750, "none": 0}
+    assert "REPARTITION_BY_NUM" in counts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_invalid_order_counted_once(spark):
     orders = spark.createDataFrame(
         [(ts(2021, 1, 5), ts(2021, 1, 4), ts(2021, 1, 3), None),
