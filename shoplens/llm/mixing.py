@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.storage import saved
 from shoplens.llm.text import WORD
+from shoplens.operators.ranking import cumulative_weights
 
 WEIGHTS = [5.0, 2.0, 1.0]
 # Relative change of a source's weight from the middle of training to its end.
@@ -54,17 +55,12 @@ def training_time(share: Column, slope: Column) -> Column:
     return F.coalesce(F.try_divide(2 * share, rest + F.sqrt(rest * rest + 4 * slope * share)), F.lit(0.0))
 
 
-def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """What the mix takes of each row: id, size (words), source, source_size, target, copies.
-
-    `copies` has (words, position) for each time the row is taken, up to three; only the
-    last one of a source may be cut, so a source gives its target to the word. Rows are taken
-    in the order of their id's hash. A null or empty text has no words and is never taken.
-    Rows that repeat an id are taken each for itself. The plan is the same in every run.
-    """
+def _positions(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    """The plan before sorting: `copies` has (words, position) for each time the row is taken."""
     sizes = docs.select(
         F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col).cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        F.monotonically_increasing_id().alias("row"),
     ).withColumn("order", F.xxhash64("id")).withColumn("part", F.pmod("order", F.lit(PARTS)).cast("int"))
     sizes = saved(sizes, "document-sizes")
     parts = sizes.groupBy("source", "part").agg(F.sum("size").alias("words"))
@@ -73,7 +69,7 @@ def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     known = source_targets(parts.select("source", F.col("words").alias("size")))
     given = parts.select(F.col("source").alias("s"), F.col("part").alias("p"), "before").join(known, F.col("s").eqNullSafe(F.col("source"))).drop("source")
     rows = sizes.join(given, F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p")))
-    within = Window.partitionBy("source", "part").orderBy("order", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "part").orderBy("order", "id", "size", "row").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("start", F.col("before") + F.coalesce(F.sum("size").over(within), F.lit(0)))
     whole = F.round("target").cast("long")
 
@@ -83,7 +79,26 @@ def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         return F.struct(words.alias("words"), training_time(start / F.greatest(whole, F.lit(1)), F.col("slope")).alias("position"))
 
     copies = F.filter(F.array(*map(copy, range(MOST_REPEATS))), lambda c: c["words"] > 0)
-    return rows.select("id", "size", "source", "source_size", "target", copies.alias("copies"))
+    return rows.select("row", "order", "id", "size", "source", "source_size", "target", copies.alias("copies"))
+
+
+def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """What the mix takes of each row: id, size (words), source, source_size, target, copies.
+
+    `copies` has (words, position, start) for each time the row is taken, up to three; only the
+    last one of a source may be cut, so a source gives its target to the word. All copies are
+    sorted by position, which interleaves the sources; `start` is the number of words that the
+    mix has before the copy. Rows are taken in the order of their id's hash. A null or empty text
+    has no words and is never taken. Rows that repeat an id are taken each for itself. The plan
+    is the same in every run.
+    """
+    known = ["row", "id", "size", "source", "source_size", "target"]
+    copies = _positions(docs, id_col, text_col, source_col).select(*known, "order", F.explode_outer("copies").alias("copy"))
+    copies = copies.select(*known, "order", F.coalesce("copy.words", F.lit(0)).alias("words"), "copy.position")
+    placed = cumulative_weights(copies, [], ["position", "order", "source", "size", "row"], "words")
+    copy = F.struct("words", "position", (F.col("_cum_end") - F.col("words")).alias("start"))
+    taken = F.array_sort(F.collect_list(F.when(F.col("words") > 0, copy)), lambda a, b: F.signum(a["start"] - b["start"]).cast("int"))
+    return placed.groupBy(*known).agg(taken.alias("copies")).drop("row")
 
 
 def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
@@ -93,7 +108,7 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
     nearer to its target. The columns are those of `docs`. Files and partitions follow the
     training position. Rows that repeat an id are one document; a row without an id is not taken.
     """
-    plan = mixing_plan(docs, id_col, text_col, source_col).dropDuplicates(["id"])
+    plan = _positions(docs, id_col, text_col, source_col).dropDuplicates(["id"])
     taken = plan.select(F.col("id").alias("_id"), F.col("size").alias("_size"), F.explode("copies").alias("_copy"))
     taken = taken.where(2 * F.col("_copy.words") >= F.col("_size"))
     rows = docs.dropDuplicates([id_col]).join(taken, F.col(id_col) == F.col("_id"))

@@ -119,12 +119,17 @@ def document_line_quality(spark: SparkSession, path: str) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, path: str) -> DataFrame:
-    """How many words of every document the training mix takes, and when it first takes them."""
+    """How many words of every document the training mix takes, and where they first stand in it.
+
+    Rows are in training order, documents that are never taken last.
+    """
     plan = mixing_plan(_documents(spark, path))
     words = F.aggregate("copies", F.lit(0).cast("long"), lambda total, c: total + c["words"])
+    first = F.get("copies", F.lit(0))
     return plan.select(
-        F.col("id").alias("doc_id"), "size", "source_size", "target", words.alias("taken"), F.get("copies", F.lit(0))["position"].alias("position"),
-    )
+        F.col("id").alias("doc_id"), "size", "source_size", "target", words.alias("taken"),
+        first["position"].alias("position"), first["start"].alias("start"),
+    ).orderBy(F.asc_nulls_last("start"), "doc_id")
 
 
 def document_host_rules(spark: SparkSession, path: str) -> DataFrame:

@@ -290,6 +290,18 @@ def test_mix_reaches_its_targets(docs, nothing):
     assert mixing.mixing_plan(nothing).count() == 0
 
 
+def test_mix_is_sorted_by_training_position(spark, docs):
+    plan = mixing.mixing_plan(docs.repartition(5)).collect()
+    copies = sorted((c.start, c.words, c.position, r.source or "") for r in plan for c in r.copies)
+    assert [c[2] for c in copies] == sorted(c[2] for c in copies)
+    assert [c[0] for c in copies] == [sum(c[1] for c in copies[:i]) for i in range(len(copies))]
+    assert all([c.start for c in r.copies] == sorted(c.start for c in r.copies) for r in plan)
+    # Sources alternate instead of following one another.
+    assert sum(a[3] != b[3] for a, b in zip(copies, copies[1:])) > 2 * len({c[3] for c in copies})
+    again = mixing.mixing_plan(docs.repartition(3)).collect()
+    assert sorted((r.id, r.copies) for r in again) == sorted((r.id, r.copies) for r in plan)
+
+
 def test_rules_equal_brute_force(docs, nothing):
     texts = texts_of(docs)
     for r in host_rules.apply_rules(docs).collect():
