@@ -191,14 +191,15 @@ def labelled_strings(docs: DataFrame, text_col: str = "text", rows: int = 2000)
 
     Ordinary strings are the words of the texts outside known secrets, also run together as in
     the names of a program. Random strings are the texts' digests, written as such strings
-    usually are.
+    usually are; each form has a digest of its own, so that no pair of characters counts twice.
     """
     texts = docs.select(F.col(text_col).cast("string").alias("body")).where("length(body) > 0")
     share = 1_000_000 * rows / max(texts.count(), 1)
     chosen = texts.where(F.pmod(F.xxhash64("body"), F.lit(1_000_000)) < share)
     digest = F.sha2(F.col("body").cast("binary"), 256)
-    coded = F.base64(F.unhex(digest))
-    random = chosen.select(F.explode(F.array(digest, coded, F.translate(coded, "+/", "-_"), F.upper(F.substring(coded, 1, 30)))).alias("value"), F.lit(True).alias("random"))
+    coded = lambda form: F.base64(F.unhex(F.sha2(F.concat(digest, F.lit(form)).cast("binary"), 256)))
+    forms = F.array(digest, coded("standard"), F.translate(coded("url"), "+/", "-_"), F.upper(F.substring(coded("upper"), 1, 30)))
+    random = chosen.select(F.explode(forms).alias("value"), F.lit(True).alias("random"))
     clean = masked(F.col("body"), _in_order(base_spans(F.col("body"))), " ")
     words = F.regexp_extract_all(clean, F.lit("[A-Za-z0-9+/_=-]{4,}"), F.lit(0))
     together = F.regexp_extract_all(clean, F.lit("(?:[A-Za-z0-9]+[^A-Za-z0-9]+){1,4}"), F.lit(0))
