@@ -106,10 +106,10 @@ def test_results_do_not_depend_on_partition_count(spark, sf001, name):
 
 @pytest.fixture(scope="module")
 def empty_tables(spark, tmp_path_factory):
-    from shoplens.sources.schemas import RAW_SCHEMAS
+    from shoplens.sources.schemas import SCHEMAS
 
     folder = str(tmp_path_factory.mktemp("empty"))
-    for table, schema in RAW_SCHEMAS.items():
+    for table, schema in SCHEMAS.items():
         spark.createDataFrame([], schema).coalesce(1).write.parquet(os.path.join(folder, f"{table}.parquet"))
     return folder
 
