@@ -133,7 +133,14 @@ def _agreement(percent: int, miss: float, a: Column, b: Column) -> Column:
     def compare(x: pa.Array, y: pa.Array) -> pa.Array:
         return pa.array(plausible(_table(x), _table(y), percent, miss) if len(x) else [], pa.int32())
 
-    return F.arrow_udf(compare, "int")(a, b)
+    # Spark would move a filter on a deterministic result below it, and compare each pair twice.
+    return F.arrow_udf(compare, "int").asNondeterministic()(a, b)
+
+
+def plausible_pairs(pairs: DataFrame, sketches: DataFrame, percent: int = THRESHOLD_PERCENT, miss: float = MISS) -> DataFrame:
+    """The pairs (a, b) that are not pruned, with their number of agreeing hashes; `sketches` has (rep, sketch)."""
+    both = pairs.join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b")
+    return both.select("a", "b", _agreement(percent, miss, F.col("x"), F.col("y")).alias("agree")).where("agree >= 0")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -238,12 +245,7 @@ def near_duplicates(
         members.select("rep", F.explode(F.array("least", "most")).alias("pivot")).where("rep <> pivot")
         .select(F.least("rep", "pivot").alias("a"), F.greatest("rep", "pivot").alias("b")).distinct()
     )
-    sketch = classes.select("rep", "sketch")
-    compared = (
-        pairs.join(sketch.toDF("a", "x"), "a").join(sketch.toDF("b", "y"), "b")
-        .select("a", "b", _agreement(percent, miss, F.col("x"), F.col("y")).alias("agree")).where("agree >= 0")
-    )
-    compared = saved(compared, "candidates")
+    compared = saved(plausible_pairs(pairs, classes.select("rep", "sketch"), percent, miss), "candidates")
     # Texts are read again only for pairs that survived, and for members of larger buckets.
     ends = compared.select(F.explode(F.array("a", "b")).alias("id"))
     # Their ids are saved first, so that Spark knows the size and shuffles no texts for a small table.

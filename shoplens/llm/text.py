@@ -25,8 +25,9 @@ LETTERS_AND_DIGITS = bytes(
     c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in LOWER
 )
 
-# Bytes of text handled at once; a longer text is handled alone, whole.
-CHUNK_BYTES = 1 << 19
+# Bytes of text handled at once; a longer text is handled alone, whole. Words and hashes take many
+# times as much memory, and a Python worker keeps what it once took.
+CHUNK_BYTES = 1 << 17
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -73,7 +74,7 @@ def _powers(log_size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and their inverses, for at least `size` values."""
-    return _powers(max(20, int(size).bit_length()))
+    return _powers(max(18, int(size).bit_length()))
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

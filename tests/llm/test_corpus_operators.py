@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import string
+import tracemalloc
 from math import lgamma, log, pi
 from random import Random
 
@@ -77,6 +78,27 @@ def test_corpus_drops_copies_that_are_83_percent_alike(spark, scratch_dir):
     assert queries.document_components(spark, scratch_dir).where("kept").count() == 2
 
 
+def test_each_pair_is_compared_once(spark):
+    sketches = spark.createDataFrame([(i, bytes([i // 2]) * near_duplicates.HASHES) for i in range(4)], "rep long, sketch binary")
+    pairs = spark.createDataFrame([(0, 1), (1, 2), (2, 3)], "a long, b long")
+    found = near_duplicates.plausible_pairs(pairs, sketches)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted(found.collect()) == [(0, 1, near_duplicates.HASHES), (2, 3, near_duplicates.HASHES)]
+
+
+def test_shingles_of_many_texts_take_little_memory():
+    texts = pa.array([" ".join(f"{i}w{j}" for j in range(200)) for i in range(1000)])
+    near_duplicates.shingles(texts[:1])
+    tracemalloc.start()
+    try:
+        sets = near_duplicates.shingles(texts)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [len(s) for s in sets] == [196] * 1000
+    assert most < sum(s.nbytes for s in sets) + 8_000_000
+
+
 def test_near_copies_in_one_bucket_are_all_linked(spark):
     """Many copies of one text, each with its own edits: a group that no single pivot links."""
     base = prose(5, 120).split()
